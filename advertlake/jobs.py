@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advertlake.operators import dedup, keys, state
+from advertlake.operators import dedup, fetch, history, keys, novelty, selection, state, values
+from advertlake.sources import scans
 from advertlake.session import table
 
 
@@ -80,3 +81,107 @@ def last_detail_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active adverts on every listing day."""
     return state.active_count(_listing(spark, tables_dir))
+
+
+def _raw_pages(spark: SparkSession, d: str) -> DataFrame:
+    return table(spark, d, "raw_pages")
+
+
+def salary_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric bounds of every distinct salary text."""
+    return values.salary_ranges(_listing(spark, tables_dir))
+
+
+def parse_closing_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct closing-date text parsed to a date."""
+    return values.closing_dates(_listing(spark, tables_dir))
+
+
+def band_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct band text as pay band or grade."""
+    return values.band_grades(_detail(spark, tables_dir))
+
+
+def normalise_title_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct title normalised for keyword matching."""
+    return values.normalised_titles(_listing(spark, tables_dir))
+
+
+def flatten_description_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptions flattened to one line."""
+    return values.flattened_descriptions(_detail(spark, tables_dir))
+
+
+def strip_markup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reference numbers with markup reduced to text."""
+    return values.clean_references(_detail(spark, tables_dir))
+
+
+def scan_raw_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages that were fetched successfully."""
+    return scans.scan_raw_pages(_raw_pages(spark, tables_dir))
+
+
+def scan_by_file_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail rows from files named exactly <stem>_YYYY-MM-DD.csv."""
+    rows = scans.scan_by_file_name(_detail(spark, tables_dir).select("seq", "file_name", "feed"))
+    return rows.select("seq", "file_name", "file_date", "feed")
+
+
+def snapshot_date_from_path_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows dated by file name."""
+    return scans.snapshot_date_from_path(_listing(spark, tables_dir))
+
+
+def scan_latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the newest listing file."""
+    rows = _listing(spark, tables_dir).select("seq", "file_name", "job_url", "role")
+    return scans.scan_latest_snapshot(rows)
+
+
+def new_jobs_master_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every advert key on its first listing day (not written)."""
+    return novelty.new_jobs(_listing(spark, tables_dir)).select(*novelty.NEW_JOBS_COLUMNS)
+
+
+def daily_new_adverts_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default day's merged snapshot rows (not written)."""
+    return novelty.daily_new_adverts(_listing(spark, tables_dir), _detail(spark, tables_dir))
+
+
+def merged_master_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day's new adverts with first-seen details (not written)."""
+    return novelty.merged_adverts(_listing(spark, tables_dir), _detail(spark, tables_dir))
+
+
+def new_count_by_keyword_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New adverts per day and search keyword."""
+    return novelty.new_count_by_keyword(_listing(spark, tables_dir))
+
+
+def refresh_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Previously active links to read again."""
+    return selection.refresh_queue(table(spark, tables_dir, "prior_active"))
+
+
+def backfill_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest snapshot's links in three backfill batches."""
+    return selection.backfill_batches(_listing(spark, tables_dir))
+
+
+def fetch_triage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch outcome per page and day."""
+    return fetch.fetch_triage(_raw_pages(spark, tables_dir))
+
+
+def timeline_cases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timeline alignment case of every listed advert."""
+    return history.timeline_cases(
+        history.listing_days_per_link(_listing(spark, tables_dir)),
+        history.detail_days_per_link(_detail(spark, tables_dir)),
+    )
+
+
+def salary_change_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary change flag and change day per advert and listing day."""
+    return history.salary_change_dates(_listing(spark, tables_dir))
