@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advertlake.operators import dedup, fetch, history, keys, novelty, selection, state, values
+from advertlake.operators import classify, dedup, fetch, history, keys, novelty, selection, state, taxonomy, values
 from advertlake.sources import scans
 from advertlake.session import table
 
@@ -185,3 +185,33 @@ def timeline_cases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_change_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary change flag and change day per advert and listing day."""
     return history.salary_change_dates(_listing(spark, tables_dir))
+
+
+def _taxonomy(spark: SparkSession, d: str) -> DataFrame:
+    return table(spark, d, "taxonomy")
+
+
+def prepare_taxonomy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword sheets as one clean dictionary table."""
+    return taxonomy.prepare_taxonomy(_taxonomy(spark, tables_dir))
+
+
+def title_keyword_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary keywords found in each listed title."""
+    prepared = taxonomy.prepare_taxonomy(_taxonomy(spark, tables_dir))
+    return taxonomy.title_keyword_matches(taxonomy.titles(_listing(spark, tables_dir)), prepared)
+
+
+def profession_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profession of each listed title."""
+    return classify.profession_tags(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def title_speciality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speciality and major speciality of each listed title."""
+    return classify.title_speciality(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def keywords_to_specialities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doctor-dictionary keywords and major specialities of each listed title."""
+    return classify.keywords_to_specialities(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
