@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from advertlake.operators import classify, dedup, fetch, history, keys, novelty, selection, state, taxonomy, values
-from advertlake.sources import scans
+from advertlake.sources import pages, scans
 from advertlake.session import table
 
 
@@ -215,3 +215,41 @@ def title_speciality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keywords_to_specialities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doctor-dictionary keywords and major specialities of each listed title."""
     return classify.keywords_to_specialities(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def extract_listing_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advert cards of every stored result page."""
+    return pages.listing_cards(_raw_pages(spark, tables_dir))
+
+
+def extract_page_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of result pages read from each stored result page."""
+    return pages.page_counts(_raw_pages(spark, tables_dir))
+
+
+def page_frontier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result-page URLs to fetch per crawl day."""
+    raw = _raw_pages(spark, tables_dir)
+    counts = pages.page_counts(raw)
+    days = scans.scan_raw_pages(raw, "listing").select("fetch_id", "fetch_date")
+    return fetch.page_frontier(counts.join(days, "fetch_id"))
+
+
+def extract_person_spec_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Essential and desirable lists of every stored advert page."""
+    return pages.person_spec(pages.raw_details(_raw_pages(spark, tables_dir)))
+
+
+def extract_employer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employer block of every stored advert page."""
+    return pages.employer(pages.raw_details(_raw_pages(spark, tables_dir)))
+
+
+def extract_contact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact block of every stored advert page."""
+    return pages.contact(pages.raw_details(_raw_pages(spark, tables_dir)))
+
+
+def extract_advert_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail snapshot row of every stored advert page."""
+    return pages.advert_details(_raw_pages(spark, tables_dir))
