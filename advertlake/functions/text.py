@@ -29,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def collapse_ws(c: Column | str) -> Column:
     """Collapse every run of white space (no-break spaces too) to one space, then trim."""
-    return trim_ws(F.regexp_replace(_col(c), r"[\s ]+", " "))
+    return trim_ws(F.regexp_replace(_col(c), r"[\s\u00a0]+", " "))
 
 
 def strip_prefix_label(c: Column | str, label: str) -> Column:
@@ -51,16 +51,21 @@ def employer_line(c: Column | str) -> Column:
     return F.when(_col(c).isNotNull(), F.array_join(kept, " - "))
 
 
-def flatten_description(c: Column | str) -> Column:
+def flatten_description(c: Column | str, repeated: bool = False) -> Column:
     """Description on one line, without its leading section headings.
 
     A leading ``Job description`` and then a leading ``Job responsibilities``
     (each with the white space after it) are removed; every run of white
-    space, newlines and no-break spaces included, becomes one space.
+    space, newlines and no-break spaces included, becomes one space. With
+    ``repeated``, any run of leading headings is removed, as page bodies
+    print the heading more than once.
     """
     text = _col(c)
+    if repeated:
+        headings = "|".join(DESCRIPTION_HEADINGS)
+        return collapse_ws(F.regexp_replace(text, r"^[\s\u00a0]*(?:(?:" + headings + r")[\s\u00a0]*)+", ""))
     for heading in DESCRIPTION_HEADINGS:
-        text = F.regexp_replace(text, r"^" + heading + r"[\s ]*", "")
+        text = F.regexp_replace(text, r"^" + heading + r"[\s\u00a0]*", "")
     return collapse_ws(text)
 
 

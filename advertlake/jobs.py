@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advertlake.operators import classify, dedup, fetch, history, keys, novelty, selection, state, taxonomy, values
 from advertlake.sources import pages, scans
-from advertlake.session import table
+from advertlake.plans import masters
+from advertlake.session import table, work_dir
 
 
 def _listing(spark: SparkSession, d: str) -> DataFrame:
@@ -253,3 +254,35 @@ def extract_contact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_advert_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail snapshot row of every stored advert page."""
     return pages.advert_details(_raw_pages(spark, tables_dir))
+
+
+def _written(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
+    return masters.write_and_read(spark, df, work_dir(spark, name), partition_by)
+
+
+def listing_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the listing master, write it partitioned by day and read it back."""
+    return _written(spark, "listing_master", masters.listing_master(_listing(spark, tables_dir)), ["snapshot_date"])
+
+
+def new_jobs_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the new-adverts master, write it partitioned by day and read it back."""
+    return _written(spark, "new_jobs_master", masters.new_jobs_master(_listing(spark, tables_dir)), ["snapshot_date"])
+
+
+def merged_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the merged master, write it partitioned by day and read it back."""
+    df = masters.merged_master(_listing(spark, tables_dir), _detail(spark, tables_dir))
+    return _written(spark, "merged_master", df, ["snapshot_date"])
+
+
+def detail_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the detail master, write it partitioned by feed and day and read it back."""
+    df = masters.detail_master(_detail(spark, tables_dir)).select(*masters.DETAIL_MASTER_COLUMNS)
+    return _written(spark, "detail_master", df, ["feed", "scraped_date"])
+
+
+def compact_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact all refresh files into one day-partitioned table and read it back."""
+    df = masters.compact_snapshots(_detail(spark, tables_dir))
+    return _written(spark, "compact_snapshots", df, ["scraped_date"])
