@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advertlake.operators import classify, dedup, fetch, history, keys, novelty, selection, state, taxonomy, values
 from advertlake.sources import pages, scans
-from advertlake.plans import masters
+from advertlake.plans import daily, masters, reports
 from advertlake.session import table, work_dir
 
 
@@ -286,3 +286,50 @@ def compact_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact all refresh files into one day-partitioned table and read it back."""
     df = masters.compact_snapshots(_detail(spark, tables_dir))
     return _written(spark, "compact_snapshots", df, ["scraped_date"])
+
+
+def _prior_active(spark: SparkSession, d: str) -> DataFrame:
+    return table(spark, d, "prior_active")
+
+
+def daily_new_adverts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the default day: write its four snapshots and return the merged one."""
+    out = work_dir(spark, "daily_snapshots")
+    return daily.daily_snapshots(spark, _listing(spark, tables_dir), _detail(spark, tables_dir), state.DEFAULT_AS_OF, out)
+
+
+def advert_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timelines of the previously active adverts, with last rows and the active list."""
+    detail_master = masters.detail_master(_detail(spark, tables_dir))
+    return history.advert_history(_listing(spark, tables_dir), detail_master, _prior_active(spark, tables_dir))
+
+
+def categorised_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open adverts with profession and speciality, as the 29-column report."""
+    active = state.active_jobs(_listing(spark, tables_dir), _detail(spark, tables_dir))
+    return reports.categorised_report(active, _taxonomy(spark, tables_dir))
+
+
+def export_csv_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the open adverts as one CSV report and read it back."""
+    active = state.active_jobs(_listing(spark, tables_dir), _detail(spark, tables_dir))
+    return reports.export_active_jobs(spark, active, work_dir(spark, "active_jobs_csv"))
+
+
+def refresh_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-read queued previously active adverts from stored pages into a refresh snapshot."""
+    out = work_dir(spark, "refresh_details")
+    return daily.refresh_details(spark, _prior_active(spark, tables_dir), _raw_pages(spark, tables_dir), out)
+
+
+def daily_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole daily workload on the default run date; returns the published report."""
+    return daily.daily_run(
+        spark,
+        _listing(spark, tables_dir),
+        _detail(spark, tables_dir),
+        _raw_pages(spark, tables_dir),
+        _taxonomy(spark, tables_dir),
+        state.DEFAULT_AS_OF,
+        work_dir(spark, "daily_run"),
+    )

@@ -41,7 +41,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def export_csv(df: DataFrame, path: str, placeholder: str = "-") -> None:
     """Write one CSV report with a header: missing text as ``placeholder``, missing numbers and dates empty.
 
-    Dates are ISO ``yyyy-MM-dd``; fields are quoted with ``"`` when needed.
+    Dates are ISO ``yyyy-MM-dd``; fields are quoted with ``"`` when needed;
+    text keeps its outer spaces (the writer would trim them by default).
     The report is a single file, written by one task: it is meant for a
     bounded table such as the open adverts, not for history.
     """
@@ -57,6 +58,8 @@ def export_csv(df: DataFrame, path: str, placeholder: str = "-") -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
