@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advertlake.operators import classify, dedup, fetch, history, keys, novelty, selection, state, taxonomy, values
+from advertlake.operators import classify, dedup, fetch, history, keys, legacy, novelty, selection, state, taxonomy, values
 from advertlake.sources import pages, scans
 from advertlake.plans import daily, masters, reports
 from advertlake.session import table, work_dir
@@ -333,3 +333,21 @@ def daily_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         state.DEFAULT_AS_OF,
         work_dir(spark, "daily_run"),
     )
+
+
+def legacy_profession_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older classifier's profession of each listed title."""
+    return legacy.legacy_profession(spark, _listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def legacy_primary_speciality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older classifier's primary major speciality of each listed title."""
+    return legacy.legacy_primary_speciality(spark, _listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def legacy_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older classifier's publication report over the previously active adverts."""
+    listing = _listing(spark, tables_dir)
+    detail_master = masters.detail_master(_detail(spark, tables_dir))
+    timeline = history.advert_history(listing, detail_master, _prior_active(spark, tables_dir))
+    return legacy.legacy_report(spark, timeline, detail_master, masters.listing_master(listing), _taxonomy(spark, tables_dir))
