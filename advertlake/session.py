@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,5 +55,43 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table (a Parquet file or folder) from ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one stored table (a Parquet file or folder) from ``tables_dir``.
+
+    A table stored as few large row groups gives fewer scan tasks than the
+    cluster has cores, and then all row-local work (URL keys, date and
+    text parsing, page extraction) would run in those few tasks. Such scans
+    are spread round-robin over the default parallelism; filters and column
+    pruning still reach the Parquet reader, as Spark pushes them below the
+    repartition. Tables split into many files are read as they are.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python tasks, once per application.
+
+    Page parsing and markup removal run in Python workers, which import
+    ``advertlake``. When the package is not installed on the executors, a zip
+    of it is added with ``addPyFile`` so Spark distributes it with the tasks.
+    """
+    spark = spark or SparkSession.active()
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="advertlake-pkg-"), "advertlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, String
 
 from advertlake.functions import dates, text, urls
 from advertlake.sources import html
+from advertlake.session import ship_package
 from advertlake.sources.scans import scan_raw_pages
 
 # Selectors of the board's result pages.
@@ -158,6 +159,7 @@ def _clean_label(c: Column | str, label: str) -> Column:
 
 def listing_cards(raw_pages: DataFrame) -> DataFrame:
     """One row per advert card of every stored result page, in card order."""
+    ship_package(raw_pages.sparkSession)
     pages = scan_raw_pages(raw_pages, "listing").select("fetch_id", "html")
     raw = pages.mapInPandas(_cards, CARD_SCHEMA)
     return raw.select(
@@ -177,8 +179,9 @@ def page_counts(raw_pages: DataFrame) -> DataFrame:
     The integer after the last ``of `` in the first pagination link; NULL
     when there is no link or no integer follows.
     """
-    pages = scan_raw_pages(raw_pages, "listing").select("fetch_id", "fetch_date", "html")
-    raw = pages.select("fetch_id", "html").mapInPandas(_page_counts, PAGE_COUNT_SCHEMA)
+    ship_package(raw_pages.sparkSession)
+    pages = scan_raw_pages(raw_pages, "listing").select("fetch_id", "html")
+    raw = pages.mapInPandas(_page_counts, PAGE_COUNT_SCHEMA)
     t = F.col("pagination_text")
     tail = F.substring_index(t, "of ", -1)
     digits = F.nullif(F.regexp_extract(tail, r"^(\d+)", 1), F.lit(""))
@@ -188,6 +191,7 @@ def page_counts(raw_pages: DataFrame) -> DataFrame:
 
 def raw_details(raw_pages: DataFrame) -> DataFrame:
     """Raw element texts of every stored advert page (one parse per page)."""
+    ship_package(raw_pages.sparkSession)
     pages = scan_raw_pages(raw_pages, "detail").select("fetch_id", "url", "fetch_date", "html")
     return pages.mapInPandas(_details, DETAIL_SCHEMA)
 
