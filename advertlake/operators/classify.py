@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advertlake.functions.text import normalise_title
 from advertlake.operators import taxonomy as tx
 from advertlake.session import broadcast_if_small
 
@@ -35,6 +36,7 @@ AHP_PHRASE = "Allied Health Professionals"
 DOCTOR_FALLBACK_TERM = "doctor"
 
 FLAG_COLUMNS = ["nurse", "pa", "ahp", "doctor", "admin", "hca", "engineer"]
+CLASS_COLUMNS = ["m", *FLAG_COLUMNS, "final_tag", "speciality", "major_speciality"]
 
 
 def _has(d: str) -> Column:
@@ -71,10 +73,14 @@ def with_flags(matched: DataFrame) -> DataFrame:
     return flagged.withColumn("final_tag", tag)
 
 
-def classify_titles(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Distinct titles with match map, flags, final tag, speciality and major speciality."""
+def classify_keyed(table: DataFrame, taxonomy: DataFrame, key: str) -> DataFrame:
+    """Rows keyed by ``key`` with ``role`` and ``title_norm``, plus match map, flags, tag and specialities.
+
+    Rows without a title get NULL for every classification column.
+    """
     prepared = tx.prepare_taxonomy(taxonomy)
-    flagged = with_flags(tx.matches_by_role(tx.titles(roles), prepared))
+    matched = tx.title_hits(table, prepared, key).withColumn("m", tx.hits_map("hits")).drop("hits")
+    flagged = with_flags(matched)
     speciality = None
     for label, sheet in TAG_DICTIONARY.items():
         if sheet is None:
@@ -94,7 +100,14 @@ def classify_titles(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
     dict_of = F.create_map(*[x for label in MAJOR_TAGS for x in (F.lit(label), F.lit(TAG_DICTIONARY[label]))])
     out = out.withColumn("_d", dict_of[F.col("_major_dict")])
     joined = out.join(majors, (out["_d"] == majors["_d"]) & (out["speciality"] == majors["_k"]), "left")
-    return joined.drop("_d", "_k", "_major_dict")
+    joined = joined.drop("_d", "_k", "_major_dict")
+    titled = F.col("role").isNotNull()
+    return joined.withColumns({c: F.when(titled, F.col(c)) for c in CLASS_COLUMNS})
+
+
+def classify_titles(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Distinct titles with match map, flags, final tag, speciality and major speciality."""
+    return classify_keyed(tx.titles(roles), taxonomy, "role")
 
 
 def profession_tags(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -108,18 +121,23 @@ def title_speciality(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def keywords_to_specialities(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Per title with a doctor-dictionary match: sorted distinct keywords and their major specialities."""
+    """Per title with a doctor-dictionary match: sorted distinct keywords and their major specialities.
+
+    The matched keywords are exploded and joined (broadcast, size-checked) to
+    the doctor dictionary; the regrouping is keyed on ``role`` like the
+    matching before it, so it needs no further shuffle.
+    """
     prepared = tx.prepare_taxonomy(taxonomy)
-    tkm = tx.title_keyword_matches(tx.titles(roles), prepared).where(F.col("dictionary") == tx.DOCTOR_SHEET)
+    hits = tx.title_hits(tx.titles(roles), prepared)
+    doctor = hits.select("role", tx.keywords_of("hits", tx.DOCTOR_SHEET).alias("kws")).where(F.size("kws") > 0)
     doctor_rows = broadcast_if_small(
         prepared.where(F.col("dictionary") == tx.DOCTOR_SHEET).select(F.col("keyword").alias("kw"), "major_speciality")
     )
-    exploded = tkm.select("role", F.explode("matches").alias("kw"))
-    majors = exploded.join(doctor_rows, "kw", "left").groupBy("role").agg(
-        F.array_sort(F.collect_set("major_speciality")).alias("majors")
+    exploded = doctor.select("role", "kws", F.explode("kws").alias("kw"))
+    return exploded.join(doctor_rows, "kw", "left").groupBy("role").agg(
+        F.array_sort(F.array_distinct(F.first("kws"))).alias("specialities"),
+        F.array_sort(F.collect_set("major_speciality")).alias("majors"),
     )
-    specs = tkm.select("role", F.array_sort(F.array_distinct("matches")).alias("specialities"))
-    return specs.join(majors, "role").select("role", "specialities", "majors")
 
 
 REPORT_TAG_COLUMNS = {
@@ -128,17 +146,19 @@ REPORT_TAG_COLUMNS = {
 }
 
 
-def categorise(adverts: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def categorise(adverts: DataFrame, taxonomy: DataFrame, key: str = "short_job_link") -> DataFrame:
     """Adverts with profession flags, final profession, speciality and major speciality.
 
-    Titles are classified as distinct values and joined back by title, so the
-    advert row count is kept.
+    ``adverts`` has one row per ``key``. Each advert is classified in place,
+    keyed by ``key``: the adverts are not evaluated a second time for their
+    titles, and not shuffled by title to be joined back.
     """
-    classified = classify_titles(adverts.select("role"), taxonomy)
+    titled = adverts.withColumn("title_norm", normalise_title("role"))
+    classified = classify_keyed(titled, taxonomy, key)
     cols = [F.col(v).alias(k) for k, v in REPORT_TAG_COLUMNS.items()]
     cols += [F.col("final_tag"), F.col("major_speciality").alias("major_specialisation"),
              F.col("speciality").alias("specialisation")]
-    return adverts.join(classified.select("role", *cols), "role", "left")
+    return classified.select(*adverts.columns, *cols)
 
 
 _SQL_BODY = r""",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from advertlake.functions import pay, text
 from advertlake.operators import taxonomy as tx
 from advertlake.operators.dedup import first_per_key
+from advertlake.session import broadcast_if_small
 
 # Seniority terms of doctor adverts.
 SENIORITY_TERMS = [
@@ -131,32 +132,31 @@ def override_profession(provisional: Column, cascade: Column) -> Column:
     return F.when(cascade == F.lit("Doctors"), by_tag).when(doctor_to_nurse, F.lit("Nurse")).otherwise(cascade)
 
 
-def legacy_classify(spark: SparkSession, roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Distinct titles with the older classifier's sets, tags, profession and primary major speciality."""
+def legacy_classify_keyed(spark: SparkSession, table: DataFrame, taxonomy: DataFrame, key: str) -> DataFrame:
+    """Rows keyed by ``key`` with ``role`` and ``title_norm``, plus the older classifier's columns.
+
+    Adds the matched sets, provisional tag, cascade label, profession and
+    primary major speciality; rows without a title get NULL for each.
+    """
     prepared = tx.prepare_taxonomy(taxonomy)
     doctors = prepared.where(F.col("dictionary") == tx.DOCTOR_SHEET)
     dictionary = word_lists(spark).unionByName(doctors.select("dictionary", "keyword"))
-    titles = tx.titles(roles)
-    matches = tx.keyword_matches(titles, dictionary)
-    sets = matches.groupBy("role").agg(
-        *[
-            F.array_sort(F.collect_set(F.when(F.col("dictionary") == d, F.col("keyword")))).alias(name)
-            for d, name in ((EXCLUDED_SHEET, "excluded"), (SENIORITY_SHEET, "seniority"), (tx.DOCTOR_SHEET, "spec"))
-        ]
-    )
-    out = titles.join(sets, "role", "left")
-    empty = F.array().cast("array<string>")
-    out = out.withColumns({c: F.coalesce(F.col(c), empty) for c in ("excluded", "seniority", "spec")})
-
-    majors_of = doctors.select(F.col("keyword").alias("_kw"), "major_speciality", "first_seq")
-    exploded = out.select("role", "title_norm", F.explode("spec").alias("_kw"))
-    with_major = exploded.join(F.broadcast(majors_of), "_kw", "left")
+    hits = tx.title_hits(table, dictionary, key)
+    sets = {"excluded": EXCLUDED_SHEET, "seniority": SENIORITY_SHEET, "spec": tx.DOCTOR_SHEET}
+    out = hits.withColumns(
+        {name: F.array_sort(F.array_distinct(tx.keywords_of("hits", d))) for name, d in sets.items()}
+    ).drop("hits")
+
+    # Majors of the matched specialities; regrouped on role, the key the matching is partitioned by.
+    majors_of = broadcast_if_small(doctors.select(F.col("keyword").alias("_kw"), "major_speciality", "first_seq"))
+    exploded = out.select(*out.columns, F.explode_outer("spec").alias("_kw"))
+    with_major = exploded.join(majors_of, "_kw", "left")
     position = F.instr(F.col("title_norm"), F.col("_kw")) - 1
-    majors = with_major.groupBy("role").agg(
+    out = with_major.groupBy(key).agg(
+        *[F.first(c).alias(c) for c in out.columns if c != key],
         F.array_sort(F.collect_set("major_speciality")).alias("majors"),
         F.min_by(F.col("major_speciality"), F.struct(position, F.col("_kw"), F.col("first_seq"))).alias("_first_major"),
     )
-    out = out.join(majors, "role", "left").withColumn("majors", F.coalesce(F.col("majors"), empty))
     primary = F.when(F.size("majors") > 1, F.col("_first_major")).otherwise(F.get(F.col("majors"), 0))
 
     provisional = (
@@ -166,13 +166,21 @@ def legacy_classify(spark: SparkSession, roles: DataFrame, taxonomy: DataFrame)
     )
     cascade = cascade_label(F.lower(F.col("title_norm")), speciality_keywords(prepared))
     out = out.withColumns({"provisional_tag": provisional, "cascade_label": cascade, "primary_major": primary})
-    return out.withColumn("profession", override_profession(F.col("provisional_tag"), F.col("cascade_label"))).select(
-        "role", "title_norm",
-        F.array_join("excluded", ", ").alias("excluded_roles"),
-        F.array_join("seniority", ", ").alias("seniority"),
-        F.col("spec").alias("specialities"), "majors", "provisional_tag", "cascade_label", "profession",
-        "primary_major",
-    )
+    out = out.withColumn("profession", override_profession(F.col("provisional_tag"), F.col("cascade_label")))
+    titled = F.col("role").isNotNull()
+    classes = {
+        "excluded_roles": F.array_join("excluded", ", "),
+        "seniority": F.array_join("seniority", ", "),
+        "specialities": F.col("spec"),
+        **{c: F.col(c) for c in ("majors", "provisional_tag", "cascade_label", "profession", "primary_major")},
+    }
+    kept = [c for c in table.columns if c not in classes]
+    return out.select(*kept, *[F.when(titled, v).alias(c) for c, v in classes.items()])
+
+
+def legacy_classify(spark: SparkSession, roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Distinct titles with the older classifier's sets, tags, profession and primary major speciality."""
+    return legacy_classify_keyed(spark, tx.titles(roles), taxonomy, "role")
 
 
 def legacy_profession(spark: SparkSession, roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -222,16 +230,18 @@ def legacy_report(
     band or grade, cleaned text and business column names.
     """
     active = history.where("in_active_list").drop("is_last_row", "in_active_list", "timeline_case", "latest_salary")
-    classified = legacy_classify(spark, active.select("role"), taxonomy).select(
-        "role", "title_norm", "primary_major", F.array_join("specialities", ", ").alias("specialisation"), "profession"
-    )
+    # One row per link: classified in place, so the history is not evaluated again for its titles.
+    titled = active.withColumn("title_norm", text.normalise_title("role"))
+    classified = legacy_classify_keyed(spark, titled, taxonomy, "short_job_link")
+    classified = classified.withColumn("specialisation", F.array_join("specialities", ", "))
+    classified = classified.select(*active.columns, "title_norm", "primary_major", "specialisation", "profession")
     per_day = first_per_key(detail_master.where(F.col("short_job_link").isNotNull()),
                             ["scraped_date", "short_job_link"], [F.col("seq").desc()])
     newest_detail = first_per_key(per_day, ["short_job_link"], [F.col("scraped_date").desc()])
     newest_detail = newest_detail.select("short_job_link", *[F.col(c).alias(f"d_{c}") for c in REPORT_DETAIL_COLUMNS])
     newest_listing = first_per_key(listing_master, ["short_job_link"], [F.col("snapshot_date").desc(), F.col("seq").desc()])
     terms = newest_listing.select("short_job_link", "employment_type", "working_pattern")
-    report = active.join(classified, "role", "left").join(newest_detail, "short_job_link", "left").join(terms, "short_job_link", "left")
+    report = classified.join(newest_detail, "short_job_link", "left").join(terms, "short_job_link", "left")
     report = report.drop("date_posted").withColumns({c: F.col(f"d_{c}") for c in REPORT_DETAIL_COLUMNS})
     report = report.drop(*[f"d_{c}" for c in REPORT_DETAIL_COLUMNS], "role")
     sal = pay.salary_range("salary", welsh=False, trim=False)

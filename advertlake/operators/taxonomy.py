@@ -5,7 +5,8 @@ tokens. Matching is a join, not a per-title loop: every title token position
 is joined (broadcast, size-checked) with the keywords whose first token is
 that token, and the candidate is kept when the title's token slice at that
 position equals the keyword's tokens. Titles are matched once each, as
-distinct values, against all dictionaries together.
+distinct values, against all dictionaries together, and every match of a
+title is gathered into one array in the same pass.
 """
 
 from __future__ import annotations
@@ -57,37 +58,76 @@ def titles(roles: DataFrame) -> DataFrame:
     return distinct.withColumn("title_norm", normalise_title("role"))
 
 
-def keyword_matches(title_table: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Every (role, dictionary, keyword) match with its first start token and length.
+def title_hits(title_table: DataFrame, dictionary: DataFrame, key: str = "role") -> DataFrame:
+    """Each title with ``hits``: its keyword matches in title order, in one pass.
 
-    ``title_table`` has ``role`` and ``title_norm``; ``prepared`` is the
-    output of ``prepare_taxonomy``.
+    ``title_table`` has one row per non-NULL ``key`` (distinct titles keyed
+    by ``role``, or adverts keyed by their link) and a ``title_norm``
+    column; its other columns are carried through. ``dictionary`` has
+    ``dictionary`` and ``keyword``. ``hits`` is an array of
+    (start, n, keyword, dictionary) sorted by first start token, then
+    keyword length, then keyword, with one entry per matched (dictionary,
+    keyword) at its first start. Titles without a match keep an empty array.
+
+    Token positions are joined (left, broadcast when the dictionary is small)
+    to the keywords starting with that token; the aggregate is keyed on
+    ``key``, by which the input is usually already hash-partitioned (the
+    distinct-title step, or the latest-state window of the adverts), so the
+    match adds no shuffle of its own.
     """
-    kw = prepared.select("dictionary", "keyword").distinct().withColumn("kw_tokens", tokens("keyword"))
-    kw = kw.withColumn("first_token", F.get("kw_tokens", 0)).withColumn("n", F.size("kw_tokens"))
-    kw = broadcast_if_small(kw.where(F.col("n") > 0))
-    tt = title_table.withColumn("tt", tokens("title_norm"))
-    positions = tt.select("role", "tt", F.posexplode("tt").alias("pos", "first_token"))
-    cand = positions.join(kw, "first_token")
-    hit = cand.where(F.slice("tt", F.col("pos") + 1, F.col("n")) == F.col("kw_tokens"))
-    return hit.groupBy("role", "dictionary", "keyword").agg(F.min("pos").alias("start"), F.first("n").alias("n"))
+    kw = dictionary.select("dictionary", "keyword").distinct().withColumn("_kw_tokens", tokens("keyword"))
+    kw = kw.select(
+        F.col("dictionary").alias("_dictionary"), F.col("keyword").alias("_keyword"), "_kw_tokens",
+        F.get("_kw_tokens", 0).alias("_kw_first"), F.size("_kw_tokens").alias("_n"),
+    )
+    kw = broadcast_if_small(kw.where(F.col("_n") > 0))
+    tt = title_table.withColumn("_tt", tokens("title_norm"))
+    positions = tt.select(*title_table.columns, "_tt", F.posexplode_outer("_tt").alias("_pos", "_first"))
+    on = (positions["_first"] == kw["_kw_first"]) & (
+        F.slice(positions["_tt"], positions["_pos"] + 1, kw["_n"]) == kw["_kw_tokens"]
+    )
+    cand = positions.join(kw, on, "left")
+    hit = F.when(
+        F.col("_dictionary").isNotNull(),
+        F.struct(F.col("_pos").cast("int").alias("start"), F.col("_n").alias("n"),
+                 F.col("_keyword").alias("keyword"), F.col("_dictionary").alias("dictionary")),
+    )
+    carried = [F.first(c).alias(c) for c in title_table.columns if c != key]
+    grouped = cand.groupBy(key).agg(*carried, F.array_sort(F.collect_list(hit)).alias("_all"))
+    first_only = F.filter(
+        "_all",
+        lambda x, i: ~F.exists(
+            F.slice("_all", 1, i), lambda y: (y["dictionary"] == x["dictionary"]) & (y["keyword"] == x["keyword"])
+        ),
+    )
+    return grouped.withColumn("hits", first_only).drop("_all")
 
 
-def title_keyword_matches(title_table: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Per (role, dictionary): distinct matched keywords by first start token, shorter first on ties."""
-    m = keyword_matches(title_table, prepared)
-    grouped = m.groupBy("role", "dictionary").agg(
-        F.array_sort(F.collect_list(F.struct("start", "n", "keyword"))).alias("_m")
+def keywords_of(hits: Column | str, dictionary: str) -> Column:
+    """Matched keywords of one dictionary, in match order (an empty array when none)."""
+    h = F.col(hits) if isinstance(hits, str) else hits
+    return F.transform(F.filter(h, lambda x: x["dictionary"] == F.lit(dictionary)), lambda x: x["keyword"])
+
+
+def hits_map(hits: Column | str) -> Column:
+    """``dictionary -> matched keywords`` map of a hits array, NULL when nothing matched."""
+    h = F.col(hits) if isinstance(hits, str) else hits
+    dicts = F.array_distinct(F.transform(h, lambda x: x["dictionary"]))
+    lists = F.transform(
+        dicts, lambda d: F.transform(F.filter(h, lambda x: x["dictionary"] == d), lambda x: x["keyword"])
     )
-    out = grouped.select("role", "dictionary", F.transform("_m", lambda s: s["keyword"]).alias("matches"))
-    return title_table.join(out, "role").select("role", "title_norm", "dictionary", "matches")
+    return F.when(F.size(h) > 0, F.map_from_arrays(dicts, lists))
 
 
 def matches_by_role(title_table: DataFrame, prepared: DataFrame) -> DataFrame:
     """Titles with a ``dictionary -> matches`` map (NULL when nothing matched)."""
-    per = title_keyword_matches(title_table, prepared)
-    maps = per.groupBy("role").agg(F.map_from_entries(F.collect_list(F.struct("dictionary", "matches"))).alias("m"))
-    return title_table.join(maps, "role", "left")
+    return title_hits(title_table, prepared).withColumn("m", hits_map("hits")).drop("hits")
+
+
+def title_keyword_matches(title_table: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Per (role, dictionary): distinct matched keywords by first start token, shorter first on ties."""
+    by_role = matches_by_role(title_table, prepared)
+    return by_role.select("role", "title_norm", F.explode("m").alias("dictionary", "matches"))
 
 
 def first_major(prepared: DataFrame) -> DataFrame:

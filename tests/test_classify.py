@@ -66,8 +66,11 @@ def test_doctor_keywords_and_majors(frames):
 def test_report_keeps_advert_rows(spark, frames):
     _, taxonomy = frames
     adverts = spark.createDataFrame([("a", "Team Secretary"), ("b", "Team Secretary"), ("c", None)], "link string, role string")
-    out = classify.categorise(adverts, taxonomy)
+    out = classify.categorise(adverts, taxonomy, key="link")
     assert out.count() == 3
+    tags = {r["link"]: r["final_tag"] for r in out.collect()}
+    assert tags["a"] == tags["b"] and tags["a"] is not None
+    assert tags["c"] is None
 
 
 @pytest.mark.parametrize(
