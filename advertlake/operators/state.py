@@ -130,14 +130,18 @@ def active_count(listing_rows: DataFrame) -> DataFrame:
     )
     end = F.least(F.col("next_day"), F.col("closing"))
     seg = seg.where(end.isNull() | (end > F.col("snapshot_date")))
-    starts = seg.select(F.col("snapshot_date").alias("day"), F.lit(1).alias("delta"))
-    ends = seg.where(end.isNotNull()).select(end.alias("day"), F.lit(-1).alias("delta"))
+    # Both events of an interval come from one pass over it: +1 on its first day, -1 on its end (if any).
+    events = F.array(
+        F.struct(F.col("snapshot_date").alias("day"), F.lit(1).alias("delta")),
+        F.struct(end.alias("day"), F.lit(-1).alias("delta")),
+    )
+    bounds = seg.select(F.inline(events)).where(F.col("day").isNotNull())
     days = (
         listing_rows.select(dates.snapshot_date("file_name", "scrap_date").alias("day"))
         .distinct()
         .withColumn("delta", F.lit(0))
     )
-    deltas = starts.unionByName(ends).unionByName(days).groupBy("day").agg(
+    deltas = bounds.unionByName(days).groupBy("day").agg(
         F.sum("delta").alias("delta"), F.max(F.col("delta") == 0).alias("is_listing_day")
     )
     running = F.sum("delta").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
