@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advertlake.operators import classify, dedup, fetch, history, keys, legacy, novelty, selection, state, taxonomy, values
+from advertlake.operators import (
+    classify, dedup, fetch, history, keys, legacy, lifecycle, novelty, selection, state, taxonomy, values,
+)
 from advertlake.sources import pages, scans
 from advertlake.plans import daily, masters, reports
 from advertlake.session import table, work_dir
@@ -351,3 +353,24 @@ def legacy_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     detail_master = masters.detail_master(_detail(spark, tables_dir))
     timeline = history.advert_history(listing, detail_master, _prior_active(spark, tables_dir))
     return legacy.legacy_report(spark, timeline, detail_master, masters.listing_master(listing), _taxonomy(spark, tables_dir))
+
+
+def advert_lifetime_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each listed advert stayed on the board and how its listing ended."""
+    return lifecycle.advert_lifetime(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def lifetime_by_profession_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advert lifetimes and listing outcomes per profession and employer."""
+    lifetime = lifecycle.advert_lifetime(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+    return lifecycle.lifetime_by_profession(lifetime)
+
+
+def employer_hiring_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New adverts per employer and week, with the share still open at the week's end."""
+    return lifecycle.employer_hiring_volume(_listing(spark, tables_dir))
+
+
+def salary_changes_by_profession_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary changes while listed, per profession and direction."""
+    return lifecycle.salary_changes_by_profession(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
