@@ -71,7 +71,8 @@ def scan_latest_snapshot(rows: DataFrame, name_col: str = "file_name") -> DataFr
     """Rows of the newest snapshot file only: the greatest file name in binary order.
 
     The newest name is a one-row aggregate, joined back with a left semi join
-    on the name; its one-row side is broadcast by construction.
+    on the name; its one-row side is broadcast by construction. Columns keep
+    their input order.
     """
     newest = rows.agg(F.max(name_col).alias(name_col))
-    return rows.join(F.broadcast(newest), name_col, "left_semi")
+    return rows.join(F.broadcast(newest), name_col, "left_semi").select(*rows.columns)

@@ -51,13 +51,21 @@ def rows_of_spark(df) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
 
 
-def rows_of_sql(tables_dir: str, sql: str, columns: list[str]) -> list[tuple]:
+def _connect(tables_dir: str):
     con = duckdb.connect()
     for name in TABLES:
         path = f"{tables_dir}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
+    return con
+
+
+def sql_columns(tables_dir: str, sql: str) -> list[str]:
+    return list(_connect(tables_dir).sql(sql).columns)
+
+
+def rows_of_sql(tables_dir: str, sql: str, columns: list[str]) -> list[tuple]:
+    rel = _connect(tables_dir).sql(sql)
     got = rel.select(*[f'"{c}"' for c in columns]).fetchall()
     return sorted((tuple(_norm(x) for x in r) for r in got), key=repr)
 
