@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from advertlake.operators import (
     classify, dedup, fetch, history, keys, legacy, lifecycle, novelty, selection, state, taxonomy, values,
 )
-from advertlake.sources import pages, scans
+from advertlake.sources import pages, scans, sinks
 from advertlake.plans import daily, masters, reports
 from advertlake.session import table, work_dir
 
@@ -61,14 +61,21 @@ def high_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.high_watermark(_listing(spark, tables_dir))
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as a whole table (replacing what was there) and read it back."""
+    path = work_dir(spark, name)
+    sinks.publish_table(df, path)
+    return sinks.read_table(spark, path, df.schema)
+
+
 def latest_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every advert's latest state on the default run date."""
-    return state.latest_state(_listing(spark, tables_dir))
+    """Every advert's latest state on the default run date, published as a table and read back."""
+    return _published(spark, "latest_state", state.latest_state(_listing(spark, tables_dir)))
 
 
 def active_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open adverts with their latest details on the default run date."""
-    return state.active_jobs(_listing(spark, tables_dir), _detail(spark, tables_dir))
+    """Open adverts with their latest details on the default run date, published as a table and read back."""
+    return _published(spark, "active_jobs", state.active_jobs(_listing(spark, tables_dir), _detail(spark, tables_dir)))
 
 
 def latest_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
