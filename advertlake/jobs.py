@@ -313,6 +313,13 @@ def advert_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.advert_history(_listing(spark, tables_dir), detail_master, _prior_active(spark, tables_dir))
 
 
+def history_active_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Still-active previously listed adverts from their history, with details of the newest detail day."""
+    detail_master = masters.detail_master(_detail(spark, tables_dir))
+    timeline = history.advert_history(_listing(spark, tables_dir), detail_master, _prior_active(spark, tables_dir))
+    return history.history_active_jobs(timeline, detail_master)
+
+
 def categorised_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open adverts with profession and speciality, as the 29-column report."""
     active = state.active_jobs(_listing(spark, tables_dir), _detail(spark, tables_dir))
