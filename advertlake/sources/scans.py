@@ -1,15 +1,69 @@
-"""Scans of stored tables: successful pages, files by name, the newest snapshot."""
+"""Scans of stored tables: CSV snapshot files, successful pages, files by name, the newest snapshot."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from advertlake.functions import dates
 
 # File stems of the two detail feeds; names are <stem>_YYYY-MM-DD.csv.
 DETAIL_FILE_STEMS = ("job_information_updated", "jd_page_for_new_job")
 
+
+
+def scan_csv_table(
+    spark: SparkSession, path: str, schema: StructType, with_position: bool = False, glob: str | None = None
+) -> DataFrame:
+    """Read CSV snapshot files with a header row; quoted fields may span lines and quotes are doubled.
+
+    The header must name the schema's columns in order: a file whose header
+    differs fails the scan instead of having its columns silently swapped.
+    ``glob`` keeps only files whose names match it, searching ``path``
+    recursively. ``with_position`` adds ``file_name`` and ``row_pos``, which
+    increases with the row's place in its file: a file whose fields may span
+    lines is never split, so one task reads it from start to end.
+    """
+    reader = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("enforceSchema", False)
+    )
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    df = reader.csv(path)
+    if with_position:
+        df = df.select(
+            "*", F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("row_pos")
+        )
+    return df
+
+
+def union_snapshots(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union tables by column name; a column missing from a table is NULL in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def scan_snapshot_folder(
+    spark: SparkSession, folder: str, layouts: Mapping[str, StructType], with_position: bool = False
+) -> DataFrame:
+    """Every CSV snapshot under ``folder``, with columns aligned by name across header layouts.
+
+    ``layouts`` maps a file-name glob (such as the older layout's days) to
+    that layout's schema; each layout is one scan of its files, and the
+    scans are unioned by name. A file matched by the wrong layout fails the
+    scan rather than being read with shifted columns.
+    """
+    frames = [scan_csv_table(spark, folder, schema, with_position, glob) for glob, schema in layouts.items()]
+    return union_snapshots(frames)
+
+
 SCAN_RAW_PAGES_SQL = "SELECT fetch_id, url, kind, fetch_date, html FROM raw_pages WHERE status = 200"
 
 SCAN_BY_FILE_NAME_SQL = r"""
