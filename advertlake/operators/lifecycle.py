@@ -21,7 +21,6 @@ from advertlake.operators import taxonomy as tx
 from advertlake.operators.dedup import listing_by_link_day
 from advertlake.operators.keys import KEYED_LISTING_SQL
 from advertlake.operators.sql_fragments import closing_date_sql, salary_bounds_sql, salary_tokens_sql
-from advertlake.session import broadcast_if_small
 
 # How an advert's listing ended: still on the board on the newest listing day, gone once its
 # closing date had come, or gone before its closing date (or without a readable one).
@@ -77,8 +76,9 @@ def advert_spans(listing_rows: DataFrame) -> DataFrame:
         "short_job_link", F.col("_last.role").alias("role"), employer_name("_last.compass").alias("employer"),
         "first_day", "last_day", "days_listed", dates.parse_display_date("_last.closing_date").alias("closing_date"),
     )
-    nxt = broadcast_if_small(crawl_days(listing_rows).select(F.col("day").alias("last_day"), F.col("next_day").alias("missing_from")))
-    spans = spans.join(nxt, "last_day", "left")
+    # One row per calendar day: bounded by the calendar, so broadcast without a counting job.
+    nxt = crawl_days(listing_rows).select(F.col("day").alias("last_day"), F.col("next_day").alias("missing_from"))
+    spans = spans.join(F.broadcast(nxt), "last_day", "left")
     outcome = (
         F.when(F.col("missing_from").isNull(), F.lit(LISTED))
         .when(F.col("closing_date") <= F.col("missing_from"), F.lit(CLOSED))
@@ -126,7 +126,8 @@ def employer_hiring_volume(listing_rows: DataFrame) -> DataFrame:
     spans = advert_spans(listing_rows)
     weeks = crawl_days(listing_rows).groupBy("week_start").agg(F.max("day").alias("week_last_day"))
     monday = F.date_sub(F.col("first_day"), (F.dayofweek("first_day") + 5) % 7)
-    spans = spans.withColumn("week_start", monday).join(broadcast_if_small(weeks), "week_start", "left")
+    # One row per calendar week, bounded like the days it comes from.
+    spans = spans.withColumn("week_start", monday).join(F.broadcast(weeks), "week_start", "left")
     is_open = F.col("last_day") >= F.col("week_last_day")
     out = spans.groupBy("employer", "week_start").agg(
         F.count(F.lit(1)).alias("new_adverts"), F.count_if(is_open).alias("open_at_week_end")
