@@ -388,3 +388,8 @@ def employer_hiring_volume_job(spark: SparkSession, tables_dir: str) -> DataFram
 def salary_changes_by_profession_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary changes while listed, per profession and direction."""
     return lifecycle.salary_changes_by_profession(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def weekly_profession_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New adverts per profession, week and pay unit, with their advertised pay."""
+    return lifecycle.weekly_profession_demand(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Advert lifetimes, employer hiring volume and salary changes by profession.
+"""Advert lifetimes, employer hiring volume, weekly demand and salary changes by profession.
 
 Everything starts from the keyed listing reduced to one row per (advert,
 listing day): a top-1 that Spark limits per map partition before the
@@ -61,9 +61,10 @@ def advert_spans(listing_rows: DataFrame) -> DataFrame:
     the first listing day it was missing from (``missing_from``) and how its listing ended (``outcome``).
 
     The title, employer line and closing date are those of the advert's first
-    card on its last listing day.
+    card on its last listing day; ``first_salary`` is the salary text of its
+    first card on its first listing day.
     """
-    cols = ["seq", "file_name", "scrap_date", "job_url", "role", "compass", "closing_date"]
+    cols = ["seq", "file_name", "scrap_date", "job_url", "role", "compass", "closing_date", "salary"]
     per_day = listing_by_link_day(listing_rows.select(*cols))
     last = F.max_by(F.struct("role", "compass", "closing_date"), "snapshot_date")
     spans = per_day.groupBy("short_job_link").agg(
@@ -71,10 +72,12 @@ def advert_spans(listing_rows: DataFrame) -> DataFrame:
         F.max("snapshot_date").alias("last_day"),
         F.count(F.lit(1)).alias("days_listed"),
         last.alias("_last"),
+        F.min_by(F.struct("salary"), "snapshot_date")["salary"].alias("first_salary"),
     )
     spans = spans.select(
         "short_job_link", F.col("_last.role").alias("role"), employer_name("_last.compass").alias("employer"),
         "first_day", "last_day", "days_listed", dates.parse_display_date("_last.closing_date").alias("closing_date"),
+        "first_salary",
     )
     # One row per calendar day: bounded by the calendar, so broadcast without a counting job.
     nxt = crawl_days(listing_rows).select(F.col("day").alias("last_day"), F.col("next_day").alias("missing_from"))
@@ -135,6 +138,32 @@ def employer_hiring_volume(listing_rows: DataFrame) -> DataFrame:
     return out.withColumn("share_open", F.col("open_at_week_end") / F.col("new_adverts"))
 
 
+def weekly_profession_demand(listing_rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """New adverts per profession, week (Monday start) and pay unit, with their advertised pay.
+
+    An advert counts in the week of its first listing day, with the salary
+    of its first card then. Pay is the midpoint of the salary range; adverts
+    without a numeric salary form the group whose ``pay_unit`` is NULL, so
+    every new advert is counted once. Hourly and yearly pay are kept apart.
+    """
+    spans = advert_spans(listing_rows).withColumn("title_norm", normalise_title("role"))
+    classified = classify.classify_keyed(spans, taxonomy, "short_job_link")
+    advertised = known_salary("first_salary")
+    rng = pay.salary_range(advertised)
+    mid = (rng["start"] + rng["end"]) / 2
+    monday = F.date_sub(F.col("first_day"), (F.dayofweek("first_day") + 5) % 7)
+    rows = classified.select(
+        F.col("final_tag").alias("profession"), monday.alias("week_start"),
+        F.when(mid.isNotNull(), pay_unit(advertised)).alias("pay_unit"), mid.alias("_mid"),
+    )
+    return rows.groupBy("profession", "week_start", "pay_unit").agg(
+        F.count(F.lit(1)).alias("new_adverts"),
+        F.avg("_mid").alias("mean_pay_midpoint"),
+        F.min("_mid").alias("min_pay_midpoint"),
+        F.max("_mid").alias("max_pay_midpoint"),
+    )
+
+
 def salary_direction(salary: Column, previous: Column) -> Column:
     """``up``/``down`` when the range midpoint moved within one pay unit, else ``other``."""
     now, before = pay.salary_range(salary), pay.salary_range(previous)
@@ -208,11 +237,12 @@ days AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day,
          FROM (SELECT DISTINCT """ + _DAY_SQL + r""" AS day FROM listing_rows)),
 adv AS (
   SELECT short_job_link, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day, count(*) AS days_listed,
-    arg_max({'role': role, 'compass': compass, 'closing': closing_date}, snapshot_date) AS l
+    arg_max({'role': role, 'compass': compass, 'closing': closing_date}, snapshot_date) AS l,
+    arg_min({'salary': salary}, snapshot_date).salary AS first_salary
   FROM per_day GROUP BY short_job_link),
 spans AS (
   SELECT a.short_job_link, a.l.role AS role, """ + _employer_sql("a.l.compass") + r""" AS employer, a.first_day, a.last_day,
-    a.days_listed, """ + closing_date_sql("a.l.closing") + r""" AS closing_date, d.next_day AS missing_from
+    a.days_listed, """ + closing_date_sql("a.l.closing") + r""" AS closing_date, a.first_salary, d.next_day AS missing_from
   FROM adv a LEFT JOIN days d ON d.day = a.last_day),
 life AS (
   SELECT s.*, CASE WHEN missing_from IS NULL THEN 'listed' WHEN closing_date <= missing_from THEN 'closed'
@@ -265,3 +295,14 @@ SELECT t.final_tag AS profession, ch.direction, count(*) AS changes, count(DISTI
 FROM ch JOIN last_role r USING (short_job_link) LEFT JOIN tags t USING (role)
 GROUP BY ALL
 """
+
+WEEKLY_PROFESSION_DEMAND_SQL = _TAGS_SQL + _SPANS_SQL + r""",
+firsts AS (SELECT l.*, t.final_tag AS profession,
+        CASE WHEN regexp_replace(first_salary, '^\s+|\s+$', '', 'g') NOT IN ('-', '') THEN first_salary END AS ks
+      FROM life l LEFT JOIN tags t USING (role)),
+priced AS (SELECT profession, first_day - ((dayofweek(first_day) + 6) % 7)::INTEGER AS week_start, ks,
+        """ + _mid_sql("ks") + r""" AS mid FROM firsts)
+SELECT profession, week_start, CASE WHEN mid IS NOT NULL THEN """ + _unit_sql("ks") + r""" END AS pay_unit,
+  count(*) AS new_adverts, avg(mid) AS mean_pay_midpoint, min(mid) AS min_pay_midpoint, max(mid) AS max_pay_midpoint
+FROM priced GROUP BY ALL
+"""

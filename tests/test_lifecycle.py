@@ -1,4 +1,4 @@
-"""Advert lifetimes, employer hiring volume and salary changes on hand-built listing rows.
+"""Advert lifetimes, hiring volume, weekly demand and salary changes on hand-built listing rows.
 
 Each result is checked against a brute-force Python computation over the
 same rows, and a few rows are pinned by hand.
@@ -138,3 +138,21 @@ def test_salary_changes_skip_missing_days(frames):
     # A-1: £10 -> '-' -> £12 an hour is one rise, not two changes to and from nothing.
     # C-3: £30,000 -> £25,000 to £27,000 a year falls; D-4 changes pay unit; B-2 repeats a card.
     assert got == {("Admin", "up"): (1, 1), ("HCA", "down"): (1, 1), (None, "other"): (1, 1)}
+
+
+def test_weekly_profession_demand(frames):
+    listing, taxonomy = frames
+    got = {(r["profession"], r["week_start"], r["pay_unit"]): (r["new_adverts"], r["mean_pay_midpoint"])
+           for r in lifecycle.weekly_profession_demand(listing, taxonomy).collect()}
+    feb26, mar4, mar11 = dt.date(2024, 2, 26), dt.date(2024, 3, 4), dt.date(2024, 3, 11)
+    # Pay is that of each advert's first card: D-4 starts at £20,000 a year, not its later hourly rate;
+    # E-5 has no salary and F-6 says 'Negotiable', so both count without a pay unit.
+    assert got == {
+        ("Admin", feb26, "an hour"): (1, 10.0),
+        ("Engineer", feb26, "a year"): (1, 30000.0),
+        ("HCA", feb26, "a year"): (1, 30000.0),
+        (None, feb26, "a year"): (1, 20000.0),
+        (None, mar4, None): (1, None),
+        ("Doctor", mar11, None): (1, None),
+    }
+    assert sum(n for n, _ in got.values()) == len({c[0] for c in CARDS})
