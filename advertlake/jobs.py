@@ -393,3 +393,8 @@ def salary_changes_by_profession_job(spark: SparkSession, tables_dir: str) -> Da
 def weekly_profession_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New adverts per profession, week and pay unit, with their advertised pay."""
     return lifecycle.weekly_profession_demand(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def closing_date_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing dates moved while listed, per profession and employer."""
+    return lifecycle.closing_date_changes(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))

@@ -211,6 +211,46 @@ def salary_changes_by_profession(listing_rows: DataFrame, taxonomy: DataFrame) -
     )
 
 
+def closing_date_changes(listing_rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Closing dates moved while listed, per profession and employer of the advert's last card.
+
+    A change is a listing day whose readable closing date differs from the
+    last readable one before it; ``shift`` is the difference in days
+    (positive: extended, negative: brought forward). Changes are summed per
+    advert on the window's own partitioning, then per group: ``adverts``
+    with at least one change, ``changes``, ``extensions``,
+    ``brought_forward`` and the mean shift in days.
+    """
+    cols = ["seq", "file_name", "scrap_date", "job_url", "role", "compass", "closing_date"]
+    per_day = listing_by_link_day(listing_rows.select(*cols)).withColumn(
+        "_closing", dates.parse_display_date("closing_date")
+    )
+    before = Window.partitionBy("short_job_link").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last("_closing", ignorenulls=True).over(before)
+    marked = per_day.withColumn("_prev", prev)
+    moved = F.col("_closing").isNotNull() & F.col("_prev").isNotNull() & (F.col("_closing") != F.col("_prev"))
+    shift = F.when(moved, F.datediff("_closing", "_prev"))
+    per_advert = marked.groupBy("short_job_link").agg(
+        F.max_by(F.struct("role", "compass"), "snapshot_date").alias("_last"),
+        F.count(shift).alias("_changes"),
+        F.count_if(shift > 0).alias("_extended"),
+        F.count_if(shift < 0).alias("_forward"),
+        F.sum(shift).alias("_shift_total"),
+    )
+    per_advert = per_advert.where(F.col("_changes") > 0).select(
+        "short_job_link", F.col("_last.role").alias("role"), employer_name("_last.compass").alias("employer"),
+        "_changes", "_extended", "_forward", "_shift_total",
+    )
+    classified = classify.classify_keyed(per_advert.withColumn("title_norm", normalise_title("role")), taxonomy, "short_job_link")
+    return classified.groupBy(F.col("final_tag").alias("profession"), "employer").agg(
+        F.count(F.lit(1)).alias("adverts"),
+        F.sum("_changes").alias("changes"),
+        F.sum("_extended").alias("extensions"),
+        F.sum("_forward").alias("brought_forward"),
+        (F.sum("_shift_total") / F.sum("_changes")).alias("mean_shift_days"),
+    )
+
+
 def _employer_sql(c: str) -> str:
     t = rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
     inner = rf"regexp_replace(regexp_extract({t}, '^(.*) - ', 1), '^\s+|\s+$', '', 'g')"
@@ -306,3 +346,24 @@ SELECT profession, week_start, CASE WHEN mid IS NOT NULL THEN """ + _unit_sql("k
   count(*) AS new_adverts, avg(mid) AS mean_pay_midpoint, min(mid) AS min_pay_midpoint, max(mid) AS max_pay_midpoint
 FROM priced GROUP BY ALL
 """
+
+CLOSING_DATE_CHANGES_SQL = _TAGS_SQL + KEYED_LISTING_SQL + r""",
+per_day AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY short_job_link, snapshot_date ORDER BY seq) AS rn
+                           FROM keyed) WHERE rn = 1),
+cds AS (SELECT short_job_link, snapshot_date, """ + closing_date_sql("closing_date") + r""" AS cd FROM per_day),
+prior AS (SELECT short_job_link, cd,
+            last_value(cd IGNORE NULLS) OVER (PARTITION BY short_job_link ORDER BY snapshot_date
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+          FROM cds),
+moves AS (SELECT short_job_link, (cd - prev)::BIGINT AS shift FROM prior WHERE cd IS NOT NULL AND prev IS NOT NULL AND cd <> prev),
+per_advert AS (SELECT short_job_link, count(*) AS n, count(*) FILTER (WHERE shift > 0) AS ext,
+                 count(*) FILTER (WHERE shift < 0) AS fwd, sum(shift) AS total
+               FROM moves GROUP BY short_job_link),
+last_card AS (SELECT short_job_link, arg_max({'role': role, 'compass': compass}, snapshot_date) AS l
+              FROM per_day GROUP BY short_job_link)
+SELECT t.final_tag AS profession, """ + _employer_sql("c.l.compass") + r""" AS employer, count(*) AS adverts,
+  sum(a.n) AS changes, sum(a.ext) AS extensions, sum(a.fwd) AS brought_forward,
+  sum(a.total)::DOUBLE / sum(a.n) AS mean_shift_days
+FROM per_advert a JOIN last_card c USING (short_job_link) LEFT JOIN tags t ON t.role = c.l.role
+GROUP BY ALL
+"""

@@ -77,30 +77,30 @@ def title_hits(title_table: DataFrame, dictionary: DataFrame, key: str = "role")
     """
     kw = dictionary.select("dictionary", "keyword").distinct().withColumn("_kw_tokens", tokens("keyword"))
     kw = kw.select(
-        F.col("dictionary").alias("_dictionary"), F.col("keyword").alias("_keyword"), "_kw_tokens",
-        F.get("_kw_tokens", 0).alias("_kw_first"), F.size("_kw_tokens").alias("_n"),
+        F.col("dictionary").alias("_kw_dictionary"), F.col("keyword").alias("_kw_keyword"), "_kw_tokens",
+        F.get("_kw_tokens", 0).alias("_kw_first"), F.size("_kw_tokens").alias("_kw_n"),
     )
-    kw = broadcast_if_small(kw.where(F.col("_n") > 0))
-    tt = title_table.withColumn("_tt", tokens("title_norm"))
-    positions = tt.select(*title_table.columns, "_tt", F.posexplode_outer("_tt").alias("_pos", "_first"))
-    on = (positions["_first"] == kw["_kw_first"]) & (
-        F.slice(positions["_tt"], positions["_pos"] + 1, kw["_n"]) == kw["_kw_tokens"]
+    kw = broadcast_if_small(kw.where(F.col("_kw_n") > 0))
+    tt = title_table.withColumn("_title_tokens", tokens("title_norm"))
+    positions = tt.select(*title_table.columns, "_title_tokens", F.posexplode_outer("_title_tokens").alias("_title_pos", "_title_first"))
+    on = (positions["_title_first"] == kw["_kw_first"]) & (
+        F.slice(positions["_title_tokens"], positions["_title_pos"] + 1, kw["_kw_n"]) == kw["_kw_tokens"]
     )
     cand = positions.join(kw, on, "left")
     hit = F.when(
-        F.col("_dictionary").isNotNull(),
-        F.struct(F.col("_pos").cast("int").alias("start"), F.col("_n").alias("n"),
-                 F.col("_keyword").alias("keyword"), F.col("_dictionary").alias("dictionary")),
+        F.col("_kw_dictionary").isNotNull(),
+        F.struct(F.col("_title_pos").cast("int").alias("start"), F.col("_kw_n").alias("n"),
+                 F.col("_kw_keyword").alias("keyword"), F.col("_kw_dictionary").alias("dictionary")),
     )
     carried = [F.first(c).alias(c) for c in title_table.columns if c != key]
-    grouped = cand.groupBy(key).agg(*carried, F.array_sort(F.collect_list(hit)).alias("_all"))
+    grouped = cand.groupBy(key).agg(*carried, F.array_sort(F.collect_list(hit)).alias("_title_hits"))
     first_only = F.filter(
-        "_all",
+        "_title_hits",
         lambda x, i: ~F.exists(
-            F.slice("_all", 1, i), lambda y: (y["dictionary"] == x["dictionary"]) & (y["keyword"] == x["keyword"])
+            F.slice("_title_hits", 1, i), lambda y: (y["dictionary"] == x["dictionary"]) & (y["keyword"] == x["keyword"])
         ),
     )
-    return grouped.withColumn("hits", first_only).drop("_all")
+    return grouped.withColumn("hits", first_only).drop("_title_hits")
 
 
 def keywords_of(hits: Column | str, dictionary: str) -> Column:

@@ -7,11 +7,14 @@ same rows, and a few rows are pinned by hand.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 from collections import defaultdict
 
 import pytest
 
 from advertlake.operators import lifecycle
+from tests.conftest import assert_same
 from tests.test_classify import TAXONOMY
 
 BASE = "https://jobs.example.org/candidate/jobadvert/"
@@ -156,3 +159,31 @@ def test_weekly_profession_demand(frames):
         ("Doctor", mar11, None): (1, None),
     }
     assert sum(n for n, _ in got.values()) == len({c[0] for c in CARDS})
+
+
+def test_closing_date_changes(spark, frames):
+    _, taxonomy = frames
+    # Made-up cards: X is extended by 14 days (across a day without a readable date), then brought forward
+    # by 5; Y keeps its date; Z goes from an unreadable date to a readable one, which is not a move.
+    cards = [
+        ("X-1", D1, "Team Secretary", "Alpha Health - Quenford", "1 April 2024"),
+        ("X-1", D2, "Team Secretary", "Alpha Health - Quenford", "-"),
+        ("X-1", D4, "Team Secretary", "Alpha Health - Quenford", "15 April 2024"),
+        ("X-1", D11, "Team Secretary", "Alpha Health - Quenford", "10 April 2024"),
+        ("Y-2", D1, "Team Secretary", "Alpha Health - Quenford", "1 April 2024"),
+        ("Y-2", D2, "Team Secretary", "Alpha Health - Quenford", "1 April 2024"),
+        ("Z-3", D1, "Estates Engineer", "Beta Trust - Kelwell", "soon"),
+        ("Z-3", D2, "Estates Engineer", "Beta Trust - Kelwell", "5 April 2024"),
+    ]
+    rows = [(i, f"listing_page_all_{day.isoformat()}.csv", day, role, f"{BASE}{code}?language=en", compass, None, closing)
+            for i, (code, day, role, compass, closing) in enumerate(cards, start=1)]
+    listing = spark.createDataFrame(rows, LISTING_SCHEMA)
+    result = lifecycle.closing_date_changes(listing, taxonomy)
+    got = [r.asDict() for r in result.collect()]
+    assert got == [{"profession": "Admin", "employer": "Alpha Health", "adverts": 1, "changes": 2, "extensions": 1,
+                    "brought_forward": 1, "mean_shift_days": 4.5}]
+    # The SQL statement of the result agrees on these rows too.
+    folder = tempfile.mkdtemp(prefix="advertlake-moves-")
+    listing.toPandas().to_parquet(os.path.join(folder, "listing_rows.parquet"))
+    taxonomy.toPandas().to_parquet(os.path.join(folder, "taxonomy.parquet"))
+    assert_same(result, folder, lifecycle.CLOSING_DATE_CHANGES_SQL)
