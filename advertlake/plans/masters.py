@@ -19,7 +19,7 @@ from advertlake.operators.dedup import first_per_key
 from advertlake.operators.keys import KEYED_LISTING_SQL, keyed_listing
 from advertlake.operators.novelty import NEW_JOBS_COLUMNS, merged_adverts, new_jobs
 from advertlake.operators.sql_fragments import markup_text_sql
-from advertlake.sources.scans import scan_by_file_name
+from advertlake.sources.scans import file_name_pattern, scan_by_file_name
 from advertlake.sources.sinks import read_table, write_partitions
 
 LISTING_MASTER_COLUMNS = [
@@ -73,9 +73,25 @@ def first_seen_part(detail_rows: DataFrame) -> DataFrame:
 
 
 def detail_master(detail_rows: DataFrame) -> DataFrame:
-    """Refresh part plus first-seen part; no de-duplication across the two feeds."""
-    both = refresh_part(detail_rows).drop("file_date").unionByName(first_seen_part(detail_rows))
-    return both.withColumn("short_job_link", urls.short_link("job_url_hit"))
+    """Refresh part plus first-seen part; no de-duplication across the two feeds.
+
+    Gives the rows of ``refresh_part`` and ``first_seen_part`` in one scan and
+    one shuffle: both keep their first row by seq per (feed, day, key), the
+    key being the clean URL for refresh rows and the advert code (else short
+    link) for first-seen rows, so markup is also stripped in one pass.
+    """
+    is_refresh = F.col("feed") == "refresh"
+    refresh_file = F.col("file_name").rlike(file_name_pattern((REFRESH_STEM,))) & dates.date_in_name("file_name").isNotNull()
+    rows = detail_rows.where((is_refresh & refresh_file) | (F.col("feed") == "first_seen"))
+    stored = F.coalesce(F.col("job_url_hit"), F.col("job_url"))
+    rebuilt = F.coalesce(stored, urls.rebuilt_url("job_reference_number"))
+    rows = rows.withColumn("job_url_hit", urls.strip_keyword_param(F.when(is_refresh, rebuilt).otherwise(stored)))
+    rows = rows.drop("job_url")
+    code_key = urls.advert_key(urls.job_code_strict("job_url_hit"), urls.short_link("job_url_hit"))
+    key = F.when(is_refresh, F.col("job_url_hit")).otherwise(code_key)
+    first = first_per_key(rows.withColumn("_key", key), ["feed", "scraped_date", "_key"], [F.col("seq")]).drop("_key")
+    first = first.withColumn("job_reference_number", strip_markup("job_reference_number"))
+    return first.withColumn("short_job_link", urls.short_link("job_url_hit"))
 
 
 def compact_snapshots(detail_rows: DataFrame) -> DataFrame:
