@@ -205,7 +205,9 @@ def salary_changes_by_profession(listing_rows: DataFrame, taxonomy: DataFrame) -
     )
     per_advert = per_advert.where(F.size("directions") > 0).withColumn("title_norm", normalise_title("role"))
     classified = classify.classify_keyed(per_advert, taxonomy, "short_job_link")
-    events = classified.select("short_job_link", F.col("final_tag").alias("profession"), F.explode("directions").alias("direction"))
+    events = classified.select(
+        "short_job_link", F.col("final_tag").alias("profession"), F.explode("directions").alias("direction")
+    )
     return events.groupBy("profession", "direction").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("short_job_link").alias("adverts")
     )
@@ -241,7 +243,8 @@ def closing_date_changes(listing_rows: DataFrame, taxonomy: DataFrame) -> DataFr
         "short_job_link", F.col("_last.role").alias("role"), employer_name("_last.compass").alias("employer"),
         "_changes", "_extended", "_forward", "_shift_total",
     )
-    classified = classify.classify_keyed(per_advert.withColumn("title_norm", normalise_title("role")), taxonomy, "short_job_link")
+    titled = per_advert.withColumn("title_norm", normalise_title("role"))
+    classified = classify.classify_keyed(titled, taxonomy, "short_job_link")
     return classified.groupBy(F.col("final_tag").alias("profession"), "employer").agg(
         F.count(F.lit(1)).alias("adverts"),
         F.sum("_changes").alias("changes"),
