@@ -124,9 +124,9 @@ def snapshot_date_from_path(listing_rows: DataFrame) -> DataFrame:
 def scan_latest_snapshot(rows: DataFrame, name_col: str = "file_name") -> DataFrame:
     """Rows of the newest snapshot file only: the greatest file name in binary order.
 
-    The newest name is a one-row aggregate, joined back with a left semi join
-    on the name; its one-row side is broadcast by construction. Columns keep
-    their input order.
+    The newest name is found first (a one-value aggregate); filtering on it
+    as a literal lets Parquet skip every row group whose range of names
+    excludes it, where a join would read all rows of all files.
     """
-    newest = rows.agg(F.max(name_col).alias(name_col))
-    return rows.join(F.broadcast(newest), name_col, "left_semi").select(*rows.columns)
+    newest = rows.agg(F.max(name_col)).first()[0]
+    return rows.where(F.col(name_col) == F.lit(newest))
