@@ -157,8 +157,8 @@ tt AS (SELECT role, title_norm, """ + _TOKENS_SQL.format(c="title_norm") + r"""
 kw AS (SELECT DISTINCT dictionary, keyword, """ + _TOKENS_SQL.format(c="keyword") + r""" AS k FROM prep),
 hits AS (
   SELECT tt.role, kw.dictionary, kw.keyword, min(p.i) AS start, len(kw.k) AS n
-  FROM tt, kw, range(0, 64) AS p(i)
-  WHERE p.i < len(tt.t) AND len(kw.k) > 0 AND tt.t[p.i + 1 : p.i + len(kw.k)] = kw.k
+  FROM tt, kw, unnest(range(len(tt.t))) AS p(i)
+  WHERE len(kw.k) > 0 AND tt.t[p.i + 1 : p.i + len(kw.k)] = kw.k
   GROUP BY ALL),
 tkm AS (
   SELECT h.role, any_value(tt.title_norm) AS title_norm, h.dictionary,

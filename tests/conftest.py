@@ -35,20 +35,27 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def _norm(v):
+def _norm(v, exact: bool = False):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        if math.isnan(v):
+            return None
+        return v if exact else round(v, 6)
     if isinstance(v, dt.datetime):
         return v.date() if v.time() == dt.time() else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, exact) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist())
+        return _norm(v.tolist(), exact)
     return v
 
 
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+def _sorted(rows: list[tuple]) -> list[tuple]:
+    """Rows in a stable order: by their values with floats rounded, so tiny float noise cannot reorder them."""
+    return sorted(rows, key=lambda r: repr(_norm(r)))
+
+
+def rows_of_spark(df, exact: bool = False) -> list[tuple]:
+    return _sorted([tuple(_norm(x, exact) for x in r) for r in df.collect()])
 
 
 def _connect(tables_dir: str):
@@ -64,16 +71,25 @@ def sql_columns(tables_dir: str, sql: str) -> list[str]:
     return list(_connect(tables_dir).sql(sql).columns)
 
 
-def rows_of_sql(tables_dir: str, sql: str, columns: list[str]) -> list[tuple]:
+def rows_of_sql(tables_dir: str, sql: str, columns: list[str], exact: bool = False) -> list[tuple]:
     rel = _connect(tables_dir).sql(sql)
     got = rel.select(*[f'"{c}"' for c in columns]).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in got), key=repr)
+    return _sorted([tuple(_norm(x, exact) for x in r) for r in got])
+
+
+def _same(x, y) -> bool:
+    """Equal values; floats within a relative 1e-9, since sums in another order differ in the last bits."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(df, tables_dir: str, sql: str) -> None:
     cols = df.columns
-    a = rows_of_spark(df)
-    b = rows_of_sql(tables_dir, sql, cols)
+    a = rows_of_spark(df, exact=True)
+    b = rows_of_sql(tables_dir, sql, cols, exact=True)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} sql {len(b)}"
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
