@@ -365,8 +365,10 @@ def legacy_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Older classifier's publication report over the previously active adverts."""
     listing = _listing(spark, tables_dir)
     detail_master = masters.detail_master(_detail(spark, tables_dir))
-    timeline = history.advert_history(listing, detail_master, _prior_active(spark, tables_dir))
-    return legacy.legacy_report(spark, timeline, detail_master, masters.listing_master(listing), _taxonomy(spark, tables_dir))
+    prior = _prior_active(spark, tables_dir)
+    timeline = history.advert_history(listing, detail_master, prior)
+    taxonomy_rows = _taxonomy(spark, tables_dir)
+    return legacy.legacy_report(spark, timeline, detail_master, masters.listing_master(listing), taxonomy_rows, prior)
 
 
 def advert_lifetime_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -221,13 +221,17 @@ def legacy_report(
     detail_master: DataFrame,
     listing_master: DataFrame,
     taxonomy: DataFrame,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """The older classifier's publication report over the active list of the advert history.
 
     ``history`` is ``advert_history`` output; its active-list rows are
     classified by title, given the newest detail row by date, the newest
     listing's contract type and working pattern, the older salary bounds,
-    band or grade, cleaned text and business column names.
+    band or grade, cleaned text and business column names. ``links`` (a
+    ``short_job_link`` column, such as the previous active list the history
+    was built from) narrows both masters before their per-link top-1s, so
+    only those adverts' rows are shuffled; the report is the same.
     """
     active = history.where("in_active_list").drop("is_last_row", "in_active_list", "timeline_case", "latest_salary")
     # One row per link: classified in place, so the history is not evaluated again for its titles.
@@ -235,8 +239,12 @@ def legacy_report(
     classified = legacy_classify_keyed(spark, titled, taxonomy, "short_job_link")
     classified = classified.withColumn("specialisation", F.array_join("specialities", ", "))
     classified = classified.select(*active.columns, "title_norm", "primary_major", "specialisation", "profession")
-    per_day = first_per_key(detail_master.where(F.col("short_job_link").isNotNull()),
-                            ["scraped_date", "short_job_link"], [F.col("seq").desc()])
+    details = detail_master.where(F.col("short_job_link").isNotNull())
+    if links is not None:
+        keep = links.select("short_job_link").distinct()
+        details = details.join(keep, "short_job_link", "left_semi")
+        listing_master = listing_master.join(keep, "short_job_link", "left_semi")
+    per_day = first_per_key(details, ["scraped_date", "short_job_link"], [F.col("seq").desc()])
     newest_detail = first_per_key(per_day, ["short_job_link"], [F.col("scraped_date").desc()])
     newest_detail = newest_detail.select("short_job_link", *[F.col(c).alias(f"d_{c}") for c in REPORT_DETAIL_COLUMNS])
     newest_listing = first_per_key(listing_master, ["short_job_link"], [F.col("snapshot_date").desc(), F.col("seq").desc()])
