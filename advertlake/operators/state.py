@@ -37,7 +37,7 @@ def _date(value: str | _dt.date) -> _dt.date:
 
 
 def with_state(rows: DataFrame, as_of: str | _dt.date) -> DataFrame:
-    """Parse closing date and salary of listing rows and judge them on ``as_of``."""
+    """Parse closing date and salary of listing rows and rate them as of ``as_of``."""
     closing = dates.parse_display_date("closing_date")
     days = dates.days_to_close(closing, as_of)
     sal = pay.salary_range("salary")
