@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from advertlake.session import work_dir
 
-from . import bit_codes, bpe, packing, pivots, token_files
+from . import bit_codes, bpe, language, main_text, near_duplicates, packing, pivots, token_files, toxicity
 
 
 def word_tokenizer() -> str:
@@ -49,3 +49,28 @@ def exact_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest found for every 20th vector, by one-bit codes and exact ranking."""
     return bit_codes.nearest_by_codes(_read(spark, tables_dir, "embeddings", "vec_id", "embedding"), F.col("id") % 20 == 0)
+
+
+def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return main_text.extract_main_text(_read(spark, tables_dir, "pages", "page_id", "url", "html"))
+
+
+def page_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every stored web page, from its text, markup and address."""
+    pages = _read(spark, tables_dir, "pages", "page_id", "url", "html")
+    return language.identify(language.page_evidence(pages)).withColumnRenamed("id", "page_id")
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, learnt from the labels that are not held out."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text").withColumnRenamed("doc_id", "id")
+    labels = _read(spark, tables_dir, "labels", "doc_id", "toxic").withColumnRenamed("doc_id", "id")
+    model = toxicity.train(docs, labels.where(~toxicity.held_out("id")))
+    scored = toxicity.score_texts(docs, model)
+    return scored.select(F.col("id").alias("doc_id"), toxicity.held_out("id").alias("held_out"), "score", "predicted")
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their 4-word n-grams."""
+    return near_duplicates.similar_components(_read(spark, tables_dir, "documents", "doc_id", "text"), width=4, percent=85)
