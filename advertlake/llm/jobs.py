@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from advertlake.session import work_dir
 
-from . import bit_codes, bpe, language, main_text, near_duplicates, packing, pivots, token_files, toxicity
+from . import bit_codes, bpe, katz, language, main_text, near_duplicates, packing, pivots, token_files, toxicity
 
 
 def word_tokenizer() -> str:
@@ -74,3 +74,8 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share at least 85 % of their 4-word n-grams."""
     return near_duplicates.similar_components(_read(spark, tables_dir, "documents", "doc_id", "text"), width=4, percent=85)
+
+
+def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of all documents under a back-off model learnt from six sevenths of them."""
+    return katz.score_corpus(_read(spark, tables_dir, "documents", "doc_id", "text"), katz.every_seventh)
