@@ -40,17 +40,32 @@ SEEN_HERE = np.uint32(1 << 31)
 ASKED = "kind string, part long, block string, keys binary, a binary, b binary"
 
 
+def packed(values: np.ndarray, rising: bool = False) -> bytes:
+    """Numbers as planes of their first, second, ... bytes, which compress well.
+
+    Of ``rising`` numbers the steps are stored, whose high bytes are mostly zero.
+    """
+    if rising:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(planes: bytes, dtype: type, rising: bool = False) -> np.ndarray:
+    values = np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+    return np.cumsum(values, dtype=dtype) if rising else values
+
+
 class Block:
     """Documents as codes into the block's distinct word hashes; each ends with END."""
 
-    fields = {"ids": "int64", "known_id": "int8", "held": "int8", "starts": "int64", "words": "uint64", "codes": "int32"}
+    fields = {"ids": "int64", "known_id": "int8", "held": "int8", "starts": "int64", "codes": "int32"}
 
     def __init__(self, **arrays: np.ndarray):
         self.__dict__ |= arrays
 
     def write(self, path: str) -> None:
         store, path = fs.FileSystem.from_uri(path)
-        row = pa.table({k: pa.array([getattr(self, k).astype(t)]) for k, t in self.fields.items()})
+        row = pa.table({k: pa.array([getattr(self, k).astype(t)]) for k, t in self.fields.items()} | {"words": [packed(self.words, rising=True)]})
         with store.open_output_stream(path) as out, pa.ipc.new_file(out, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as file:
             file.write_table(row)
 
@@ -59,7 +74,8 @@ class Block:
         store, path = fs.FileSystem.from_uri(path)
         with store.open_input_file(path) as file:
             row = pa.ipc.open_file(file).read_all()
-        return cls(**{k: row[k].combine_chunks().values.to_numpy() for k in cls.fields})
+        words = unpacked(row["words"][0].as_py(), np.uint64, rising=True)
+        return cls(words=words, **{k: row[k].combine_chunks().values.to_numpy() for k in cls.fields})
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted hashes of the distinct pairs, the first token that ends each, and each token's pair."""
@@ -108,7 +124,7 @@ def _dealt(kind: str, block: str, keys: np.ndarray, parts: int, *values: np.ndar
     for part, at in enumerate(np.split(np.arange(len(keys)), cuts)):
         if len(at):
             own = slice(at[0], at[-1] + 1)
-            yield kind, part, block, keys[own].tobytes(), *(v[own].tobytes() for v in values), *[b""] * (2 - len(values))
+            yield kind, part, block, packed(keys[own], rising=True), *(packed(v[own]) for v in values), *[b""] * (2 - len(values))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -118,7 +134,8 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _joined(table: pa.Table, column: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
+    parts = [unpacked(p, dtype, rising=column == "keys") for p in table[column].to_pylist()]
+    return np.concatenate(parts) if parts else np.empty(0, dtype)
 
 
 def _answers(table: pa.Table, kind: str, column: str, dtype: type) -> np.ndarray:
@@ -198,10 +215,10 @@ def score_corpus(docs: DataFrame, held_out: Callable[[int | None], bool], id_col
         answer = totals[which]
         answer[first] |= SEEN_HERE
         ends = np.cumsum(sizes)
-        rows = [(kind, part, block, b"", answer[e - n:e].tobytes(), b"") for block, n, e in zip(asked["block"].to_pylist(), sizes, ends)]
+        rows = [(kind, part, block, b"", packed(answer[e - n:e]), b"") for block, n, e in zip(asked["block"].to_pylist(), sizes, ends)]
         spectrum = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:]
         seen = totals > 0
-        rows.append((f"{kind} table", part, "", keys[seen].tobytes(), totals[seen].tobytes(), np.append(spectrum, totals.sum(dtype=np.int64)).tobytes()))
+        rows.append((f"{kind} table", part, "", packed(keys[seen], rising=True), packed(totals[seen]), np.append(spectrum, totals.sum(dtype=np.int64)).tobytes()))
         return pa.Table.from_batches([_batch(rows)])
 
     blocks.select("block").repartition(max(1, many)).mapInArrow(ask, ASKED).groupBy("kind", "part").applyInArrow(count, ASKED).write.partitionBy("kind").parquet(f"{folder}-counts")
@@ -243,7 +260,7 @@ def score_corpus(docs: DataFrame, held_out: Callable[[int | None], bool], id_col
         part, sizes = asked["part"][0].as_py(), [len(k) // 8 for k in asked["keys"].to_pylist()]
         _, which = np.unique(_joined(asked, "keys", np.uint64), return_inverse=True)
         kept, below = (np.bincount(which, _joined(asked, c, np.float64))[which] for c in "ab")
-        rows = [("weights", part, block, b"", kept[e - n:e].tobytes(), below[e - n:e].tobytes()) for block, n, e in zip(asked["block"].to_pylist(), sizes, np.cumsum(sizes))]
+        rows = [("weights", part, block, b"", packed(kept[e - n:e]), packed(below[e - n:e])) for block, n, e in zip(asked["block"].to_pylist(), sizes, np.cumsum(sizes))]
         return pa.Table.from_batches([_batch(rows)])
 
     answers = counted.where("block <> ''")
