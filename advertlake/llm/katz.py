@@ -156,6 +156,8 @@ def score_corpus(docs: DataFrame, held_out: Callable[[int | None], bool], id_col
     spark = docs.sparkSession
     ship_package(spark)
     folder = work_dir(spark, "katz")
+    store_of, inner = fs.FileSystem.from_uri(folder)
+    store_of.create_dir(inner, recursive=True)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, place = WordMap(xxhash.xxh3_64_intdigest, 1_000_000), f"{folder}/{uuid.uuid4().hex}"
