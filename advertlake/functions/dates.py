@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, newlines included (``trim`` keeps them)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, newlines and no-break spaces included."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def parse_display_date(c: Column | str, formats: tuple[str, ...] = DISPLAY_DATE_FORMATS) -> Column:

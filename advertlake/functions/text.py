@@ -33,9 +33,9 @@ def collapse_ws(c: Column | str) -> Column:
 
 
 def strip_prefix_label(c: Column | str, label: str) -> Column:
-    """Drop an exact leading label such as ``Salary: ``."""
+    """Drop an exact leading label such as ``Salary: ``, also where trimming left the label alone."""
     text = _col(c)
-    return F.when(text.startswith(label), text.substr(F.lit(len(label) + 1), F.length(text))).otherwise(text)
+    return F.when(text == label.strip(), F.lit("")).when(text.startswith(label), text.substr(F.lit(len(label) + 1), F.length(text))).otherwise(text)
 
 
 def strip_suffix_label(c: Column | str, label: str) -> Column:
@@ -74,6 +74,12 @@ def bullets_to_sentences(c: Column | str) -> Column:
     return F.regexp_replace(trim_ws(c), r" ?\n\n", ". ")
 
 
+def padded_title(c: Column | str) -> Column:
+    """Title with its marks set apart, in its own case; see ``normalise_title``."""
+    text = F.regexp_replace(_col(c), "([-/,–])", " $1 ")
+    return trim_ws(F.translate(text, "*'", " "))
+
+
 def normalise_title(c: Column | str) -> Column:
     """Title prepared for keyword matching.
 
@@ -81,9 +87,7 @@ def normalise_title(c: Column | str) -> Column:
     space; apostrophes deleted; lower case; outer white space removed. Inner
     runs of spaces are kept.
     """
-    text = F.regexp_replace(_col(c), "([-/,–])", " $1 ")
-    text = F.translate(text, "*'", " ")
-    return trim_ws(F.lower(text))
+    return F.lower(padded_title(c))
 
 
 def capitalise_list(c: Column | str) -> Column:

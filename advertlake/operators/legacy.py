@@ -145,15 +145,16 @@ def legacy_classify_keyed(spark: SparkSession, table: DataFrame, taxonomy: DataF
     sets = {"excluded": EXCLUDED_SHEET, "seniority": SENIORITY_SHEET, "spec": tx.DOCTOR_SHEET}
     out = hits.withColumns(
         {name: F.array_sort(F.array_distinct(tx.keywords_of("hits", d))) for name, d in sets.items()}
-    ).drop("hits")
+    )
 
     # Majors of the matched specialities; regrouped on role, the key the matching is partitioned by.
     majors_of = broadcast_if_small(doctors.select(F.col("keyword").alias("_kw"), "major_speciality", "first_seq"))
     exploded = out.select(*out.columns, F.explode_outer("spec").alias("_kw"))
     with_major = exploded.join(majors_of, "_kw", "left")
-    position = F.instr(F.col("title_norm"), F.col("_kw")) - 1
+    starts = F.filter("hits", lambda h: (h["dictionary"] == tx.DOCTOR_SHEET) & (h["keyword"] == F.col("_kw")))
+    position = F.get(F.transform(starts, lambda h: h["start"]), 0)
     out = with_major.groupBy(key).agg(
-        *[F.first(c).alias(c) for c in out.columns if c != key],
+        *[F.first(c).alias(c) for c in out.columns if c not in (key, "hits")],
         F.array_sort(F.collect_set("major_speciality")).alias("majors"),
         F.min_by(F.col("major_speciality"), F.struct(position, F.col("_kw"), F.col("first_seq"))).alias("_first_major"),
     )
@@ -237,6 +238,7 @@ def legacy_report(
     # One row per link: classified in place, so the history is not evaluated again for its titles.
     titled = active.withColumn("title_norm", text.normalise_title("role"))
     classified = legacy_classify_keyed(spark, titled, taxonomy, "short_job_link")
+    classified = classified.withColumn("title_norm", text.padded_title("role"))
     classified = classified.withColumn("specialisation", F.array_join("specialities", ", "))
     classified = classified.select(*active.columns, "title_norm", "primary_major", "specialisation", "profession")
     details = detail_master.where(F.col("short_job_link").isNotNull())

@@ -65,8 +65,8 @@ def title_hits(title_table: DataFrame, dictionary: DataFrame, key: str = "role")
     by ``role``, or adverts keyed by their link) and a ``title_norm``
     column; its other columns are carried through. ``dictionary`` has
     ``dictionary`` and ``keyword``. ``hits`` is an array of
-    (start, n, keyword, dictionary) sorted by first start token, then
-    keyword length, then keyword, with one entry per matched (dictionary,
+    (start, n, length, keyword, dictionary) sorted by first start token, then
+    keyword tokens, length and text, with one entry per matched (dictionary,
     keyword) at its first start. Titles without a match keep an empty array.
 
     Token positions are joined (left, broadcast when the dictionary is small)
@@ -90,7 +90,7 @@ def title_hits(title_table: DataFrame, dictionary: DataFrame, key: str = "role")
     hit = F.when(
         F.col("_kw_dictionary").isNotNull(),
         F.struct(F.col("_title_pos").cast("int").alias("start"), F.col("_kw_n").alias("n"),
-                 F.col("_kw_keyword").alias("keyword"), F.col("_kw_dictionary").alias("dictionary")),
+                 F.length("_kw_keyword").alias("length"), F.col("_kw_keyword").alias("keyword"), F.col("_kw_dictionary").alias("dictionary")),
     )
     carried = [F.first(c).alias(c) for c in title_table.columns if c != key]
     grouped = cand.groupBy(key).agg(*carried, F.array_sort(F.collect_list(hit)).alias("_title_hits"))
@@ -162,7 +162,7 @@ hits AS (
   GROUP BY ALL),
 tkm AS (
   SELECT h.role, any_value(tt.title_norm) AS title_norm, h.dictionary,
-    list(h.keyword ORDER BY h.start, h.n, h.keyword) AS matches
+    list(h.keyword ORDER BY h.start, h.n, length(h.keyword), h.keyword) AS matches
   FROM hits h JOIN tt USING (role) GROUP BY h.role, h.dictionary)"""
 
 _PREP_CTE = "prep AS (" + PREPARE_TAXONOMY_SQL + ")"

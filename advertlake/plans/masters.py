@@ -20,7 +20,7 @@ from advertlake.operators.keys import KEYED_LISTING_SQL, keyed_listing
 from advertlake.operators.novelty import NEW_JOBS_COLUMNS, merged_adverts, new_jobs
 from advertlake.operators.sql_fragments import markup_text_sql
 from advertlake.sources.scans import file_name_pattern, scan_by_file_name
-from advertlake.sources.sinks import read_table, write_partitions
+from advertlake.sources.sinks import read_table, replace_day, write_partitions
 
 LISTING_MASTER_COLUMNS = [
     "snapshot_date", "job_url_hit", "seq", "job_code", "short_job_link", "role", "job_url", "compass", "salary",
@@ -134,8 +134,9 @@ def replay_last_day(spark: SparkSession, master_path: str, listing_rows: DataFra
     """
     mark = high_watermark(spark, master_path)
     master = listing_master(listing_rows)
-    new = master if mark is None else master.where(F.col("snapshot_date") >= F.lit(mark))
-    write_partitions(new, master_path, ["snapshot_date"])
+    if mark is not None:
+        replace_day(master, master_path, "snapshot_date", mark)
+    write_partitions(master if mark is None else master.where(F.col("snapshot_date") > F.lit(mark)), master_path, ["snapshot_date"])
     loaded = read_table(spark, master_path, master.schema)
     return loaded if mark is None else loaded.where(F.col("snapshot_date") >= F.lit(mark))
 

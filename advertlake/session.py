@@ -36,12 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint folder for one job run."""
-    base = checkpoint_dir(spark)
-    path = f"{base}/advertlake/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new, unique folder under the checkpoint folder for one job run; writers make it."""
+    return f"{checkpoint_dir(spark)}/advertlake/{name}/{uuid.uuid4().hex}"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -55,20 +51,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table (a Parquet file or folder) from ``tables_dir``.
-
-    A table stored as few large row groups gives fewer scan tasks than the
-    cluster has cores, and then all row-local work (URL keys, date and
-    text parsing, page extraction) would run in those few tasks. Such scans
-    are spread round-robin over the default parallelism; filters and column
-    pruning still reach the Parquet reader, as Spark pushes them below the
-    repartition. Tables split into many files are read as they are.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read one stored table (a Parquet file or folder) from ``tables_dir``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 _SHIPPED: set[str] = set()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def replace_day(df: DataFrame, path: str, column: str, day: str | _dt.date) -> None:
+    """Replace one day of a table partitioned by ``column``, also where ``df`` has no rows left for it."""
+    df.where(F.col(column) == F.lit(day).cast("date")).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day}")
+
+
 def publish_table(df: DataFrame, path: str) -> None:
     """Replace a whole published table (a state or report table)."""
     df.write.mode("overwrite").parquet(path)
@@ -43,7 +49,7 @@ def export_csv(df: DataFrame, path: str, placeholder: str = "-") -> None:
 
     Dates are ISO ``yyyy-MM-dd``; fields are quoted with ``"`` when needed;
     text keeps its outer spaces (the writer would trim them by default).
-    The report is a single file, written by one task: it is meant for a
+    The report is a single file, written by one task that does nothing else: it is meant for a
     bounded table such as the open adverts, not for history.
     """
     cols = [
@@ -52,7 +58,7 @@ def export_csv(df: DataFrame, path: str, placeholder: str = "-") -> None:
     ]
     (
         df.select(*cols)
-        .coalesce(1)
+        .repartition(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')

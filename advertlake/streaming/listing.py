@@ -40,7 +40,9 @@ def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_
 def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

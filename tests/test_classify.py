@@ -111,3 +111,12 @@ def test_older_classifier_on_titles(spark, frames):
     assert got["Estates Engineer"]["profession"] == "Engineer"
     assert got["Pharmacy Cardiology Technician"]["profession"] == "Pharmacist"
     assert got["Consultant Cardiology"]["primary_major"] in ("Medicine", "Cardiac")
+
+
+def test_first_speciality_by_its_token_in_the_title(spark):
+    taxonomy = spark.createDataFrame(
+        [("Final_Speciality", "Cardiology", "Cardiac", 1), ("Final_Speciality", "Ear, nose and throat", "Surgery", 2)],
+        "dictionary string, keyword string, major_speciality string, seq int",
+    )
+    roles = spark.createDataFrame([("Consultant Cardiology with Ear, Nose and Throat",)], "role string")
+    assert legacy.legacy_classify(spark, roles, taxonomy).first()["primary_major"] == "Cardiac"

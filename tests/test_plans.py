@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from advertlake.functions import urls
 from advertlake.operators import state
 from advertlake.plans import daily, masters, reports
 from advertlake.session import table, work_dir
@@ -63,3 +64,22 @@ def test_csv_report_round_trip(spark, data_root):
     assert rows_of_spark(back) == rows_of_spark(expected)
     files = [f for f in os.listdir(back.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]) if f.endswith(".csv")]
     assert len(files) == 1
+
+
+def test_a_day_that_becomes_empty_is_replaced(spark, data_root):
+    listing = _listing(spark, data_root)
+    details = table(spark, f"{data_root}/sf0.001", "detail_rows")
+    out = work_dir(spark, "test_empty_day")
+    assert daily.daily_snapshots(spark, listing, details, "2024-04-30", out).count()
+    earlier = listing.where(~F.col("file_name").contains("2024-04-30"))
+    assert not daily.daily_snapshots(spark, earlier, details, "2024-04-30", out).count()
+
+
+def test_refresh_reads_every_active_link_with_a_page(spark, data_root):
+    pages = table(spark, f"{data_root}/sf0.001", "raw_pages")
+    stored = pages.where("kind = 'detail' and status = 200")
+    links = stored.select(urls.short_link(urls.strip_keyword_param("url")).alias("short_job_link")).distinct()
+    # Made-up links that sort before all others and have no page.
+    others = spark.range(6000).select(F.format_string("a%05d", "id").alias("short_job_link"))
+    found = daily.refresh_details(spark, links.union(others), pages, work_dir(spark, "test_refresh"))
+    assert found.select("short_job_link").distinct().count() == links.count()
