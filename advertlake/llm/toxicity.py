@@ -170,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicW
     model = CharacterModel.train(Counter({r.gram: r.n for r in counted.orderBy(F.desc("n"), "gram").limit(100_000).collect()}))
 
     def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordMap(lambda raw: features(plain_word(raw, model)), 200_000)
+        known = WordMap(lambda raw: features(plain_word(raw, model)), 40_000)
         counts: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
@@ -178,7 +178,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicW
                 for words in word_chunks(text):
                     own.update(*map(known.__getitem__, set(words)))
                 counts[bool(toxic)].update(own)
-                if len(counts[0]) + len(counts[1]) > 1_500_000:
+                if len(counts[0]) + len(counts[1]) > 400_000:
                     yield from rows(counts)
         yield from rows(counts)
 
