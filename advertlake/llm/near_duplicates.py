@@ -4,8 +4,9 @@ The overlaps of all documents are the product of the sparse incidence matrix
 of documents and n-grams with its transpose. Only a few of its columns matter:
 two similar sets must share one of their rarest n-grams, as many as the
 threshold allows to differ. These columns are multiplied block by block (all
-rows of an n-gram), pairs whose sizes alone rule out the threshold are
-discarded, and the others' whole overlap is counted.
+rows of an n-gram), and overlaps are counted up. Pairs are discarded where their
+sizes, their count of shared columns or the parities of their n-grams rule out
+the threshold; the whole overlap of the others is counted. All bounds are exact.
 
 Equal sets are one row of the matrix. In large groups of near copies each
 member is first compared with one other per n-gram; what links then stand
@@ -32,6 +33,8 @@ from .words import WordMap, raw_texts, word_chunks
 CELLS, PARTS = 1 << 20, 16
 # Bits that mark the sets to compare; more sets than bits only send some needlessly.
 MARKS = 1 << 23
+# Longs that hold the parities of a set's n-grams in as many cells as they have bits.
+PARITIES = [f"s{i}" for i in range(16)]
 
 
 class Shingles:
@@ -63,6 +66,19 @@ def _digest(own: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(own.tobytes()) & (1 << 63) - 1
 
 
+def _parities(own: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of n-grams; two sets differ in at least as many n-grams as cells."""
+    cells = 64 * len(PARITIES)
+    odd = np.bincount(((own >> np.uint64(32)) % np.uint64(cells)).astype(np.int64), minlength=cells) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_reach(percent: int, a: str, b: str) -> Column:
+    """Whether the parities and sizes of the sets ``a`` and ``b`` allow the threshold."""
+    differ = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in PARITIES), F.lit(0))
+    return differ * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+
+
 def similar_components(
     docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
@@ -83,19 +99,26 @@ def similar_components(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, cells = Shingles(width), np.zeros(CELLS, np.int32)
-        names = ["id", "n", "c", "part", "counts"]
+        names = ["id", "n", "c", "part", "counts", *PARITIES]
         for batch in batches:
             sets = [shingles.of(text) for text in raw_texts(batch.column(1))]
             for own in sets:
                 np.add.at(cells, (own % CELLS).astype(np.int64), 1)
             none = pa.nulls(len(batch))
+            parities = np.array([_parities(s) for s in sets], np.int64).reshape(len(sets), len(PARITIES))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_digest(s) for s in sets], pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names=names
+                [
+                    batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_digest(s) for s in sets], pa.int64()),
+                    none.cast(pa.int32()), none.cast(pa.binary()), *(pa.array(column) for column in parities.T.copy()),
+                ],
+                names=names,
             )
         none = pa.nulls(PARTS, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in np.split(cells, PARTS)])], names=names)
+        counts = pa.array([c.tobytes() for c in np.split(cells, PARTS)])
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(PARTS), pa.int32()), counts, *[none] * len(PARITIES)], names=names)
 
-    rows.mapInArrow(describe, "id long, n long, c long, part int, counts binary").write.parquet(f"{folder}/documents")
+    parities = "".join(f", {s} long" for s in PARITIES)
+    rows.mapInArrow(describe, f"id long, n long, c long, part int, counts binary{parities}").write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
 
     def add(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
@@ -154,20 +177,36 @@ def similar_components(
     def fits(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
+    # Sets that stand in a shared column, each once, with their parities.
+    sketches = described.where("n > 0").select("c", "n", *PARITIES).join(incidence.select("c").distinct(), "c", "left_semi").dropDuplicates(["c"])
+    sketches.write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
+
     # One partner for each row of a column, then whatever pairs its links leave open.
     first = incidence.groupBy("h").agg(F.min(F.struct("c", "n")).alias("p"))
     pairs = incidence.join(first, "h").where((F.col("c") != F.col("p.c")) & fits(F.col("n"), F.col("p.n")))
     pairs = pairs.select(F.col("p.c").alias("a"), F.col("c").alias("b")).distinct()
-    links = similar_pairs(rows.select("text"), pairs, width, percent, f"{folder}/first")
+    pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.c")).join(sketches.alias("y"), F.col("b") == F.col("y.c"))
+    links = similar_pairs(rows.select("text"), pairs.where(_may_reach(percent, "x", "y")).select("a", "b"), width, percent, f"{folder}/first")
     parts = connected_components(links)
-    known = incidence.join(parts, F.col("c") == F.col("node"), "left").select("h", "c", "n", F.coalesce("component", "c").alias("k"))
+    known = incidence.join(parts, F.col("c") == F.col("node"), "left").select("h", "c", F.coalesce("component", "c").alias("k"))
     known.write.parquet(f"{folder}/known")
     known = spark.read.parquet(f"{folder}/known")
     largest = known.groupBy("h", "k").count().groupBy("h").agg(F.max(F.struct("count", "k")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
-    open_rows = known.join(largest.select("h", F.col("m.k").alias("m")), "h")
+    open_rows = known.join(largest.select("h", F.col("m.k").alias("m")), "h").join(sketches, "c")
     left, right = open_rows.where("k <> m").alias("l"), open_rows.alias("r")
-    rest = left.join(right, F.col("l.h") == F.col("r.h")).where((F.col("l.k") != F.col("r.k")) & fits(F.col("l.n"), F.col("r.n")))
-    rest = rest.select(F.least("l.c", "r.c").alias("a"), F.greatest("l.c", "r.c").alias("b")).distinct()
+    once = (F.col("r.k") == F.col("r.m")) | (F.col("l.c") < F.col("r.c"))
+    rest = left.join(
+        right,
+        (F.col("l.h") == F.col("r.h")) & (F.col("l.k") != F.col("r.k")) & once & fits(F.col("l.n"), F.col("r.n")) & _may_reach(percent, "l", "r"),
+    )
+    # Each column a pair shares is one row here. N-grams it shares beyond these columns are among the rest of one
+    # of the sets, all but the rarest, of which there are less than the threshold's part of the larger set.
+    rest = rest.groupBy(F.least("l.c", "r.c").alias("a"), F.greatest("l.c", "r.c").alias("b")).agg(
+        F.count("*").alias("columns"), F.max(F.greatest("l.n", "r.n")).alias("larger"), F.max(F.col("l.n") + F.col("r.n")).alias("both")
+    )
+    beyond = F.ceil(F.col("larger") * percent / 100) - 1
+    rest = rest.where((F.col("columns") + beyond) * (100 + percent) >= F.col("both") * percent).select("a", "b")
     rest = rest.join(spark.read.parquet(f"{folder}/first/pairs"), ["a", "b"], "left_anti")
     more = similar_pairs(rows.select("text"), rest, width, percent, f"{folder}/rest")
     if not more.isEmpty():

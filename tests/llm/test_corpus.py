@@ -28,21 +28,44 @@ def texts():
     return made + made[6:10]
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA)
+def all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int]]:
+    """Size and component of each text, from comparing every two."""
     words = [(t or "").lower().split() for t in texts]
-    sets = [{tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for w in words]
+    sets = [{tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set() for w in words]
     component = list(range(len(sets)))
     for a, x in enumerate(sets):
         for b in range(a):
-            if x and 100 * len(x & sets[b]) >= 85 * len(x | sets[b]):
+            if x and 100 * len(x & sets[b]) >= percent * len(x | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = [low if c == high else c for c in component]
+    return [(len(s), c) for s, c in zip(sets, component)]
+
+
+def test_near_duplicates_equal_all_pairs(spark, texts):
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA)
     found = near_duplicates.similar_components(docs, width=4, percent=85).orderBy("doc_id").collect()
-    assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), c) for s, c in zip(sets, component)]
+    assert [(r.n_shingles, r.component_id) for r in found] == all_pairs(texts, 4, 85)
     assert near_duplicates.similar_components(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_links_close_to_the_threshold_are_kept(spark, width, percent):
+    """Made-up copies that lose, gain or change so many words that about half of them just miss a link."""
+    draw, made = random.Random(width), []
+    for size in (24, 60, 150, 400):
+        words = [f"w{size}_{i}" for i in range(size)]
+        for _ in range(30):
+            copy = words[draw.randrange(size // 8):size - draw.randrange(size // 8)]
+            for _ in range(draw.randrange(1 + size // 40)):
+                copy[draw.randrange(len(copy))] = f"x{draw.randrange(10**6)}"
+            made.append(" ".join(copy + [f"y{draw.randrange(10**6)}" for _ in range(draw.randrange(1 + size // 12))]))
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(made)], SCHEMA)
+    found = near_duplicates.similar_components(docs, width, percent).orderBy("doc_id").collect()
+    expected = all_pairs(made, width, percent)
+    assert [(r.n_shingles, r.component_id) for r in found] == expected
+    assert 4 < len({c for _, c in expected}) < len(made)
+
+
 def test_back_off_probabilities(spark, texts, monkeypatch):
     monkeypatch.setattr(katz, "KEYS", 50)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA)
