@@ -71,7 +71,6 @@ REVIEW_TAGS = ["Trainee", ""]
 
 EXCLUDED_SHEET = "excluded_roles"
 SENIORITY_SHEET = "seniority"
-MAX_SPECIALITIES = 10_000
 
 
 def tag_set_key(tag: str) -> str:
@@ -92,24 +91,15 @@ def word_lists(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "dictionary string, keyword string")
 
 
-def speciality_keywords(prepared: DataFrame) -> list[str]:
-    """Doctor speciality keywords, for the substring cascade.
-
-    The dictionary is a fixed-size sheet; its size is checked before it is
-    brought to the driver and inlined into the cascade expression.
-    """
-    kws = prepared.where(F.col("dictionary") == tx.DOCTOR_SHEET).select("keyword").distinct()
-    rows = kws.limit(MAX_SPECIALITIES + 1).collect()
-    if len(rows) > MAX_SPECIALITIES:
-        raise ValueError("speciality dictionary too large to inline")
-    return sorted(r["keyword"] for r in rows)
+def speciality_keywords(prepared: DataFrame) -> Column:
+    """All doctor speciality keywords as one array, for the substring cascade."""
+    doctors = prepared.where(F.col("dictionary") == tx.DOCTOR_SHEET)
+    return doctors.agg(F.collect_set("keyword")).scalar()
 
 
-def cascade_label(title_lower: Column, specialities: list[str]) -> Column:
+def cascade_label(title_lower: Column, specialities: Column) -> Column:
     """First substring group found in the title: nurse, doctor speciality, care, admin, engineer, project."""
-    spec = F.lit(False)
-    for k in specialities:
-        spec = spec | title_lower.contains(k)
+    spec = F.exists(specialities, lambda keyword: title_lower.contains(keyword))
     return (
         F.when(_contains_any(title_lower, CASCADE_NURSE), F.lit("Nurse"))
         .when(spec, F.lit("Doctors"))
@@ -165,7 +155,8 @@ def legacy_classify_keyed(spark: SparkSession, table: DataFrame, taxonomy: DataF
         .when(F.size("spec") > 0, F.lit("Doctors"))
         .otherwise(F.lit(""))
     )
-    cascade = cascade_label(F.lower(F.col("title_norm")), speciality_keywords(prepared))
+    out = out.withColumn("_specialities", speciality_keywords(prepared))
+    cascade = cascade_label(F.lower(F.col("title_norm")), F.col("_specialities"))
     out = out.withColumns({"provisional_tag": provisional, "cascade_label": cascade, "primary_major": primary})
     out = out.withColumn("profession", override_profession(F.col("provisional_tag"), F.col("cascade_label")))
     titled = F.col("role").isNotNull()

@@ -120,3 +120,13 @@ def test_first_speciality_by_its_token_in_the_title(spark):
     )
     roles = spark.createDataFrame([("Consultant Cardiology with Ear, Nose and Throat",)], "role string")
     assert legacy.legacy_classify(spark, roles, taxonomy).first()["primary_major"] == "Cardiac"
+
+
+def test_older_classifier_takes_any_number_of_specialities(spark):
+    """Made-up dictionary of 12,000 specialities; the last one is found inside a longer word."""
+    rows = spark.range(12_000).selectExpr(
+        "'Final_Speciality' AS dictionary", "concat('zz', id, 'q') AS keyword", "'Other' AS major_speciality", "cast(id AS int) AS seq"
+    )
+    roles = spark.createDataFrame([("Consultant xzz11999qx",), ("Gardener",)], "role string")
+    found = {r.role: r.cascade_label for r in legacy.legacy_classify(spark, roles, rows).collect()}
+    assert found == {"Consultant xzz11999qx": "Doctors", "Gardener": legacy.FURTHER_REVIEW}
