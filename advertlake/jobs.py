@@ -232,6 +232,11 @@ def extract_listing_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return pages.listing_cards(_raw_pages(spark, tables_dir))
 
 
+def listing_snapshot_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each crawl day's adverts from stored result pages, written by day and read back."""
+    return _written(spark, "listing_snapshot", pages.listing_snapshot(_raw_pages(spark, tables_dir)), ["scrap_date"])
+
+
 def extract_page_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of result pages read from each stored result page."""
     return pages.page_counts(_raw_pages(spark, tables_dir))

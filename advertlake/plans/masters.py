@@ -105,12 +105,18 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return read_table(spark, path, df.schema)
 
 
-def high_watermark(spark: SparkSession, master_path: str) -> _dt.date | None:
+def high_watermark(spark: SparkSession, master_path: str, column: str = "snapshot_date") -> _dt.date | None:
     """The master's latest day (one scalar read from the partition column)."""
-    row = spark.read.parquet(master_path).agg(F.max("snapshot_date").alias("d")).first()
+    row = spark.read.parquet(master_path).agg(F.max(column).alias("d")).first()
     return None if row is None else row["d"]
 
 
+def not_in_master(spark: SparkSession, master_path: str, keyed: DataFrame) -> DataFrame:
+    """Listing rows whose advert key the master lacks; missing keys count as equal."""
+    seen = spark.read.parquet(master_path).select(F.col("advert_key").alias("_seen"))
+    return keyed.join(seen, F.col("advert_key").eqNullSafe(F.col("_seen")), "left_anti")
+
+
 def append_new_snapshots(spark: SparkSession, master_path: str, listing_rows: DataFrame) -> DataFrame:
     """Add only listing days after the master's high-water mark; earlier days stay untouched.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from advertlake.functions import dates, text, urls
+from advertlake.operators.dedup import first_per_key
 from advertlake.sources import html
 from advertlake.session import ship_package
 from advertlake.sources.scans import scan_raw_pages
@@ -71,9 +72,14 @@ CONTACT_IDS = {
 _S = StringType()
 
 CARD_SCHEMA = StructType(
-    [StructField("fetch_id", LongType()), StructField("card_position", IntegerType())]
+    [StructField("fetch_id", LongType()), StructField("url", _S), StructField("fetch_date", DateType()),
+     StructField("card_position", IntegerType())]
     + [StructField(c, _S) for c in ("role", "href", "compass", "salary", *CARD_DATA_TEST)]
 )
+SNAPSHOT_COLUMNS = [
+    "scrap_date", "short_job_link", "job_code", "job_url_hit", "role", "job_url", "compass", "salary", *CARD_DATA_TEST,
+    "page_number", "url_hit",
+]
 PAGE_COUNT_SCHEMA = StructType([StructField("fetch_id", LongType()), StructField("pagination_text", _S)])
 DETAIL_RAW_FIELDS = (
     "job_title", "job_description", *TEXT_IDS, "reference_primary", "reference_secondary",
@@ -90,12 +96,14 @@ def _cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in CARD_SCHEMA.fields]
     for batch in batches:
         out = []
-        for fetch_id, page in zip(batch["fetch_id"], batch["html"]):
+        for fetch_id, url, day, page in zip(batch["fetch_id"], batch["url"], batch["fetch_date"], batch["html"]):
             root = html.parse(page)
             for pos, card in enumerate(root.find_all("li", CARD_CLASSES), start=1):
                 link = card.find("a")
                 row = {
                     "fetch_id": fetch_id,
+                    "url": url,
+                    "fetch_date": day,
                     "card_position": pos,
                     "role": html.text_of(card.find("div", CARD_TITLE_CLASSES)),
                     "href": None if link is None else link.attrs.get("href"),
@@ -157,13 +165,15 @@ def _clean_label(c: Column | str, label: str) -> Column:
     return dates.trim_ws(text.strip_prefix_label(dates.trim_ws(c), label))
 
 
-def listing_cards(raw_pages: DataFrame) -> DataFrame:
-    """One row per advert card of every stored result page, in card order."""
+def _cleaned_cards(raw_pages: DataFrame) -> DataFrame:
+    """Cards of every stored result page with the page's URL and day."""
     ship_package(raw_pages.sparkSession)
-    pages = scan_raw_pages(raw_pages, "listing").select("fetch_id", "html")
+    pages = scan_raw_pages(raw_pages, "listing").select("fetch_id", "url", "fetch_date", "html")
     raw = pages.mapInPandas(_cards, CARD_SCHEMA)
     return raw.select(
         "fetch_id",
+        "url",
+        "fetch_date",
         "card_position",
         dates.trim_ws("role").alias("role"),
         F.concat(F.lit(urls.SITE_ROOT), F.col("href")).alias("job_url"),
@@ -173,6 +183,31 @@ def listing_cards(raw_pages: DataFrame) -> DataFrame:
     )
 
 
+def listing_cards(raw_pages: DataFrame) -> DataFrame:
+    """One row per advert card of every stored result page, in card order."""
+    return _cleaned_cards(raw_pages).drop("url", "fetch_date")
+
+
+def listing_snapshot(raw_pages: DataFrame) -> DataFrame:
+    """Each crawl day's adverts from its stored result pages, one row per day and short link.
+
+    An advert on several pages, or on a page stored twice that day, keeps its
+    first card by page number (unnumbered pages last), fetch and position.
+    Cards without a link are left out; missing fields stay NULL.
+    """
+    cards = _cleaned_cards(raw_pages).where(F.col("job_url").isNotNull())
+    page = F.regexp_extract("url_hit", r"^.*page=(\d+)$", 1)
+    keyed = cards.withColumnsRenamed({"url": "url_hit", "fetch_date": "scrap_date"}).withColumns({
+        "page_number": F.nullif(page, F.lit("")).try_cast("int"),
+        "job_url_hit": urls.strip_keyword_param("job_url"),
+    })
+    keyed = keyed.withColumns({
+        "short_job_link": urls.short_link("job_url_hit"), "job_code": urls.job_code_strict("job_url_hit"),
+    })
+    order = [F.col("page_number").asc_nulls_last(), F.col("fetch_id"), F.col("card_position")]
+    return first_per_key(keyed, ["scrap_date", "short_job_link"], order).select(*SNAPSHOT_COLUMNS)
+
+
 def page_counts(raw_pages: DataFrame) -> DataFrame:
     """Number of result pages read from each stored result page.
 

@@ -2,16 +2,16 @@
 
 Every query keeps a checkpoint, so a restart resumes from the last committed
 micro-batch: files already read are not read again, and a batch that was
-interrupted is replayed. The sinks are written so that a replayed batch
-changes nothing (merges keep the first row by seq; upserts replace by key;
-the file sink commits each batch once).
+interrupted is replayed. Each batch of a table writes only its own folder,
+``epoch=<id>``, which a replay replaces as a whole; what earlier batches wrote
+is never read or moved by a load, so no crash can lose or double it. Readers
+choose among the batches' rows. A table belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,14 +20,12 @@ from pyspark.sql.types import StructType
 from advertlake.functions import dates, pay
 from advertlake.operators.dedup import first_per_key
 from advertlake.operators.keys import keyed_listing
-from advertlake.sources.sinks import write_partitions
 
 MASTER_COLUMNS = ["snapshot_date", "job_url_hit", "seq", "short_job_link", "role", "salary"]
 STATE_COLUMNS = [
     "short_job_link", "role", "salary", "closing_date", "scrap_date", "days_to_close", "active_inactive",
     "salary_range_start", "salary_range_end",
 ]
-STATE_BUCKETS = 64
 
 
 def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -37,32 +35,21 @@ def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_
     return reader.parquet(source_dir)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def write_batch(rows: DataFrame, path: str, epoch_id: int) -> None:
+    """Write one micro-batch to its own folder, replacing what an interrupted try left there."""
+    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
 
-def _merge_master_batch(spark: SparkSession, master_path: str):
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        keyed = keyed_listing(batch)
-        fresh = first_per_key(keyed, ["snapshot_date", "job_url_hit"], [F.col("seq")]).select(*MASTER_COLUMNS)
-        # Distinct days of one micro-batch: bounded by the calendar, used to prune the master's partitions.
-        days = [r["snapshot_date"] for r in fresh.select("snapshot_date").distinct().collect()]
-        if not days:
-            return
-        existing = _read_or_none(spark, master_path, fresh.schema)
-        merged = fresh
-        if existing is not None:
-            touched = existing.where(F.col("snapshot_date").isin(days))
-            merged = first_per_key(touched.unionByName(fresh), ["snapshot_date", "job_url_hit"], [F.col("seq")])
-        # The merge reads the partitions it replaces: cut the lineage on reliable storage first.
-        write_partitions(merged.checkpoint(eager=True), master_path, ["snapshot_date"])
+def load_listing_batch(batch: DataFrame, master_path: str, epoch_id: int) -> None:
+    """Add a batch's first row per (day, clean URL) to the streamed listing master."""
+    first = first_per_key(keyed_listing(batch), ["snapshot_date", "job_url_hit"], [F.col("seq")])
+    write_batch(first.select(*MASTER_COLUMNS), master_path, epoch_id)
 
-    return merge
+
+def read_listing_master(spark: SparkSession, master_path: str) -> DataFrame:
+    """The streamed listing master: the first row by seq per (day, clean URL) over all batches."""
+    rows = spark.read.parquet(master_path).select(*MASTER_COLUMNS)
+    return first_per_key(rows, ["snapshot_date", "job_url_hit"], [F.col("seq")])
 
 
 def stream_listing_master(
@@ -73,15 +60,15 @@ def stream_listing_master(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load every arriving listing file into the day-partitioned master, first row per (day, clean URL).
+    """Load every arriving listing file into the master that ``read_listing_master`` reads.
 
-    Rows for days already loaded (late files, re-crawls) are merged into
-    those days' partitions; only the touched days are rewritten. Runs until
-    the files present at start are processed (``availableNow``).
+    Rows for days already loaded (late files, re-crawls) are added like any
+    others; nothing loaded before is rewritten. Runs until the files present
+    at start are processed (``availableNow``).
     """
     stream = _source(spark, source_dir, schema, files_per_batch)
     return (
-        stream.writeStream.foreachBatch(_merge_master_batch(spark, master_path))
+        stream.writeStream.foreachBatch(lambda batch, epoch_id: load_listing_batch(batch, master_path, epoch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -127,27 +114,6 @@ def _state_columns(rows: DataFrame, as_of: str | _dt.date) -> DataFrame:
     )
 
 
-def _upsert_state_batch(spark: SparkSession, state_path: str, as_of: str | _dt.date, buckets: int):
-    bucket = F.pmod(F.xxhash64("short_job_link"), F.lit(buckets)).cast("int")
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        latest = batch.select("short_job_link", "last.*")
-        updates = _state_columns(latest, as_of).withColumn("bucket", bucket)
-        # Distinct buckets touched by one micro-batch: at most ``buckets`` values.
-        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        existing = _read_or_none(spark, state_path, updates.schema)
-        merged = updates
-        if existing is not None:
-            kept = existing.where(F.col("bucket").isin(touched)).join(updates.select("short_job_link"), "short_job_link", "left_anti")
-            merged = kept.unionByName(updates)
-        # The upsert reads the buckets it replaces: cut the lineage on reliable storage first.
-        write_partitions(merged.checkpoint(eager=True), state_path, ["bucket"])
-
-    return upsert
-
-
 def stream_latest_state(
     spark: SparkSession,
     source_dir: str,
@@ -156,15 +122,13 @@ def stream_latest_state(
     checkpoint: str,
     as_of: str | _dt.date,
     files_per_batch: int | None = None,
-    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Keep each advert's latest state current as listing rows arrive.
 
     A streaming aggregation holds, per short link, the greatest (day, seq)
     row seen so far, so a late row from an older day never replaces a newer
-    one. In update mode each batch emits only the changed links, which are
-    upserted into a state table hash-bucketed by link; only touched buckets
-    are rewritten. Days after ``as_of`` are ignored.
+    one. In update mode each batch emits and writes only the changed links;
+    ``read_state`` takes each link's newest. Days after ``as_of`` are ignored.
     """
     keyed = keyed_listing(_source(spark, source_dir, schema, files_per_batch))
     keyed = keyed.where(F.col("snapshot_date") <= dates.as_date(as_of))
@@ -172,7 +136,9 @@ def stream_latest_state(
         F.max(F.struct("snapshot_date", "seq", "role", "salary", "closing_date")).alias("last")
     )
     return (
-        latest.writeStream.foreachBatch(_upsert_state_batch(spark, state_path, as_of, buckets))
+        latest.writeStream.foreachBatch(
+            lambda batch, epoch_id: write_batch(_state_columns(batch.select("short_job_link", "last.*"), as_of), state_path, epoch_id)
+        )
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -181,5 +147,6 @@ def stream_latest_state(
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The streaming state table without its bucket column."""
-    return spark.read.parquet(state_path).select(*STATE_COLUMNS)
+    """The streamed state table: each short link as its newest batch left it."""
+    newest = first_per_key(spark.read.parquet(state_path), ["short_job_link"], [F.col("epoch").desc()])
+    return newest.select(*STATE_COLUMNS)

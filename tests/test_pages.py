@@ -120,3 +120,18 @@ def test_advert_details(spark):
     assert rows[3]["employer_address"] is None
     assert rows[3]["employer_name"] == "Other Trust"
     assert rows[6]["job_title"] is None
+
+
+def test_listing_snapshot_keeps_an_advert_once_a_day(spark):
+    day = dt.date(2024, 3, 1)
+    url = "https://jobs.example.org/candidate/search/results?language=en"
+    rows = [
+        (10, url, "listing", 200, 1, day, LISTING_PAGE),
+        (11, f"{url}&page=2", "listing", 200, 1, day, LISTING_PAGE),
+        (12, f"{url}&page=2", "listing", 200, 1, day, LISTING_PAGE),
+        (13, f"{url}&page=3", "listing", 200, 1, day + dt.timedelta(1), LISTING_PAGE),
+    ]
+    found = pages.listing_snapshot(spark.createDataFrame(rows, PAGES_SCHEMA)).collect()
+    assert sorted((r["scrap_date"].day, r["short_job_link"].rsplit("/", 1)[1], r["job_code"] or "", r["page_number"]) for r in found) == [
+        (1, "A-1", "A-1", 2), (1, "B-2", "", 2), (2, "A-1", "A-1", 3), (2, "B-2", "", 3),
+    ]

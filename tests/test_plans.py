@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from advertlake.functions import urls
+from advertlake.functions import dates, urls
 from advertlake.operators import state
 from advertlake.plans import daily, masters, reports
 from advertlake.session import table, work_dir
@@ -83,3 +83,18 @@ def test_refresh_reads_every_active_link_with_a_page(spark, data_root):
     others = spark.range(6000).select(F.format_string("a%05d", "id").alias("short_job_link"))
     found = daily.refresh_details(spark, links.union(others), pages, work_dir(spark, "test_refresh"))
     assert found.select("short_job_link").distinct().count() == links.count()
+
+
+def test_masters_extended_by_day_equal_a_rebuild(spark, data_root):
+    listing = _listing(spark, data_root)
+    details = table(spark, f"{data_root}/sf0.001", "detail_rows")
+    merged, detail = work_dir(spark, "test_extend_merged"), work_dir(spark, "test_extend_details")
+    for day in ("2024-03-20", "2024-04-10", "2024-04-30"):
+        until = F.lit(day).cast("date")
+        known = details.where(F.col("scraped_date") <= until)
+        daily.extend_merged_master(spark, merged, listing.where(dates.snapshot_date("file_name", "scrap_date") <= until), known)
+        daily.extend_detail_master(spark, detail, known)
+    full = masters.merged_master(listing, details)
+    assert rows_of_spark(spark.read.parquet(merged).select(*full.columns)) == rows_of_spark(full)
+    full = masters.detail_master(details).select(*masters.DETAIL_MASTER_COLUMNS)
+    assert rows_of_spark(spark.read.parquet(detail).select(*full.columns)) == rows_of_spark(full)
