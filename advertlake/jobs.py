@@ -326,8 +326,8 @@ def history_active_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def categorised_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open adverts with profession and speciality, as the 29-column report."""
-    active = state.active_jobs(_listing(spark, tables_dir), _detail(spark, tables_dir))
+    """Open adverts, published as a table, with profession and speciality, as the 29-column report."""
+    active = active_jobs_job(spark, tables_dir)
     return reports.categorised_report(active, _taxonomy(spark, tables_dir))
 
 

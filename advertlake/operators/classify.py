@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertlake.functions.text import normalise_title
 from advertlake.operators import taxonomy as tx
 from advertlake.session import broadcast_if_small
 
@@ -73,14 +72,10 @@ def with_flags(matched: DataFrame) -> DataFrame:
     return flagged.withColumn("final_tag", tag)
 
 
-def classify_keyed(table: DataFrame, taxonomy: DataFrame, key: str) -> DataFrame:
-    """Rows keyed by ``key`` with ``role`` and ``title_norm``, plus match map, flags, tag and specialities.
-
-    Rows without a title get NULL for every classification column.
-    """
+def classify_titles(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Distinct titles with match map, flags, final tag, speciality and major speciality."""
     prepared = tx.prepare_taxonomy(taxonomy)
-    matched = tx.title_hits(table, prepared, key).withColumn("m", tx.hits_map("hits")).drop("hits")
-    flagged = with_flags(matched)
+    flagged = with_flags(tx.matches_by_role(tx.titles(roles), prepared))
     speciality = None
     for label, sheet in TAG_DICTIONARY.items():
         if sheet is None:
@@ -100,14 +95,18 @@ def classify_keyed(table: DataFrame, taxonomy: DataFrame, key: str) -> DataFrame
     dict_of = F.create_map(*[x for label in MAJOR_TAGS for x in (F.lit(label), F.lit(TAG_DICTIONARY[label]))])
     out = out.withColumn("_d", dict_of[F.col("_major_dict")])
     joined = out.join(majors, (out["_d"] == majors["_d"]) & (out["speciality"] == majors["_k"]), "left")
-    joined = joined.drop("_d", "_k", "_major_dict")
-    titled = F.col("role").isNotNull()
-    return joined.withColumns({c: F.when(titled, F.col(c)) for c in CLASS_COLUMNS})
+    return joined.drop("_d", "_k", "_major_dict")
 
 
-def classify_titles(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Distinct titles with match map, flags, final tag, speciality and major speciality."""
-    return classify_keyed(tx.titles(roles), taxonomy, "role")
+def with_classes(adverts: DataFrame, roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Adverts with the classification of their title; NULL for every such column where they have none.
+
+    ``roles`` has every title of ``adverts`` in its column ``role``, best as a
+    stored table. Each distinct title is matched once, and no other column of
+    the adverts passes through the matching.
+    """
+    classes = classify_titles(roles, taxonomy).select("role", *CLASS_COLUMNS)
+    return adverts.join(classes, "role", "left")
 
 
 def profession_tags(roles: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -146,15 +145,9 @@ REPORT_TAG_COLUMNS = {
 }
 
 
-def categorise(adverts: DataFrame, taxonomy: DataFrame, key: str = "short_job_link") -> DataFrame:
-    """Adverts with profession flags, final profession, speciality and major speciality.
-
-    ``adverts`` has one row per ``key``. Each advert is classified in place,
-    keyed by ``key``: the adverts are not evaluated a second time for their
-    titles, and not shuffled by title to be joined back.
-    """
-    titled = adverts.withColumn("title_norm", normalise_title("role"))
-    classified = classify_keyed(titled, taxonomy, key)
+def categorise(adverts: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Adverts with profession flags, final profession, speciality and major speciality."""
+    classified = with_classes(adverts, adverts, taxonomy)
     cols = [F.col(v).alias(k) for k, v in REPORT_TAG_COLUMNS.items()]
     cols += [F.col("final_tag"), F.col("major_speciality").alias("major_specialisation"),
              F.col("speciality").alias("specialisation")]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from advertlake.functions import dates, pay
 from advertlake.functions.dates import trim_ws
-from advertlake.functions.text import normalise_title
 from advertlake.operators import classify
 from advertlake.operators import taxonomy as tx
 from advertlake.operators.dedup import listing_by_link_day
@@ -100,10 +99,10 @@ def advert_lifetime(listing_rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """How long each advert stayed listed and how its listing ended, with its profession and employer.
 
     The profession is the title classifier's final tag for the advert's last
-    title; adverts are classified in place, keyed by link.
+    title.
     """
-    spans = advert_spans(listing_rows).withColumn("title_norm", normalise_title("role"))
-    classified = classify.classify_keyed(spans, taxonomy, "short_job_link")
+    spans = advert_spans(listing_rows)
+    classified = classify.with_classes(spans, listing_rows, taxonomy)
     return classified.withColumn("profession", F.col("final_tag")).select(*LIFETIME_COLUMNS)
 
 
@@ -146,8 +145,8 @@ def weekly_profession_demand(listing_rows: DataFrame, taxonomy: DataFrame) -> Da
     without a numeric salary form the group whose ``pay_unit`` is NULL, so
     every new advert is counted once. Hourly and yearly pay are kept apart.
     """
-    spans = advert_spans(listing_rows).withColumn("title_norm", normalise_title("role"))
-    classified = classify.classify_keyed(spans, taxonomy, "short_job_link")
+    spans = advert_spans(listing_rows)
+    classified = classify.with_classes(spans, listing_rows, taxonomy)
     advertised = known_salary("first_salary")
     rng = pay.salary_range(advertised)
     mid = (rng["start"] + rng["end"]) / 2
@@ -190,8 +189,7 @@ def salary_changes_by_profession(listing_rows: DataFrame, taxonomy: DataFrame) -
     advert's last known salary before that day; days without a salary (the
     ``-`` placeholder) are skipped rather than counted as changes to and from
     nothing. The profession is that of the advert's last title. Changes are
-    gathered per advert in the window's own partitioning, so the advert is
-    classified once, in place.
+    gathered per advert in the window's own partitioning.
     """
     cols = ["seq", "file_name", "scrap_date", "job_url", "role", "salary"]
     per_day = listing_by_link_day(listing_rows.select(*cols)).withColumn("_known", known_salary("salary"))
@@ -203,8 +201,8 @@ def salary_changes_by_profession(listing_rows: DataFrame, taxonomy: DataFrame) -
         F.max_by(F.struct("role"), "snapshot_date")["role"].alias("role"),
         F.collect_list(direction).alias("directions"),
     )
-    per_advert = per_advert.where(F.size("directions") > 0).withColumn("title_norm", normalise_title("role"))
-    classified = classify.classify_keyed(per_advert, taxonomy, "short_job_link")
+    per_advert = per_advert.where(F.size("directions") > 0)
+    classified = classify.with_classes(per_advert, listing_rows, taxonomy)
     events = classified.select(
         "short_job_link", F.col("final_tag").alias("profession"), F.explode("directions").alias("direction")
     )
@@ -243,8 +241,7 @@ def closing_date_changes(listing_rows: DataFrame, taxonomy: DataFrame) -> DataFr
         "short_job_link", F.col("_last.role").alias("role"), employer_name("_last.compass").alias("employer"),
         "_changes", "_extended", "_forward", "_shift_total",
     )
-    titled = per_advert.withColumn("title_norm", normalise_title("role"))
-    classified = classify.classify_keyed(titled, taxonomy, "short_job_link")
+    classified = classify.with_classes(per_advert, listing_rows, taxonomy)
     return classified.groupBy(F.col("final_tag").alias("profession"), "employer").agg(
         F.count(F.lit(1)).alias("adverts"),
         F.sum("_changes").alias("changes"),
