@@ -32,6 +32,9 @@ CHANGED, DROPPED, KEPT = math.log(0.2), math.log(0.05), math.log(0.7)
 EDGES = re.compile(r"^[^\w@$!|+€£(]+|[\W_]+$")
 # A letter three times in a row, or a digit or mark between letters.
 DISGUISED = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$!|+€£(][^\W\d_]")
+# A single character with any marks around it, and three or more of them between white space.
+SINGLE = rb"(?:[!-/:-@\[-`{-~]*+[0-9A-Za-z\xC0-\xFF][\x80-\xBF]*+[!-/:-@\[-`{-~]*+|[@$!|+(])"
+SPELLED_OUT = re.compile(rb"(?<!\S)(?:" + SINGLE + rb"\s++){2,}" + SINGLE + rb"(?!\S)")
 FEATURE = 5
 
 
@@ -103,16 +106,10 @@ def features(word: str) -> set[str]:
     return {text, *(text[i:i + FEATURE] for i in range(len(text) - FEATURE + 1))}
 
 
-def spelled_out(words: list[bytes]) -> Iterator[bytes]:
-    """Words written letter by letter: runs of four or more single letters, joined."""
-    run: list[bytes] = []
-    for word in [*words, b"  "]:
-        if len(word) == 1 or (len(word) == 2 and word[0] >= 0xC0):
-            run.append(word)
-        else:
-            if len(run) > 3:
-                yield b"".join(run)
-            run = []
+def spelled_out(text: bytes) -> Iterator[bytes]:
+    """Words written character by character, joined."""
+    for found in SPELLED_OUT.finditer(text):
+        yield b"".join(found.group().split())
 
 
 class ToxicWords:
@@ -127,11 +124,9 @@ class ToxicWords:
 
     def weight(self, text: bytes) -> float:
         """The highest weight of any word, spelled-out ones included."""
-        most = 0.0
+        most = max(map(self._weight, spelled_out(text)), default=0.0)
         for words in word_chunks(text):
             most = max(most, max(map(self.words.__getitem__, words), default=0.0))
-            if sum(map(len, words)) < 6 * len(words):
-                most = max(most, max(map(self._weight, spelled_out(words)), default=0.0))
         return most
 
     def score(self, text: bytes) -> float:

@@ -148,3 +148,21 @@ def test_disguised_words_are_restored_and_scored(spark):
     odd = ["you bl0ckhead", "bloooockhead", "b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "garden street", "", None]
     scored = toxicity.score_texts(spark.createDataFrame(list(enumerate(odd)), "id long, text string"), model)
     assert [r.predicted for r in scored.orderBy("id").collect()] == [1, 1, 1, 1, 0, 0, 0]
+
+
+@pytest.fixture(scope="module")
+def insults(spark):
+    """A model learnt from made-up texts, in which a mild insult stands for what labels call toxic."""
+    draw = random.Random(5)
+    plain = ["window", "garden", "letter", "morning", "music", "street", "bottle", "candle", "2024", "1999", "4711"]
+    rows = [(i, " ".join([*draw.choices(plain, k=9), *(["idiot", "scum"] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "id long, text string, toxic int")
+    return toxicity.train(docs.select("id", "text"), docs.select("id", "toxic"))
+
+
+@pytest.mark.parametrize("text", ["i d i o t", "i, d i o t."])
+def test_spelled_out_words_are_found_among_long_ones(insults, text):
+    """Made-up texts."""
+    around = "непереводимость достопримечательность " * 5
+    assert insults.score(f"{around}{text} {around}".encode()) > 0.7
+    assert insults.score(around.encode()) < 0.7
