@@ -29,17 +29,20 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
 CHANGED, DROPPED, KEPT = math.log(0.2), math.log(0.05), math.log(0.7)
-EDGES = re.compile(r"^[^\w@$!|+€£(]+|[\W_]+$")
-# A letter three times in a row, or a digit or mark between letters.
-DISGUISED = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$!|+€£(][^\W\d_]")
+PLAIN = re.compile(r"[^\W_]+")
+# What can hide a word: a look-alike, a doubled letter, or a mark between letters.
+DISGUISED = re.compile(r"[\d@$!|+(€£]|([^\W\d_])\1|[^\W_][\W_]+[^\W_]")
 # A single character with any marks around it, and three or more of them between white space.
 SINGLE = rb"(?:[!-/:-@\[-`{-~]*+[0-9A-Za-z\xC0-\xFF][\x80-\xBF]*+[!-/:-@\[-`{-~]*+|[@$!|+(])"
 SPELLED_OUT = re.compile(rb"(?<!\S)(?:" + SINGLE + rb"\s++){2,}" + SINGLE + rb"(?!\S)")
 FEATURE = 5
+# Letters that the character model looks at together.
+ORDER = 5
+START = "^" * (ORDER - 1)
 
 
 class CharacterModel:
-    """Trigrams of characters in words, interpolated with bigrams and single characters."""
+    """Sequences of up to ORDER characters in words, the longer interpolated with the shorter."""
 
     def __init__(self, counts: dict[str, int]):
         self.counts = counts
@@ -47,16 +50,16 @@ class CharacterModel:
 
     @staticmethod
     def grams(word: str) -> list[str]:
-        text = f"^^{word}$"
-        return [text[i - n + 1:i + 1] for i in range(2, len(text)) for n in (1, 2, 3)]
+        text = f"{START}{word}$"
+        return [text[i - n:i + 1] for i in range(len(START), len(text)) for n in range(ORDER)]
 
     def log(self, context: str, letter: str) -> float:
-        """Log probability of a letter after two others."""
+        """Log probability of a letter after the ones before it."""
         key = context + letter
         if key not in self.cache:
             share = 1e-4
-            for n in (0, 1, 2):
-                before = context[2 - n:]
+            for n in range(ORDER):
+                before = context[len(context) - n:]
                 total = self.counts.get("total" if not n else f"after {before}", 0)
                 share = (self.counts.get(before + letter, 0) + 5 * share) / (total + 5)
             self.cache[key] = math.log(share)
@@ -70,40 +73,65 @@ class CharacterModel:
         return cls(dict(counts))
 
 
-def restore(word: str, model: CharacterModel) -> str:
-    """Most probable undisguised spelling of a lower-case word.
+def restore(run: str, model: CharacterModel) -> str:
+    """Most probable undisguised spelling of a lower-case run of characters, as words.
 
-    A state of the lattice is the last two letters written; each character is
-    kept, replaced by a letter it looks like, or dropped as a repeat or mark.
+    A state of the lattice is the last letters written; each character is kept,
+    replaced by a letter it looks like, or dropped as a repeat or mark. A mark
+    may also end a word. Letters are linked to those before them, and written
+    out once all paths share them, so time and memory stay linear.
     """
-    paths: dict[str, tuple[float, str]] = {"^^": (0.0, "")}
+    settled: list[str] = []
+
+    def write(link: tuple | None) -> None:
+        letters = []
+        while link:
+            link, letter = link
+            letters.append(letter)
+        settled.extend(reversed(letters))
+
+    paths: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
     before = ""
-    for char in word[:64]:  # no disguised word is longer; the rest is kept as it is
-        then: dict[str, tuple[float, str]] = {}
-        choices = [(char, KEPT)] if char.isalpha() else [(c, CHANGED) for c in LOOK_ALIKES.get(char, "")]
-        for state, (score, text) in paths.items():
-            options = [(state[1] + c, score + cost + model.log(state, c), text + c) for c, cost in choices]
-            if not char.isalpha() or char == before or (text and char == text[-1]):
-                options.append((state, score + DROPPED, text))
+    for char in run:
+        mark = not char.isalnum()
+        if len(paths) == 1:
+            state, (_, link) = paths.popitem()
+            write(link)
+            if not mark and char.isalpha() and char != state[-1]:
+                settled.append(char)
+                paths[state[1:] + char], before = (0.0, None), char
+                continue
+            paths[state] = 0.0, None
+        then: dict[str, tuple[float, tuple | None]] = {}
+        choices = [(c, CHANGED) for c in LOOK_ALIKES.get(char, "")] + ([] if mark else [(char, KEPT)])
+        drop = 0.0 if mark and char == before else DROPPED  # a mark's repeats count once
+        for state, (score, link) in paths.items():
+            options = [(state[1:] + c, score + cost + model.log(state, c), (link, c)) for c, cost in choices]
+            if mark or char in (state[-1], before):
+                options.append((state, score + drop, link))
+            if mark and state != START:
+                options.append((START, score + KEPT + model.log(state, "$"), (link, " ")))
             for key, value, written in options:
                 if key not in then or value > then[key][0]:
                     then[key] = value, written
         paths, before = then, char
-    return max((score + model.log(state, "$"), text) for state, (score, text) in paths.items())[1] + word[64:]
+    ends = {state: score + (model.log(state, "$") if state != START else 0.0) for state, (score, _) in paths.items()}
+    write(paths[max(ends, key=ends.get)][1])
+    return "".join(settled)
 
 
-def plain_word(raw: bytes, model: CharacterModel | None) -> str:
-    """A word in lower case without marks at its ends, restored if it looks disguised."""
-    word = EDGES.sub("", raw.decode(errors="replace").lower())
-    if model is not None and len(word) > 2 and DISGUISED.search(word) and sum(map(str.isalpha, word)) * 3 >= len(word):
-        return restore(word, model)
-    return word
+def plain_words(raw: bytes, model: CharacterModel) -> list[str]:
+    """The words of a run without white space, in lower case and without marks, restored where disguised."""
+    run = raw.decode(errors="replace").lower()
+    if not DISGUISED.search(run):
+        return PLAIN.findall(run)
+    return (restore(run[:64], model) + run[64:]).split()
 
 
-def features(word: str) -> set[str]:
-    """Character sequences of a word with its ends marked, and the whole word."""
-    text = f"^{word}$"
-    return {text, *(text[i:i + FEATURE] for i in range(len(text) - FEATURE + 1))}
+def features(words: list[str]) -> set[str]:
+    """Character sequences of words with their ends marked, and the whole words."""
+    texts = [f"^{word}$" for word in words]
+    return {*texts, *(text[i:i + FEATURE] for text in texts for i in range(len(text) - FEATURE + 1))}
 
 
 def spelled_out(text: bytes) -> Iterator[bytes]:
@@ -120,7 +148,7 @@ class ToxicWords:
         self.words = WordMap(self._weight, 900_000)
 
     def _weight(self, raw: bytes) -> float:
-        return max(map(self.weights.get, features(plain_word(raw, self.model)) & self.weights.keys()), default=0.0)
+        return max(map(self.weights.get, features(plain_words(raw, self.model)) & self.weights.keys()), default=0.0)
 
     def weight(self, text: bytes) -> float:
         """The highest weight of any word, spelled-out ones included."""
@@ -154,18 +182,21 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicW
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: Counter = Counter()
         for batch in batches:
-            seen = {w for text in raw_texts(batch.column(1)) for words in word_chunks(text) for w in words}
-            for raw in seen:
-                word = plain_word(raw, None)
-                if word.isalpha() and not DISGUISED.search(word):
-                    grams.update(CharacterModel.grams(word))
+            seen: Counter = Counter()
+            for text in raw_texts(batch.column(1)):
+                seen.update({w for words in word_chunks(text) for w in words})
+            for raw, n in seen.items():
+                runs = PLAIN.findall(raw.decode(errors="replace").lower())
+                if len(runs) == 1 and (runs[0].isalpha() or runs[0].isdigit()):  # written as it is meant
+                    for gram in CharacterModel.grams(runs[0]):
+                        grams[gram] += n
         yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(grams.values(), pa.int64())], names=["gram", "n"])
 
     counted = sample.mapInArrow(letters, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 2")
     model = CharacterModel.train(Counter({r.gram: r.n for r in counted.orderBy(F.desc("n"), "gram").limit(100_000).collect()}))
 
     def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordMap(lambda raw: features(plain_word(raw, model)), 40_000)
+        known = WordMap(lambda raw: features(plain_words(raw, model)), 40_000)
         counts: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):

@@ -160,9 +160,16 @@ def insults(spark):
     return toxicity.train(docs.select("id", "text"), docs.select("id", "toxic"))
 
 
-@pytest.mark.parametrize("text", ["i d i o t", "i, d i o t."])
+@pytest.mark.parametrize("text", ["i d i o t", "i, d i o t.", "1 d 1 0 t", "i\u2003d\u2003i\u2003o\u2003t"])
 def test_spelled_out_words_are_found_among_long_ones(insults, text):
     """Made-up texts."""
     around = "непереводимость достопримечательность " * 5
     assert insults.score(f"{around}{text} {around}".encode()) > 0.7
     assert insults.score(around.encode()) < 0.7
+
+
+@pytest.mark.parametrize("text", ["1d107", "idi07", "iddiott", "s...c...u...m", "$cum", "1di0+"])
+def test_every_disguise_is_decoded(insults, text):
+    """Made-up disguises of the insults; numbers and common doubled letters are none."""
+    assert insults.score(text.encode()) > 0.7
+    assert max(map(insults.score, [b"1999", b"4711 2024", b"letter", b"bottle,street"])) < 0.7
