@@ -39,6 +39,8 @@ FEATURE = 5
 # Letters that the character model looks at together.
 ORDER = 5
 START = "^" * (ORDER - 1)
+# Characters decoded at once; longer runs are decoded in parts that overlap.
+PART, OVERLAP = 5000, 500
 
 
 class CharacterModel:
@@ -125,7 +127,8 @@ def plain_words(raw: bytes, model: CharacterModel) -> list[str]:
     run = raw.decode(errors="replace").lower()
     if not DISGUISED.search(run):
         return PLAIN.findall(run)
-    return (restore(run[:64], model) + run[64:]).split()
+    parts = (run[at:at + PART] for at in range(0, max(1, len(run) - OVERLAP), PART - OVERLAP))
+    return [word for part in parts for word in restore(part, model).split()]
 
 
 def features(words: list[str]) -> set[str]:

@@ -173,3 +173,12 @@ def test_every_disguise_is_decoded(insults, text):
     """Made-up disguises of the insults; numbers and common doubled letters are none."""
     assert insults.score(text.encode()) > 0.7
     assert max(map(insults.score, [b"1999", b"4711 2024", b"letter", b"bottle,street"])) < 0.7
+
+
+@pytest.mark.parametrize("mark", [",", "/", "\u00a0"])
+def test_words_late_in_a_run_without_spaces_are_decoded(insults, mark):
+    """Made-up runs, also longer than what is decoded at once."""
+    for many in (12, 3000):
+        run = mark.join(["garden", "music"] * many)
+        assert insults.score(f"{run}{mark}1d10t".encode()) > 0.7
+        assert insults.score(run.encode()) < 0.7
