@@ -5,6 +5,8 @@ product of: how likely its text is in the language (byte trigrams); how often
 documents of the language declare the given language; how often their address
 ends in the given suffix; and a prior for its host. Host priors are counts
 smoothed towards those of the host's domain, these towards the whole corpus.
+Texts in none of the languages are a class of their own, in which all trigrams
+are equally likely.
 """
 
 from __future__ import annotations
@@ -69,21 +71,24 @@ def identify(texts: DataFrame, least: float = 0.5, most_rows: int = 20_000) -> D
 
     Returns ``id``, ``language``, ``confidence`` (its probability) and
     ``accepted``: the text has a letter, and the probability is ``least`` or
-    more. Null evidence of any kind says nothing. Without any declared
-    language there are none to choose from: the language is null and all texts
-    with letters are accepted. Repeated rows are kept.
+    more. The language is null, and the text not accepted, where it is most
+    probably none of the declared ones. Null evidence of any kind says nothing.
+    Without any declared language there are none to choose from: the language
+    is null and all texts with letters are accepted. Repeated rows are kept.
     """
     spark = texts.sparkSession
     ship_package(spark)
     names, table = train(texts, most_rows)
-    model = spark.sparkContext.broadcast(np.ascontiguousarray(table.T))
+    unknown = np.full((1, BUCKETS), -np.log(BUCKETS), np.float32)
+    model = spark.sparkContext.broadcast(np.ascontiguousarray(np.concatenate([table, unknown]).T))
+    classes = len(names) + 1
     ids = texts.schema["id"].dataType.simpleString()
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = model.value
         for batch in batches:
             own = [sum((np.bincount(part, minlength=BUCKETS) @ logs if len(part) > 4 * BUCKETS else logs[part].sum(0, np.float64)
-                        for part in trigrams(text)), np.zeros(len(names))) for text in raw_texts(batch.column(1))]
+                        for part in trigrams(text)), np.zeros(classes)) for text in raw_texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *batch.columns[2:], pa.array([TEXT_WEIGHT * x for x in own], pa.list_(pa.float64()))],
                 names=["id", "declared", "suffix", "host", "domain", "lettered", "logs"],
@@ -105,10 +110,10 @@ def identify(texts: DataFrame, least: float = 0.5, most_rows: int = 20_000) -> D
 
     def counts(*by: str) -> DataFrame:
         """Rows of each language, as an array, for each value of the columns."""
-        each = [F.count(F.when(F.col("guess") == i, 1)).cast("double") for i in range(len(names))]
+        each = [F.count(F.when(F.col("guess") == i, 1)).cast("double") for i in range(classes)]
         return counted.where(F.col(by[0]).isNotNull()).groupBy(*by).agg(F.array(*each).alias("n"))
 
-    whole = np.array(counted.groupBy().agg(F.array(*[F.count(F.when(F.col("guess") == i, 1)) for i in range(len(names))])).first()[0], np.float64) + 1
+    whole = np.array(counted.groupBy().agg(F.array(*[F.count(F.when(F.col("guess") == i, 1)) for i in range(classes)])).first()[0], np.float64) + 1
     corpus = F.array(*map(F.lit, (whole / whole.sum()).tolist()))
     totals = F.array(*map(F.lit, whole.tolist()))
 
@@ -130,13 +135,14 @@ def identify(texts: DataFrame, least: float = 0.5, most_rows: int = 20_000) -> D
         fused = fused.join(broadcast_if_small(given(name)), name, "left")
     log = F.zip_with("logs", F.coalesce("prior", corpus), lambda a, b: a + F.log(b))
     for name in ("declared_given", "suffix_given"):
-        log = F.zip_with(log, F.coalesce(name, F.array_repeat(F.lit(1.0), len(names))), lambda a, b: a + F.log(b))
+        log = F.zip_with(log, F.coalesce(name, F.array_repeat(F.lit(1.0), classes)), lambda a, b: a + F.log(b))
     fused = fused.select("id", "lettered", log.alias("log")).withColumn("top", F.array_max("log"))
     share = 1 / F.aggregate("log", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
-    labels = F.array(*map(F.lit, names))
+    labels = F.array(*map(F.lit, names), F.lit(None).cast("string"))
+    top = F.array_position("log", F.col("top")).cast("int")
     return fused.select(
-        "id", F.element_at(labels, F.array_position("log", F.col("top")).cast("int")).alias("language"),
-        share.alias("confidence"), (F.col("lettered") & (share >= least)).alias("accepted"),
+        "id", F.element_at(labels, top).alias("language"),
+        share.alias("confidence"), (F.col("lettered") & (top < classes) & (share >= least)).alias("accepted"),
     )
 
 

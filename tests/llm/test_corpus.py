@@ -138,6 +138,23 @@ def test_language_evidence(spark):
     assert language.identify(df.limit(0)).count() == 0
 
 
+def test_texts_in_no_declared_language_are_not_accepted(spark):
+    """Made-up sentences; the last ones are Polish, Russian, Chinese and random letters."""
+    draw = random.Random(6)
+    words = {"en": "the weather was there with them and other things", "fr": "le temps est avec les autres choses que nous avons"}
+    rows = [(i, " ".join(draw.choices(words[name].split(), k=20)), name if i % 3 else None) for i in range(120) for name in [("en", "fr")[i % 2]]]
+    other = [
+        "Wczoraj wieczorem poszliśmy do kina, żeby zobaczyć nowy film o podróży w kosmos.",
+        "Вчера вечером мы пошли в кино, чтобы посмотреть новый фильм.",
+        "昨天晚上我们去电影院看了一部关于太空旅行的新电影。", "xqzvk jwpfh gzzkq vbxnm qwrtp lkjhg zxcvb",
+    ]
+    rows = [(i, text, name, None, "h", "h") for i, text, name in [*rows * 20, *((200 + i, text, None) for i, text in enumerate(other))]]
+    df = spark.createDataFrame(rows, "id long, text string, declared string, suffix string, host string, domain string")
+    found = {r.id: r for r in language.identify(df).collect()}
+    assert all(found[i].language == ("en", "fr")[i % 2] and found[i].accepted for i in range(120))
+    assert not any(found[200 + i].accepted or found[200 + i].language for i in range(4))
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     """Made-up texts; a mild insult stands for what labels call toxic."""
     draw = random.Random(4)
