@@ -1,13 +1,15 @@
-"""A Katz back-off model of word pairs, learnt from a corpus and applied to it.
+"""A Katz back-off model of three words in a row, learnt from a corpus and applied to it.
 
-The probability of a word after another is its discounted share of what
-followed the other in training; a pair never seen falls back to the word's own
-probability, times a weight that makes the probabilities after each word sum
-to one. Discounts follow Good and Turing. What discounting takes from single
+The probability of a word after two others is its discounted share of what
+followed them in training; three words never seen together fall back to the
+probability after the last word alone, and this to the word's own, each time
+with a weight that makes the probabilities after each context sum to one. A
+text's first word has only the end of a text before it. Discounts follow Good and Turing. What discounting takes from single
 words is the probability of the one unknown word.
 
 The corpus is kept in blocks of word codes. A block asks for the counts of its
-distinct words and pairs, and later for the weights of its contexts: questions
+distinct words, pairs and triples, and later for the weights of its contexts,
+single words first, as those of pairs build on them: questions
 and answers are arrays, dealt by ranges of 64-bit word hashes. So a frequent
 word or pair travels once per block, and no task or broadcast holds the model.
 """
@@ -55,6 +57,14 @@ def unpacked(planes: bytes, dtype: type, rising: bool = False) -> np.ndarray:
     return np.cumsum(values, dtype=dtype) if rising else values
 
 
+def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of what stands before with a word added."""
+    mixed = before * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(31)
+    mixed = (mixed + word) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
+
+
 class Block:
     """Documents as codes into the block's distinct word hashes; each ends with END."""
 
@@ -82,10 +92,15 @@ class Block:
         before = np.empty_like(self.codes)
         before[1:] = self.codes[:-1]
         before[:1] = self.codes[-1:]  # documents begin after an END
-        mixed = self.words[before] * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(31)
-        mixed = (mixed + self.words[self.codes]) * np.uint64(0xD6E8FEB86659FD93)
-        return np.unique(mixed ^ mixed >> np.uint64(32), return_index=True, return_inverse=True)
+        return np.unique(_mixed(self.words[before], self.words[self.codes]), return_index=True, return_inverse=True)
+
+    def triples(self, pairs: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens other than first ones, and their triples as in ``pairs``, placed among these tokens."""
+        later = np.ones(len(self.codes), bool)
+        later[self.starts] = False
+        later = np.flatnonzero(later)
+        mixed = _mixed(pairs[pair[later - 1]], self.words[self.codes[later]])
+        return later, *np.unique(mixed, return_index=True, return_inverse=True)
 
     def learnt(self) -> np.ndarray:
         """Whether each token is in a document to learn from."""
@@ -207,6 +222,9 @@ def score_corpus(docs: DataFrame, held_out: Callable[[int | None], bool], id_col
                 keys, _, pair = block.pairs()
                 counts = np.bincount(pair, learnt, len(keys)).astype(np.uint32)
                 yield _batch([*_dealt("pairs", name, keys, parts, counts)])
+                later, keys, _, triple = block.triples(keys, pair)
+                counts = np.bincount(triple, learnt[later], len(keys)).astype(np.uint32)
+                yield _batch([*_dealt("triples", name, keys, parts, counts)])
 
     def count(asked: pa.Table) -> pa.Table:
         """Add up the blocks' counts; answer each, marking one block for every key."""
@@ -236,7 +254,8 @@ def score_corpus(docs: DataFrame, held_out: Callable[[int | None], bool], id_col
     of_words = spectrum.get("words table", np.zeros(DISCOUNTED + 3, np.int64))
     of_pairs = spectrum.get("pairs table", of_words)
     total, distinct = int(of_words[-1]), int(of_words[:-1].sum())
-    keep_words, keep_pairs = discounts(of_words[:DISCOUNTED + 1]), discounts(of_pairs[:DISCOUNTED + 1])
+    of_triples = spectrum.get("triples table", np.zeros(DISCOUNTED + 3, np.int64))
+    keep_words, keep_pairs, keep_triples = (discounts(n[:DISCOUNTED + 1]) for n in (of_words, of_pairs, of_triples))
     small = np.arange(1, DISCOUNTED + 1)
     mass = total - float((of_words[:DISCOUNTED] * small * (1 - keep_words[1:])).sum())
 
@@ -259,23 +278,50 @@ def score_corpus(docs: DataFrame, held_out: Callable[[int | None], bool], id_col
 
     def weigh(asked: pa.Table) -> pa.Table:
         """Whole sums of each context, for every block that has it."""
-        part, sizes = asked["part"][0].as_py(), [len(k) // 8 for k in asked["keys"].to_pylist()]
+        kind, part, sizes = asked["kind"][0].as_py(), asked["part"][0].as_py(), [len(k) // 8 for k in asked["keys"].to_pylist()]
         _, which = np.unique(_joined(asked, "keys", np.uint64), return_inverse=True)
         kept, below = (np.bincount(which, _joined(asked, c, np.float64))[which] for c in "ab")
-        rows = [("weights", part, block, b"", packed(kept[e - n:e]), packed(below[e - n:e])) for block, n, e in zip(asked["block"].to_pylist(), sizes, np.cumsum(sizes))]
+        rows = [(kind, part, block, b"", packed(kept[e - n:e]), packed(below[e - n:e])) for block, n, e in zip(asked["block"].to_pylist(), sizes, np.cumsum(sizes))]
         return pa.Table.from_batches([_batch(rows)])
 
     answers = counted.where("block <> ''")
-    weights = answers.groupBy("block").applyInArrow(ask_weights, ASKED).groupBy("part").applyInArrow(weigh, ASKED)
+    asked = answers.where("kind <> 'triples'").groupBy("block").applyInArrow(ask_weights, ASKED)
+    asked.groupBy("part").applyInArrow(weigh, ASKED).write.parquet(f"{folder}-weights")
+    answers = answers.unionByName(spark.read.parquet(f"{folder}-weights"))
 
-    def score(answers: pa.Table) -> pa.Table:
-        block, counts, single, (_, _, pair), marked = read(answers)
-        kept, below = (_answers(answers, "weights", c, np.float64) for c in "ab")
+    def back_off(answers: pa.Table, kind: str, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes of contexts with these counts, and what shorter contexts' probabilities are multiplied by."""
+        kept, below = (_answers(answers, kind, c, np.float64) for c in "ab")
         size = np.where(kept >= counts - 1e-9, counts + 1.0, counts)  # nothing discounted: room for one more
-        weight = np.where(counts > 0, (size - kept) / np.maximum(size, 1) / np.maximum(1 - below, 1e-12), 1.0)
-        context = np.roll(block.codes, 1)
-        pair_counts = (marked & ~SEEN_HERE).astype(np.int64)[pair]
-        chance = np.where(pair_counts > 0, discounted(pair_counts, keep_pairs) / np.maximum(size[context], 1), weight[context] * single[block.codes])
+        return np.maximum(size, 1), np.where(counts > 0, (size - kept) / np.maximum(size, 1) / np.maximum(1 - below, 1e-12), 1.0)
+
+    def read_longer(answers: pa.Table) -> tuple:
+        """A block with its word counts; its pairs with counts and probabilities; its triples."""
+        block, counts, single, (keys, first, pair), marked = read(answers)
+        pair_counts = (marked & ~SEEN_HERE).astype(np.int64)
+        size, weight = back_off(answers, "weights", counts)
+        context, word = block.codes[first - 1], block.codes[first]
+        chance = np.where(pair_counts > 0, discounted(pair_counts, keep_pairs) / size[context], weight[context] * single[word])
+        return block, counts, (keys, pair, pair_counts, chance), block.triples(keys, pair), _answers(answers, "triples", "a", np.uint32)
+
+    def ask_pair_weights(answers: pa.Table) -> pa.Table:
+        """For each pair as a context, what the triples marked for this block add to its sums."""
+        block, _, (keys, pair, _, chance), (later, _, first, _), marked = read_longer(answers)
+        triple_counts = (marked & ~SEEN_HERE).astype(np.int64)
+        own = (marked >= SEEN_HERE) & (triple_counts > 0)
+        last = later[first[own]]
+        kept = np.bincount(pair[last - 1], discounted(triple_counts[own], keep_triples), len(keys))
+        below = np.bincount(pair[last - 1], chance[pair[last]], len(keys))
+        return pa.Table.from_batches([_batch([*_dealt("pair weights", answers["block"][0].as_py(), keys, parts, kept, below)])])
+
+    pair_weights = answers.groupBy("block").applyInArrow(ask_pair_weights, ASKED).groupBy("part").applyInArrow(weigh, ASKED)
+
+    def score(answers: pa.Table) -> pa.Table:
+        block, counts, (_, pair, pair_counts, of_pair), (later, _, _, triple), marked = read_longer(answers)
+        size, weight = back_off(answers, "pair weights", pair_counts)
+        chance, context = of_pair[pair], pair[later - 1]
+        triple_counts = (marked & ~SEEN_HERE).astype(np.int64)[triple]
+        chance[later] = np.where(triple_counts > 0, discounted(triple_counts, keep_triples) / size[context], weight[context] * chance[later])
         each = counts[block.codes]
 
         def by_text(values: np.ndarray) -> pa.Array:
@@ -289,7 +335,7 @@ def score_corpus(docs: DataFrame, held_out: Callable[[int | None], bool], id_col
         )
 
     schema = f"`{id_column}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return answers.unionByName(weights).groupBy("block").applyInArrow(score, schema)
+    return answers.unionByName(pair_weights).groupBy("block").applyInArrow(score, schema)
 
 
 def every_seventh(key: int | None) -> bool:

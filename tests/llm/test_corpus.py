@@ -73,7 +73,8 @@ def test_back_off_probabilities(spark, texts, monkeypatch):
     learnt = [i for i in runs if not katz.every_seventh(i)]
     one = collections.Counter(w for i in learnt for w in runs[i])
     two = collections.Counter(p for i in learnt for p in zip(["", *runs[i]], runs[i]))
-    keep = [katz.discounts([sum(v == k for v in c.values()) for k in range(1, 7)]) for c in (one, two)]
+    three = collections.Counter(t for i in learnt for t in zip(["", *runs[i]], runs[i], runs[i][1:]))
+    keep = [katz.discounts([sum(v == k for v in c.values()) for k in range(1, 7)]) for c in (one, two, three)]
     total = sum(one.values())
 
     def cut(n: int, kept: list) -> float:
@@ -91,11 +92,23 @@ def test_back_off_probabilities(spark, texts, monkeypatch):
             return after[word] / size
         return (size - sum(after.values())) / size / (1 - sum(single[w] for w in after)) * single.get(word, unknown)
 
+    def longer(first: str, before: str, word: str) -> float:
+        if (first, before) not in two:
+            return chance(before, word)
+        after = {w: cut(n, keep[2]) for (u, v, w), n in three.items() if (u, v) == (first, before)}
+        size = two[first, before] + (sum(after.values()) >= two[first, before] - 1e-9)
+        if word in after:
+            return after[word] / size
+        return (size - sum(after.values())) / size / (1 - sum(chance(before, w) for w in after)) * chance(before, word)
+
     for before in ["", "w1", "changed", "unseen"]:
         assert abs(sum(chance(before, w) for w in [*one, "unseen"]) - 1) < 1e-9
+    for first, before in [("", "one"), next(p for p in two if "" not in p), ("unseen", "w1")]:
+        assert abs(sum(longer(first, before, w) for w in [*one, "unseen"]) - 1) < 1e-9
     for row in katz.score_corpus(docs, katz.every_seventh).collect():
         run = runs[row.doc_id]
-        assert row.score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip(["", *run], run)))
+        each = [chance("", run[0]), *(longer(*t) for t in zip(["", *run], run, run[1:]))]
+        assert row.score == pytest.approx(sum(map(math.log10, each)))
         assert (row.n_tokens, row.train_tokens) == (len(run), total)
 
 
