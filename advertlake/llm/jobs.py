@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from advertlake.session import work_dir
 
-from . import bit_codes, bpe, katz, language, main_text, near_duplicates, packing, pivots, token_files, toxicity
+from . import bit_codes, bpe, katz, language, main_text, near_duplicates, packing, pivots, token_counts, token_files, toxicity
 
 
 def word_tokenizer() -> str:
@@ -20,6 +20,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """Path of the byte-level BPE vocabulary."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
@@ -31,6 +36,11 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder)
 
 
+def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of all documents under the byte-level vocabulary, and whether they exceed 1024."""
+    return token_counts.count_tokens(_read(spark, tables_dir, "documents", "doc_id", "text"), byte_tokenizer())
+
+
 def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents, each ended by id 1, into sequences of 4096 tokens."""
     return packing.pack_documents(_read(spark, tables_dir, "documents", "doc_id", "text"), word_tokenizer())
