@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -85,63 +87,99 @@ class _Numbers(dict):
         return number
 
 
-def block_frequencies(splitter: PreTokens, docs: list[int | None], texts: list[str]) -> pa.RecordBatch:
-    """``pre_token`` with the documents that hold it and how often each does."""
-    units, pre_tokens = _Numbers(), _Numbers()
-    found = [np.fromiter(map(units.__getitem__, own), np.int64, len(own)) for own in map(splitter.units, texts)]
-    doc = np.repeat(np.arange(len(texts)), [len(f) for f in found])
-    unit = np.concatenate(found)
-    parts = [[pre_tokens[p] for p in splitter.split(u)] for u in units]
-    sizes = np.array([len(p) for p in parts], np.int64)
-    flat, starts = np.array([p for own in parts for p in own], np.int64), np.cumsum(sizes) - sizes
-    size = sizes[unit]
-    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    pairs = flat[np.repeat(starts[unit], size) + within] * len(texts) + np.repeat(doc, size)
-    pairs, counts = np.unique(pairs, return_counts=True)
-    offsets = pa.array(np.searchsorted(pairs, np.arange(len(pre_tokens) + 1) * len(texts)), pa.int32())
-    holders = pa.array(docs, pa.int64()).take(pa.array(pairs % len(texts)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(pre_tokens), pa.string()), pa.ListArray.from_arrays(offsets, holders), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))],
-        names=["pre_token", "docs", "counts"],
-    )
+class Block:
+    """Gathers the pre-tokens of some documents, which it numbers from 0."""
+
+    def __init__(self, splitter: PreTokens):
+        self.splitter, self.units = splitter, _Numbers()
+        self.ids: list[int | None] = []
+        self.found: list[np.ndarray] = []
+        self.held = 0
+
+    def add(self, doc: int | None, text: str) -> None:
+        """Take in one more document."""
+        own = self.splitter.units(text)
+        self.ids.append(doc)
+        self.found.append(np.fromiter(map(self.units.__getitem__, own), np.int32, len(own)))
+        self.held += len(text)
+
+    def full(self) -> bool:
+        """Whether the next document belongs to another block."""
+        return self.held >= BLOCK or len(self.ids) > np.iinfo(np.int16).max
+
+    def _pairs(self) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The pre-tokens, and each pair of a pre-token and a document with its count."""
+        pre_tokens, flat, sizes = _Numbers(), array("i"), array("i")
+        for unit in self.units:
+            own = self.splitter.split(unit)
+            sizes.append(len(own))
+            flat.extend(map(pre_tokens.__getitem__, own))
+        flat, sizes = np.array(flat, np.int64), np.array(sizes, np.int32)
+        doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(f) for f in self.found])
+        unit = np.concatenate(self.found)
+        pairs = [flat[(np.cumsum(sizes) - sizes)[unit]] * len(self.ids) + doc]
+        # Most units are one pre-token; what follows the first one comes in turns.
+        for turn in range(1, int(sizes.max(initial=0))):
+            more = np.flatnonzero(sizes[unit] > turn)
+            unit, doc = unit[more], doc[more]
+            pairs.append(flat[(np.cumsum(sizes) - sizes)[unit] + turn] * len(self.ids) + doc)
+        return list(pre_tokens), *np.unique(np.concatenate(pairs), return_counts=True)
+
+    def frequencies(self, number: int) -> pa.RecordBatch:
+        """A row for each pre-token, and one with the ids of the documents, under a name that few blocks share."""
+        pre_tokens, pairs, counts = self._pairs()
+        own, docs = len(pre_tokens), len(self.ids)
+        offsets = np.append(np.searchsorted(pairs, np.arange(own + 1) * docs), len(pairs) + docs).astype(np.int32)
+        holders = np.append(pairs % docs, np.arange(docs)).astype(np.int16)
+        counts = np.append(counts, np.zeros(docs)).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array([0, docs], pa.int32()), pa.array(self.ids, pa.int64()))
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([*pre_tokens, str(number)], pa.string()), pa.array(np.full(own + 1, number), pa.int64()),
+                pa.ListArray.from_arrays(offsets, holders), pa.ListArray.from_arrays(offsets, counts),
+                pa.concat_arrays([pa.nulls(own, ids.type), ids]),
+            ],
+            names=["pre_token", "block", "docs", "counts", "ids"],
+        )
 
 
 def pre_token_frequencies(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Of ``docs`` (an id and a text), each block's pre-tokens: ``pre_token``, ``docs``, ``counts``."""
+    """How often each document of ``docs`` (an id and a text) holds each pre-token, by blocks of documents.
+
+    A row has a ``pre_token``, the ``block``, the numbers of the ``docs`` in
+    it that hold the pre-token, and their ``counts``. One row of each block
+    has counts of 0 and the ``ids`` of all its documents.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, ids, texts, held = PreTokens(tokenizer_json), [], [], 0
+        splitter, number = PreTokens(tokenizer_json), TaskContext.get().partitionId() << 32
+        block = Block(splitter)
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                if not text:
-                    continue
-                ids.append(doc)
-                texts.append(text)
-                held += len(text)
-                if held >= BLOCK:
-                    yield block_frequencies(splitter, ids, texts)
-                    ids, texts, held = [], [], 0
-        if texts:
-            yield block_frequencies(splitter, ids, texts)
-
-    return docs.mapInArrow(gather, "pre_token string, docs array<long>, counts array<int>")
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                block.add(doc.as_py(), text.as_py() or "")
+                if block.full():
+                    yield block.frequencies(number)
+                    block, number = Block(splitter), number + 1
+        if block.ids:
+            yield block.frequencies(number)
+
+    return docs.mapInArrow(gather, "pre_token string, block long, docs array<short>, counts array<int>, ids array<long>")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokens of each document: the id, ``n_bytes``, ``n_tokens``, ``over_limit``.
 
     Args:
-        docs: ids (long) and texts; other columns are left out.
+        docs: ids (long) and texts, from a stored table; other columns are left out.
         tokenizer: path of a byte-level tokenizer file.
         limit: ``over_limit`` says whether ``n_tokens`` is greater.
 
-    Null and empty texts have no tokens. A document is all rows of an id, the
-    null id included: texts that repeat an id add up.
+    Returns one row per row of ``docs``, whose id may be null or repeated.
+    Null and empty texts have no tokens.
     """
     ship_package(docs.sparkSession)
     vocabulary = tokenizer_text(tokenizer)
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     frequencies = pre_token_frequencies(texts, vocabulary).where("pre_token is not null").repartition("pre_token")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,14 +188,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, id_column:
             pieces = [splitter.pieces(p) for p in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.int32())], names=["pre_token", "pieces"])
 
-    # All columns are summed up, since the join can then share this shuffle; pruned, it would be another.
-    distinct = frequencies.groupBy("pre_token").agg(
-        F.sum(F.size("docs")).alias("n_docs"), F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n")
-    )
+    # All columns are used here, since the join can then share this shuffle; pruned, it would be another.
+    distinct = frequencies.groupBy("pre_token").agg(F.max(F.xxhash64("block", "docs", "counts", "ids")).alias("mark"))
     pieces = distinct.mapInArrow(count, "pre_token string, pieces int")
-    held = frequencies.join(pieces, "pre_token").select("pieces", F.explode(F.arrays_zip("docs", "counts")).alias("of"))
-    tokens = held.groupBy(F.col("of.docs").alias("doc")).agg(F.sum(F.col("pieces") * F.col("of.counts").cast("long")).alias("n_tokens"))
-    sizes = texts.groupBy("doc").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).alias("n_bytes"))
-    counted = sizes.join(tokens.withColumnRenamed("doc", "of"), F.col("doc").eqNullSafe(F.col("of")), "left")
-    n_tokens = F.coalesce("n_tokens", F.lit(0)).cast("long")
-    return counted.select(F.col("doc").alias(id_column), "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+    each = F.explode(F.arrays_zip("docs", "counts", F.coalesce("ids", F.array().cast("array<long>")).alias("ids"))).alias("of")
+    held = frequencies.join(pieces, "pre_token").select("block", "pieces", F.octet_length("pre_token").alias("bytes"), each)
+    times = F.col("of.counts").cast("long")
+    counted = held.groupBy("block", F.col("of.docs").alias("doc")).agg(
+        F.max("of.ids").alias(id_column), F.sum(F.col("bytes") * times).alias("n_bytes"), F.sum(F.col("pieces") * times).alias("n_tokens")
+    )
+    return counted.select(id_column, "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

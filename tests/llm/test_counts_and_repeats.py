@@ -38,10 +38,10 @@ def test_token_counts_equal_the_library(spark, vocabulary, monkeypatch):
         assert found[number] == (len((text or "").encode()), tokens, tokens > 20), repr(text)
 
 
-def test_texts_that_repeat_an_id_add_up(spark, vocabulary):
+def test_every_row_is_counted_on_its_own(spark, vocabulary):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c"), (None, None)], "doc_id long, text string")
     found = token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_bytes", "n_tokens").collect()
-    assert {tuple(r) for r in found} == {(1, 6, 4), (None, 1, 1)}
+    assert sorted(map(tuple, found), key=str) == [(1, 3, 2), (1, 3, 2), (None, 0, 0), (None, 1, 1)]
     assert token_counts.count_tokens(docs.limit(0), vocabulary).count() == 0
 
 
