@@ -31,7 +31,7 @@ UNIT = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Letters of one pre-token, then ASCII marks of another; the apostrophe may start a contraction.
 PLAIN_UNIT = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # Characters of text whose frequencies are gathered at once.
-BLOCK = 24_000_000
+BLOCK = 32_000_000
 
 
 class PreTokens:
@@ -127,15 +127,22 @@ class Block:
 
     def frequencies(self, number: int) -> pa.RecordBatch:
         """A row for each pre-token, and one with the ids of the documents, under a name that few blocks share."""
-        pre_tokens, pairs, counts = self._pairs()
-        own, docs = len(pre_tokens), len(self.ids)
-        offsets = np.append(np.searchsorted(pairs, np.arange(own + 1) * docs), len(pairs) + docs).astype(np.int32)
-        holders = np.append(pairs % docs, np.arange(docs)).astype(np.int16)
-        counts = np.append(counts, np.zeros(docs)).astype(np.int32)
+        names, pairs, counts = self._pairs()
+        docs = len(self.ids)
+        bounds = np.searchsorted(pairs, np.arange(len(names) + 1) * docs)
+        # Rows of like size stand together, which makes the shuffled files smaller.
+        lengths = np.array([len(n) for n in names], np.int64)
+        order = np.lexsort((lengths, np.diff(bounds)))
+        own, sizes = len(names), np.diff(bounds)[order]
+        offsets = np.concatenate([[0], np.cumsum(sizes), [len(pairs) + docs]]).astype(np.int32)
+        moved = np.arange(len(pairs)) + np.repeat(bounds[:-1][order] - offsets[:own], sizes)
+        pre_tokens = pa.array(names, pa.string()).take(pa.array(order))
+        holders = np.append((pairs % docs)[moved], np.arange(docs)).astype(np.int16)
+        counts = np.append(counts[moved], np.zeros(docs)).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array([0, docs], pa.int32()), pa.array(self.ids, pa.int64()))
         return pa.RecordBatch.from_arrays(
             [
-                pa.array([*pre_tokens, str(number)], pa.string()), pa.array(np.full(own + 1, number), pa.int64()),
+                pa.concat_arrays([pre_tokens, pa.array([str(number)])]), pa.array(np.full(own + 1, number), pa.int64()),
                 pa.ListArray.from_arrays(offsets, holders), pa.ListArray.from_arrays(offsets, counts),
                 pa.concat_arrays([pa.nulls(own, ids.type), ids]),
             ],
