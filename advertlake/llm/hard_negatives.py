@@ -41,14 +41,17 @@ def labelled_vectors(vectors: DataFrame, scale: int, id_column: str, vector_colu
     )
 
 
-def search_all(vectors: DataFrame, anchors: DataFrame, search: Callable[[RTree, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def search_all(
+    vectors: DataFrame, anchors: DataFrame, parts: tuple[int, int], search: Callable[[RTree, pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """What ``search(tree, vectors, anchors)`` finds in every tile for every block of anchors.
 
+    ``parts`` is the number of tiles and of blocks.
     ``anchors`` has the columns of ``vectors`` and ``asked``, which is never
     null. The tree is over the tile's vectors, which come in its order. Both
     sides are compared only with vectors of the same length.
     """
-    tiles, blocks = 1 + vectors.count() // TILE, 1 + anchors.count() // ANCHORS
+    tiles, blocks = parts
 
     def dealt(parts: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
@@ -121,6 +124,8 @@ def mine_hard_negatives(
     ship_package(vectors.sparkSession)
     rows = labelled_vectors(vectors, scale, id_column, vector_column, label_column)
     anchors = rows.where(is_anchor)
+    total, asking = rows.agg(F.count("*"), F.count_if(is_anchor)).first()
+    parts = 1 + total // TILE, 1 + asking // ANCHORS
     negative = f"{POSITIVE}, negative_id long, negative_score long"
 
     def find_positives(tree: RTree, others: pa.Table, asking: pa.Table) -> pa.Table:
@@ -142,10 +147,10 @@ def mine_hard_negatives(
         ]
         return found_rows(found, negative)
 
-    near = search_all(rows, anchors.withColumn("asked", F.lit(True)), find_positives, POSITIVE)
+    near = search_all(rows, anchors.withColumn("asked", F.lit(True)), parts, find_positives, POSITIVE)
     windows = _first(near, ["anchor_id"], "positive_score", "positive_id", positives).groupBy(F.col("anchor_id").alias("id")).agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("asked")
     )
-    found = search_all(rows, anchors.join(windows, "id"), find_negatives, negative)
+    found = search_all(rows, anchors.join(windows, "id"), parts, find_negatives, negative)
     best = _first(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives)
     return best.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
