@@ -2,20 +2,22 @@
 
 Each job reads the stored tables it needs from ``tables_dir`` and runs the
 library's operators with their default parameters. Jobs that publish tables
-write them under a fresh folder inside the session's checkpoint folder and
-return the table read back.
+keep them under the session's checkpoint folder, where a new run replaces what
+the last one published, and return the table read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from advertlake.operators import (
     classify, dedup, fetch, history, keys, legacy, lifecycle, novelty, selection, state, taxonomy, values,
 )
-from advertlake.sources import pages, scans, sinks
+from advertlake.sources import pages, scans, versions
 from advertlake.plans import daily, masters, reports
-from advertlake.session import table, work_dir
+from advertlake.session import published_dir, table, work_dir
 
 
 def _listing(spark: SparkSession, d: str) -> DataFrame:
@@ -61,11 +63,11 @@ def high_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.high_watermark(_listing(spark, tables_dir))
 
 
-def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Publish ``df`` as a whole table (replacing what was there) and read it back."""
-    path = work_dir(spark, name)
-    sinks.publish_table(df, path)
-    return sinks.read_table(spark, path, df.schema)
+def _published(spark: SparkSession, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish ``df`` as a whole table, which replaces the one published before, and read it back."""
+    path = published_dir(spark, name)
+    versions.replace_table(df, path, partition_by)
+    return versions.read_table(spark, path)
 
 
 def latest_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +236,7 @@ def extract_listing_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def listing_snapshot_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each crawl day's adverts from stored result pages, written by day and read back."""
-    return _written(spark, "listing_snapshot", pages.listing_snapshot(_raw_pages(spark, tables_dir)), ["scrap_date"])
+    return _published(spark, "listing_snapshot", pages.listing_snapshot(_raw_pages(spark, tables_dir)), ["scrap_date"])
 
 
 def extract_page_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,36 +272,35 @@ def extract_advert_details_job(spark: SparkSession, tables_dir: str) -> DataFram
     return pages.advert_details(_raw_pages(spark, tables_dir))
 
 
-def _written(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-    return masters.write_and_read(spark, df, work_dir(spark, name), partition_by)
-
-
 def listing_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the listing master, write it partitioned by day and read it back."""
-    return _written(spark, "listing_master", masters.listing_master(_listing(spark, tables_dir)), ["snapshot_date"])
+    return _published(spark, "listing_master", masters.listing_master(_listing(spark, tables_dir)), ["snapshot_date"])
 
 
 def new_jobs_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the new-adverts master, write it partitioned by day and read it back."""
-    return _written(spark, "new_jobs_master", masters.new_jobs_master(_listing(spark, tables_dir)), ["snapshot_date"])
+    return _published(spark, "new_jobs_master", masters.new_jobs_master(_listing(spark, tables_dir)), ["snapshot_date"])
 
 
 def merged_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the merged master, write it partitioned by day and read it back."""
     df = masters.merged_master(_listing(spark, tables_dir), _detail(spark, tables_dir))
-    return _written(spark, "merged_master", df, ["snapshot_date"])
+    return _published(spark, "merged_master", df, ["snapshot_date"])
 
 
 def detail_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the detail master, write it partitioned by feed and day and read it back."""
+    """Build the detail master, write it partitioned by day and feed and read it back."""
     df = masters.detail_master(_detail(spark, tables_dir)).select(*masters.DETAIL_MASTER_COLUMNS)
-    return _written(spark, "detail_master", df, ["feed", "scraped_date"])
+    return _published(spark, "detail_master", df, ["scraped_date", "feed"])
 
 
 def compact_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact all refresh files into one day-partitioned table and read it back."""
-    df = masters.compact_snapshots(_detail(spark, tables_dir))
-    return _written(spark, "compact_snapshots", df, ["scraped_date"])
+    """Compact all refresh files into one day-partitioned table and read it back.
+
+    ``masters.detail_master_from_compacted`` takes it in place of these files.
+    """
+    compacted = masters.compact_snapshots(_detail(spark, tables_dir))
+    return _published(spark, "compact_snapshots", compacted, ["scraped_date"]).select(*masters.COMPACT_COLUMNS)
 
 
 def _prior_active(spark: SparkSession, d: str) -> DataFrame:
@@ -308,7 +309,7 @@ def _prior_active(spark: SparkSession, d: str) -> DataFrame:
 
 def daily_new_adverts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the default day: write its four snapshots and return the merged one."""
-    out = work_dir(spark, "daily_snapshots")
+    out = published_dir(spark, "daily_snapshots")
     return daily.daily_snapshots(spark, _listing(spark, tables_dir), _detail(spark, tables_dir), state.DEFAULT_AS_OF, out)
 
 

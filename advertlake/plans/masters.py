@@ -1,9 +1,9 @@
 """Master tables built from all snapshots, and their incremental loads.
 
-Masters are Parquet tables partitioned by day (and feed for details), so an
-incremental load touches only the days it writes, and readers prune by day.
-A load never overwrites a path that the same plan reads: the only thing read
-from an existing master is its high-water mark, a single date.
+Masters are stored tables partitioned by day (and feed for details), see
+``sources.versions``: a load adds or replaces whole days and leaves the others
+as they are, and readers prune by day. Loads read a master's newest day and,
+to tell new adverts, its keys; snapshots up to that day are not read again.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from advertlake.operators.dedup import first_per_key
 from advertlake.operators.keys import KEYED_LISTING_SQL, keyed_listing
 from advertlake.operators.novelty import NEW_JOBS_COLUMNS, merged_adverts, new_jobs
 from advertlake.operators.sql_fragments import markup_text_sql
+from advertlake.sources import versions
 from advertlake.sources.scans import file_name_pattern, scan_by_file_name
-from advertlake.sources.sinks import read_table, replace_day, write_partitions
 
 LISTING_MASTER_COLUMNS = [
     "snapshot_date", "job_url_hit", "seq", "job_code", "short_job_link", "role", "job_url", "compass", "salary",
@@ -96,55 +96,87 @@ def detail_master(detail_rows: DataFrame) -> DataFrame:
 
 def compact_snapshots(detail_rows: DataFrame) -> DataFrame:
     """All refresh files cleaned and de-duplicated, ready to be written as one day-partitioned table."""
-    return refresh_part(detail_rows).select(*COMPACT_COLUMNS)
+    return refresh_part(detail_rows)
+
+
+def detail_master_from_compacted(spark: SparkSession, compacted_path: str, detail_rows: DataFrame) -> DataFrame:
+    """The detail master, its refresh rows read from the compacted table instead of the scattered files.
+
+    Of ``detail_rows`` only first-seen rows and refresh rows after the
+    compacted table's newest day are used.
+    """
+    compacted = versions.read_table(spark, compacted_path)
+    mark = high_watermark(spark, compacted_path, "scraped_date")
+    newer = (F.col("feed") == "first_seen") | (F.lit(mark is None) | (F.col("scraped_date") > F.lit(mark)))
+    compacted = compacted.withColumn("short_job_link", urls.short_link("job_url_hit"))
+    return detail_master(detail_rows.where(newer)).unionByName(compacted, allowMissingColumns=True)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Write a master partitioned as given, replacing those partitions, and read it back."""
-    write_partitions(df, path, partition_by)
-    return read_table(spark, path, df.schema)
+    """Replace a whole master, partitioned as given, and read it back."""
+    versions.replace_table(df, path, partition_by)
+    return versions.read_table(spark, path)
 
 
 def high_watermark(spark: SparkSession, master_path: str, column: str = "snapshot_date") -> _dt.date | None:
-    """The master's latest day (one scalar read from the partition column)."""
-    row = spark.read.parquet(master_path).agg(F.max(column).alias("d")).first()
-    return None if row is None else row["d"]
+    """The master's latest day."""
+    return versions.read_table(spark, master_path).agg(F.max(column)).first()[0]
 
 
 def not_in_master(spark: SparkSession, master_path: str, keyed: DataFrame) -> DataFrame:
     """Listing rows whose advert key the master lacks; missing keys count as equal."""
-    seen = spark.read.parquet(master_path).select(F.col("advert_key").alias("_seen"))
+    seen = versions.read_table(spark, master_path).select(F.col("advert_key").alias("_seen"))
     return keyed.join(seen, F.col("advert_key").eqNullSafe(F.col("_seen")), "left_anti")
 
 
+def store_listing_snapshots(listing_rows: DataFrame, path: str) -> None:
+    """Store arrived listing rows by day; a day that arrives again replaces the earlier one.
+
+    Loads from this table read only the days they need.
+    """
+    rows = listing_rows.withColumn("snapshot_date", dates.snapshot_date("file_name", "scrap_date"))
+    versions.replace_days(rows, path, "snapshot_date")
+
+
+def listing_since(listing_rows: DataFrame, mark: _dt.date | None, inclusive: bool = False) -> DataFrame:
+    """Listing rows of days after ``mark``, or from it on.
+
+    Rows that are stored by day (``store_listing_snapshots``) are chosen by
+    their partition, so files of earlier days are not opened.
+    """
+    if mark is None:
+        return listing_rows
+    stored = "snapshot_date" in listing_rows.columns
+    day = F.col("snapshot_date") if stored else dates.snapshot_date("file_name", "scrap_date")
+    return listing_rows.where(day >= F.lit(mark) if inclusive else day > F.lit(mark))
+
+
 def append_new_snapshots(spark: SparkSession, master_path: str, listing_rows: DataFrame) -> DataFrame:
-    """Add only listing days after the master's high-water mark; earlier days stay untouched.
+    """Add only listing days after the master's newest one; earlier days are neither read nor changed.
 
-    The new days are written with dynamic partition overwrite, so running
-    the same load twice leaves the master as after the first run. Returns
-    the rows that were loaded.
+    Running the same load twice leaves the master as after the first run.
+    Returns the rows that were loaded.
     """
     mark = high_watermark(spark, master_path)
-    master = listing_master(listing_rows)
-    new = master if mark is None else master.where(F.col("snapshot_date") > F.lit(mark))
-    write_partitions(new, master_path, ["snapshot_date"])
-    loaded = read_table(spark, master_path, master.schema)
+    versions.replace_days(listing_master(listing_since(listing_rows, mark)), master_path, "snapshot_date")
+    loaded = versions.read_table(spark, master_path)
     return loaded if mark is None else loaded.where(F.col("snapshot_date") > F.lit(mark))
 
 
 def replay_last_day(spark: SparkSession, master_path: str, listing_rows: DataFrame) -> DataFrame:
     """Reload the master's newest day as a whole, together with every later day.
 
-    The newest day's partition is replaced, so a changed file for that day
-    is reflected; earlier days are not touched. Returns the rows written.
+    A changed file for that day is reflected, also if it has no rows left;
+    earlier days are neither read nor changed. Returns the rows written.
     """
     mark = high_watermark(spark, master_path)
-    master = listing_master(listing_rows)
-    if mark is not None:
-        replace_day(master, master_path, "snapshot_date", mark)
-    write_partitions(master if mark is None else master.where(F.col("snapshot_date") > F.lit(mark)), master_path, ["snapshot_date"])
-    loaded = read_table(spark, master_path, master.schema)
-    return loaded if mark is None else loaded.where(F.col("snapshot_date") >= F.lit(mark))
+    rows = listing_master(listing_since(listing_rows, mark, inclusive=True))
+    if mark is None:
+        versions.replace_days(rows, master_path, "snapshot_date")
+        return versions.read_table(spark, master_path)
+    versions.replace_days(rows, master_path, "snapshot_date", [mark])
+    versions.replace_days(rows.where(F.col("snapshot_date") > F.lit(mark)), master_path, "snapshot_date")
+    return versions.read_table(spark, master_path).where(F.col("snapshot_date") >= F.lit(mark))
 
 
 def new_jobs_master(listing_rows: DataFrame) -> DataFrame:

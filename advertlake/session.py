@@ -40,6 +40,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/advertlake/{name}/{uuid.uuid4().hex}"
 
 
+def published_dir(spark: SparkSession, name: str) -> str:
+    """The path of a published table, the same in every run, so that a new version replaces the old one."""
+    return f"{checkpoint_dir(spark)}/advertlake/published/{name}"
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the side; otherwise leave it to the planner.
 

@@ -1,49 +1,12 @@
-"""Writers: partitioned snapshots and masters, whole-table publication, CSV reports."""
+"""CSV reports; stored tables are written by ``versions``."""
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
-
-    Dynamic partition overwrite makes a re-run of the same days replace
-    exactly those days, so loads are idempotent; other partitions stay. The
-    ``rebalance`` hint clusters rows by partition value with adaptive
-    execution: a large day is split over several tasks and small days are
-    coalesced, so no day is funnelled through one task and files stay sized.
-    """
-    (
-        df.hint("rebalance", *partition_by)
-        .sortWithinPartitions(*partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def replace_day(df: DataFrame, path: str, column: str, day: str | _dt.date) -> None:
-    """Replace one day of a table partitioned by ``column``, also where ``df`` has no rows left for it."""
-    df.where(F.col(column) == F.lit(day).cast("date")).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day}")
-
-
-def publish_table(df: DataFrame, path: str) -> None:
-    """Replace a whole published table (a state or report table)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a written table back with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def export_csv(df: DataFrame, path: str, placeholder: str = "-") -> None:
     """Write one CSV report with a header: missing text as ``placeholder``, missing numbers and dates empty.
 

@@ -5,7 +5,9 @@ micro-batch: files already read are not read again, and a batch that was
 interrupted is replayed. Each batch of a table writes only its own folder,
 ``epoch=<id>``, which a replay replaces as a whole; what earlier batches wrote
 is never read or moved by a load, so no crash can lose or double it. Readers
-choose among the batches' rows. A table belongs to one checkpoint.
+choose among the rows of the batches. Between runs, ``compact_listing_master``
+and ``compact_state`` merge all batches into one base table, after which
+readers take the base and newer batches only. A table belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 from advertlake.functions import dates, pay
 from advertlake.operators.dedup import first_per_key
 from advertlake.operators.keys import keyed_listing
+from advertlake.sources import versions
 
 MASTER_COLUMNS = ["snapshot_date", "job_url_hit", "seq", "short_job_link", "role", "salary"]
 STATE_COLUMNS = [
@@ -37,7 +40,21 @@ def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_
 
 def write_batch(rows: DataFrame, path: str, epoch_id: int) -> None:
     """Write one micro-batch to its own folder, replacing what an interrupted try left there."""
-    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+    rows.write.mode("overwrite").parquet(f"{path}/batches/epoch={epoch_id}")
+
+
+def _all_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The base table's rows and those of newer batches, with their ``epoch``."""
+    batches, merged = spark.read.parquet(f"{path}/batches"), versions.taken_through(spark, f"{path}/base")
+    if merged is None:
+        return batches
+    return versions.read_table(spark, f"{path}/base").unionByName(batches.where(F.col("epoch") > merged))
+
+
+def _compact(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    newest = spark.read.parquet(f"{path}/batches").agg(F.max("epoch")).first()[0]
+    if newest is not None:
+        versions.replace_table(rows, f"{path}/base", through=newest)
 
 
 def load_listing_batch(batch: DataFrame, master_path: str, epoch_id: int) -> None:
@@ -46,10 +63,18 @@ def load_listing_batch(batch: DataFrame, master_path: str, epoch_id: int) -> Non
     write_batch(first.select(*MASTER_COLUMNS), master_path, epoch_id)
 
 
+def _first_cards(spark: SparkSession, master_path: str) -> DataFrame:
+    return first_per_key(_all_rows(spark, master_path), ["snapshot_date", "job_url_hit"], [F.col("seq")])
+
+
 def read_listing_master(spark: SparkSession, master_path: str) -> DataFrame:
     """The streamed listing master: the first row by seq per (day, clean URL) over all batches."""
-    rows = spark.read.parquet(master_path).select(*MASTER_COLUMNS)
-    return first_per_key(rows, ["snapshot_date", "job_url_hit"], [F.col("seq")])
+    return _first_cards(spark, master_path).select(*MASTER_COLUMNS)
+
+
+def compact_listing_master(spark: SparkSession, master_path: str) -> None:
+    """Merge all batches of the streamed listing master into its base table; run it while no stream writes."""
+    _compact(spark, master_path, _first_cards(spark, master_path))
 
 
 def stream_listing_master(
@@ -146,7 +171,15 @@ def stream_latest_state(
     )
 
 
+def _newest_states(spark: SparkSession, state_path: str) -> DataFrame:
+    return first_per_key(_all_rows(spark, state_path), ["short_job_link"], [F.col("epoch").desc()])
+
+
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The streamed state table: each short link as its newest batch left it."""
-    newest = first_per_key(spark.read.parquet(state_path), ["short_job_link"], [F.col("epoch").desc()])
-    return newest.select(*STATE_COLUMNS)
+    return _newest_states(spark, state_path).select(*STATE_COLUMNS)
+
+
+def compact_state(spark: SparkSession, state_path: str) -> None:
+    """Merge all batches of the streamed state into its base table; run it while no stream writes."""
+    _compact(spark, state_path, _newest_states(spark, state_path))

@@ -11,7 +11,7 @@ from advertlake.functions import dates, urls
 from advertlake.operators import state
 from advertlake.plans import daily, masters, reports
 from advertlake.session import table, work_dir
-from advertlake.sources.sinks import write_partitions
+from advertlake.sources import versions
 from tests.conftest import rows_of_spark
 
 MARK = dt.date(2024, 3, 20)
@@ -25,12 +25,12 @@ def test_append_equals_rebuild_and_is_idempotent(spark, data_root):
     listing = _listing(spark, data_root)
     full = masters.listing_master(listing)
     path = work_dir(spark, "test_append")
-    write_partitions(full.where(F.col("snapshot_date") <= F.lit(MARK)), path, ["snapshot_date"])
+    versions.replace_table(full.where(F.col("snapshot_date") <= F.lit(MARK)), path, ["snapshot_date"])
     first = masters.append_new_snapshots(spark, path, listing)
     assert first.count() == full.where(F.col("snapshot_date") > F.lit(MARK)).count()
     second = masters.append_new_snapshots(spark, path, listing)
     assert second.count() == 0
-    assert rows_of_spark(spark.read.schema(full.schema).parquet(path).select(*full.columns)) == rows_of_spark(full)
+    assert rows_of_spark(versions.read_table(spark, path).select(*full.columns)) == rows_of_spark(full)
 
 
 def test_replay_replaces_the_last_day(spark, data_root):
@@ -38,9 +38,9 @@ def test_replay_replaces_the_last_day(spark, data_root):
     full = masters.listing_master(listing)
     path = work_dir(spark, "test_replay")
     stale = full.where(F.col("snapshot_date") == F.lit(MARK)).withColumn("role", F.lit("stale"))
-    write_partitions(full.where(F.col("snapshot_date") < F.lit(MARK)).unionByName(stale), path, ["snapshot_date"])
+    versions.replace_table(full.where(F.col("snapshot_date") < F.lit(MARK)).unionByName(stale), path, ["snapshot_date"])
     masters.replay_last_day(spark, path, listing.where(F.col("scrap_date") <= F.lit(MARK)))
-    back = spark.read.schema(full.schema).parquet(path).select(*full.columns)
+    back = versions.read_table(spark, path).select(*full.columns)
     assert rows_of_spark(back) == rows_of_spark(full.where(F.col("snapshot_date") <= F.lit(MARK)))
 
 
@@ -51,8 +51,8 @@ def test_daily_snapshots_rerun_is_repeatable(spark, data_root):
     once = rows_of_spark(daily.daily_snapshots(spark, listing, details, "2024-04-30", out))
     twice = rows_of_spark(daily.daily_snapshots(spark, listing, details, "2024-04-30", out))
     assert once == twice
-    days = os.listdir(f"{out}/merged")
-    assert [d for d in days if d.startswith("snapshot_date=")] == ["snapshot_date=2024-04-30"]
+    merged = versions.read_table(spark, f"{out}/merged").select("snapshot_date").distinct()
+    assert [r[0] for r in merged.collect()] == [dt.date(2024, 4, 30)]
 
 
 def test_csv_report_round_trip(spark, data_root):
@@ -95,6 +95,42 @@ def test_masters_extended_by_day_equal_a_rebuild(spark, data_root):
         daily.extend_merged_master(spark, merged, listing.where(dates.snapshot_date("file_name", "scrap_date") <= until), known)
         daily.extend_detail_master(spark, detail, known)
     full = masters.merged_master(listing, details)
-    assert rows_of_spark(spark.read.parquet(merged).select(*full.columns)) == rows_of_spark(full)
+    assert rows_of_spark(versions.read_table(spark, merged).select(*full.columns)) == rows_of_spark(full)
     full = masters.detail_master(details).select(*masters.DETAIL_MASTER_COLUMNS)
-    assert rows_of_spark(spark.read.parquet(detail).select(*full.columns)) == rows_of_spark(full)
+    assert rows_of_spark(versions.read_table(spark, detail).select(*full.columns)) == rows_of_spark(full)
+
+
+def test_loads_open_no_file_of_loaded_days(spark, data_root):
+    listing = _listing(spark, data_root)
+    full = masters.listing_master(listing)
+    path, arrivals = work_dir(spark, "test_skip"), work_dir(spark, "test_skip_arrivals")
+    versions.replace_table(full.where(F.col("snapshot_date") <= F.lit(MARK)), path, ["snapshot_date"])
+    masters.store_listing_snapshots(listing, arrivals)
+    for folder, _, files in os.walk(arrivals):
+        if folder.endswith(f"snapshot_date={MARK - dt.timedelta(days=1)}"):
+            for name in files:  # no valid Parquet file any more
+                os.remove(os.path.join(folder, f".{name}.crc")) if os.path.exists(os.path.join(folder, f".{name}.crc")) else None
+                open(os.path.join(folder, name), "w").close()
+    arrived = versions.read_table(spark, arrivals)
+    assert "snapshot_date" in masters.listing_since(arrived, MARK)._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
+    masters.append_new_snapshots(spark, path, arrived)
+    assert rows_of_spark(versions.read_table(spark, path).select(*full.columns)) == rows_of_spark(full)
+
+
+def test_compacted_refresh_rows_stand_in_for_their_files(spark, data_root):
+    details = table(spark, f"{data_root}/sf0.001", "detail_rows")
+    path, mark = work_dir(spark, "test_compacted"), F.lit(dt.date(2024, 4, 10))
+    compacted = masters.compact_snapshots(details.where(F.col("scraped_date") <= mark))
+    versions.replace_table(compacted, path, ["scraped_date"])
+    later = details.where((F.col("feed") == "first_seen") | (F.col("scraped_date") > mark))
+    rebuilt = masters.detail_master_from_compacted(spark, path, later).select(*masters.DETAIL_MASTER_COLUMNS)
+    assert rows_of_spark(rebuilt) == rows_of_spark(masters.detail_master(details).select(*masters.DETAIL_MASTER_COLUMNS))
+
+
+def test_new_jobs_master_extended_twice_equals_a_rebuild(spark, data_root):
+    listing, path = _listing(spark, data_root), work_dir(spark, "test_extend_new")
+    until = listing.where(dates.snapshot_date("file_name", "scrap_date") <= F.lit(MARK))
+    for rows in (until, listing, listing):
+        daily.extend_new_jobs_master(spark, path, rows)
+    full = masters.new_jobs_master(listing)
+    assert rows_of_spark(versions.read_table(spark, path).select(*full.columns)) == rows_of_spark(full)

@@ -31,3 +31,18 @@ def test_state_is_that_of_the_newest_batch(spark):
     streaming.write_batch(spark.createDataFrame([row("a", "Porter", 1), row("b", "Nurse", 1)], schema), path, 0)
     streaming.write_batch(spark.createDataFrame([row("a", "Head Porter", 2)], schema), path, 1)
     assert {(r["short_job_link"], r["role"]) for r in streaming.read_state(spark, path).collect()} == {("a", "Head Porter"), ("b", "Nurse")}
+
+
+def test_compacted_batches_read_as_before(spark, data_root):
+    rows = table(spark, f"{data_root}/sf0.001", "listing_rows")
+    path = work_dir(spark, "test_stream_compact")
+    streaming.load_listing_batch(rows.where("seq % 3 = 0"), path, 0)
+    streaming.load_listing_batch(rows.where("seq % 3 = 1"), path, 1)
+    before = rows_of_spark(streaming.read_listing_master(spark, path))
+    streaming.compact_listing_master(spark, path)
+    assert rows_of_spark(streaming.read_listing_master(spark, path)) == before
+    streaming.load_listing_batch(rows.where("seq % 3 = 2"), path, 2)
+    streaming.compact_listing_master(spark, path)
+    whole = work_dir(spark, "test_stream_at_once")
+    streaming.load_listing_batch(rows, whole, 0)
+    assert rows_of_spark(streaming.read_listing_master(spark, path)) == rows_of_spark(streaming.read_listing_master(spark, whole))
