@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from advertlake.operators import (
-    classify, dedup, fetch, history, keys, legacy, lifecycle, novelty, selection, state, taxonomy, values,
+    audit, changes, classify, dedup, fetch, history, keys, legacy, lifecycle, market, novelty, readvertised, selection, state, taxonomy, values,
 )
 from advertlake.sources import pages, scans, versions
 from advertlake.plans import daily, masters, reports
@@ -241,15 +241,12 @@ def listing_snapshot_from_pages_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def extract_page_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of result pages read from each stored result page."""
-    return pages.page_counts(_raw_pages(spark, tables_dir))
+    return pages.page_counts(_raw_pages(spark, tables_dir)).select("fetch_id", "page_count")
 
 
 def page_frontier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result-page URLs to fetch per crawl day."""
-    raw = _raw_pages(spark, tables_dir)
-    counts = pages.page_counts(raw)
-    days = scans.scan_raw_pages(raw, "listing").select("fetch_id", "fetch_date")
-    return fetch.page_frontier(counts.join(days, "fetch_id"))
+    return fetch.page_frontier(pages.page_counts(_raw_pages(spark, tables_dir)))
 
 
 def extract_person_spec_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,3 +403,59 @@ def weekly_profession_demand_job(spark: SparkSession, tables_dir: str) -> DataFr
 def closing_date_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing dates moved while listed, per profession and employer."""
     return lifecycle.closing_date_changes(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def readvertised_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts advertised again within 28 days, published with a summary per profession."""
+    listing, sheets = _listing(spark, tables_dir), _taxonomy(spark, tables_dir)
+    found = _published(spark, "readvertised_posts", readvertised.readvertised_posts(listing, sheets))
+    _published(spark, "readvertised_by_profession", readvertised.readvertised_by_profession(listing, sheets, found))
+    return found
+
+
+def advert_page_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of every field of the advert pages between successive reads."""
+    return changes.advert_page_changes(_detail(spark, tables_dir))
+
+
+def advert_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each advert's card stayed the same."""
+    return changes.advert_versions(_listing(spark, tables_dir))
+
+
+def active_jobs_changes_job(
+    spark: SparkSession, tables_dir: str, previous: str = "2024-04-29", as_of: str = state.DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish the open adverts of ``as_of`` and return how they differ from those of ``previous``."""
+    listing, details = _listing(spark, tables_dir), _detail(spark, tables_dir)
+    older = _published(spark, "active_jobs", state.active_jobs(listing, details, previous))
+    newer = _published(spark, "active_jobs", state.active_jobs(listing, details, as_of))
+    return changes.active_jobs_changes(older, newer)
+
+
+def band_pay_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertised yearly pay per pay band and week, against the band's usual range."""
+    return market.band_pay_spread(_listing(spark, tables_dir), _detail(spark, tables_dir))
+
+
+def vacancies_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open adverts on the default run date per postcode area and profession."""
+    active = state.active_jobs(_listing(spark, tables_dir), _detail(spark, tables_dir))
+    return market.vacancies_by_area(active, _taxonomy(spark, tables_dir))
+
+
+def requirements_by_profession_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What employers ask for, per profession."""
+    return market.requirements_by_profession(_detail(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def unclassified_title_phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of titles without a profession, to extend the keyword sheets."""
+    return market.unclassified_title_phrases(_listing(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def daily_snapshot_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit every listing day; rows without a link go to a table of their own."""
+    listing = _listing(spark, tables_dir)
+    _published(spark, "listing_quarantine", audit.without_link(listing))
+    return audit.daily_snapshot_audit(listing)

@@ -80,7 +80,7 @@ SNAPSHOT_COLUMNS = [
     "scrap_date", "short_job_link", "job_code", "job_url_hit", "role", "job_url", "compass", "salary", *CARD_DATA_TEST,
     "page_number", "url_hit",
 ]
-PAGE_COUNT_SCHEMA = StructType([StructField("fetch_id", LongType()), StructField("pagination_text", _S)])
+PAGE_COUNT_SCHEMA = StructType([StructField("fetch_id", LongType()), StructField("fetch_date", DateType()), StructField("pagination_text", _S)])
 DETAIL_RAW_FIELDS = (
     "job_title", "job_description", *TEXT_IDS, "reference_primary", "reference_secondary",
     "disclosure_and_barring_service_check", *EMPLOYER_IDS, "contact_block", *CONTACT_IDS,
@@ -119,15 +119,15 @@ def _cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _page_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for fetch_id, page in zip(batch["fetch_id"], batch["html"]):
+        for fetch_id, fetch_date, page in zip(batch["fetch_id"], batch["fetch_date"], batch["html"]):
             root = html.parse(page)
             found = None
             for ul in root.find_all("ul", PAGINATION_LIST_CLASSES):
                 found = ul.find("a", PAGINATION_LINK_CLASSES)
                 if found is not None:
                     break
-            out.append({"fetch_id": fetch_id, "pagination_text": html.text_of(found)})
-        yield pd.DataFrame(out, columns=["fetch_id", "pagination_text"])
+            out.append({"fetch_id": fetch_id, "fetch_date": fetch_date, "pagination_text": html.text_of(found)})
+        yield pd.DataFrame(out, columns=["fetch_id", "fetch_date", "pagination_text"])
 
 
 def _detail_row(fetch_id: int, url: str, fetch_date, page: str) -> dict:
@@ -209,19 +209,19 @@ def listing_snapshot(raw_pages: DataFrame) -> DataFrame:
 
 
 def page_counts(raw_pages: DataFrame) -> DataFrame:
-    """Number of result pages read from each stored result page.
+    """Number of result pages read from each stored result page, with the day of its fetch.
 
     The integer after the last ``of `` in the first pagination link; NULL
     when there is no link or no integer follows.
     """
     ship_package(raw_pages.sparkSession)
-    pages = scan_raw_pages(raw_pages, "listing").select("fetch_id", "html")
+    pages = scan_raw_pages(raw_pages, "listing").select("fetch_id", "fetch_date", "html")
     raw = pages.mapInPandas(_page_counts, PAGE_COUNT_SCHEMA)
     t = F.col("pagination_text")
     tail = F.substring_index(t, "of ", -1)
     digits = F.nullif(F.regexp_extract(tail, r"^(\d+)", 1), F.lit(""))
     count = F.when(t.contains("of "), digits.try_cast("int"))
-    return raw.select("fetch_id", count.alias("page_count"))
+    return raw.select("fetch_id", "fetch_date", count.alias("page_count"))
 
 
 def raw_details(raw_pages: DataFrame) -> DataFrame:

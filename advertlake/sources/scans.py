@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from advertlake.functions import dates
 
@@ -17,10 +19,14 @@ DETAIL_FILE_STEMS = ("job_information_updated", "jd_page_for_new_job")
 
 
 def scan_csv_table(
-    spark: SparkSession, path: str, schema: StructType, with_position: bool = False, glob: str | None = None
+    spark: SparkSession, path: str | list[str], schema: StructType, with_position: bool = False, glob: str | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV snapshot files with a header row; quoted fields may span lines and quotes are doubled.
 
+    With ``line_end``, only it ends a row, and line ends inside fields stay as
+    they are; otherwise it is found out, and those inside fields are unified.
+
     The header must name the schema's columns in order: a file whose header
     differs fails the scan instead of having its columns silently swapped.
     ``glob`` keeps only files whose names match it, searching ``path``
@@ -35,6 +41,8 @@ def scan_csv_table(
         .option("escape", '"')
         .option("enforceSchema", False)
     )
+    if line_end:
+        reader = reader.option("lineSep", line_end)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     df = reader.csv(path)
@@ -64,6 +72,35 @@ def scan_snapshot_folder(
     return union_snapshots(frames)
 
 
+def csv_layouts(spark: SparkSession, folder: str) -> dict[tuple[tuple[str, ...], str | None], list[str]]:
+    """The CSV files under ``folder`` by the columns that their first line names and the line end, if it is a line feed."""
+    lines = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    placed = lines.select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")
+    )
+    first = placed.groupBy("file").agg(F.min_by("value", F.struct("block", "at")).alias("header"))
+    found: dict[tuple[tuple[str, ...], str | None], list[str]] = {}
+    for file, header in sorted(first.collect()):
+        columns = next(csv.reader([header.removeprefix("\ufeff").rstrip("\r")]))
+        found.setdefault((tuple(columns), None if header.endswith("\r") else "\n"), []).append(unquote(file))
+    return found
+
+
+def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV file under ``folder`` as text columns, whatever columns each file has, in any order.
+
+    Files are grouped by header, each group is one scan, and the scans are
+    united by column name. Empty fields are NULL; other text stays as it is.
+    """
+    frames = []
+    for (columns, line_end), files in csv_layouts(spark, folder).items():
+        rows = scan_csv_table(spark, files, StructType([StructField(c, StringType()) for c in columns]), line_end=line_end)
+        frames.append(rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]))
+    if not frames:
+        raise FileNotFoundError(f"no CSV files under {folder}")
+    return union_snapshots(frames)
+
+
 SCAN_RAW_PAGES_SQL = "SELECT fetch_id, url, kind, fetch_date, html FROM raw_pages WHERE status = 200"
 
 SCAN_BY_FILE_NAME_SQL = r"""

@@ -26,9 +26,9 @@ NEWER_ROWS = [
 ]
 
 
-def _write(folder: str, name: str, header: list[str], rows: list[tuple]) -> None:
+def _write(folder: str, name: str, header: list[str], rows: list[tuple], end: str = "\r\n") -> None:
     with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as f:
-        w = csv.writer(f, quoting=csv.QUOTE_MINIMAL)
+        w = csv.writer(f, quoting=csv.QUOTE_MINIMAL, lineterminator=end)
         w.writerow(header)
         w.writerows(rows)
 
@@ -62,3 +62,13 @@ def test_wrong_layout_fails_instead_of_shifting_columns(spark, folder):
     df = scans.scan_snapshot_folder(spark, folder, {"*.csv": NEWER})
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_files_of_any_layout_are_read_by_their_header(spark):
+    folder = tempfile.mkdtemp(prefix="advertlake-csv-")
+    _write(folder, "a (1).csv", ["title", "keyword", "salary"], [(" Porter ", "", '1,5 "net"'), ("Two\nlines\r\nand more", "x", "-")], end="\n")
+    _write(folder, "b.csv", ["salary", "title"], [("2", "Nurse")])
+    found = scans.scan_csv_folder(spark, folder)
+    assert set(found.columns) == {"title", "keyword", "salary"}
+    got = {tuple(r) for r in found.select("title", "keyword", "salary").collect()}
+    assert got == {(" Porter ", None, '1,5 "net"'), ("Two\nlines\r\nand more", "x", "-"), ("Nurse", None, "2")}

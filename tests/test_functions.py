@@ -107,3 +107,16 @@ def test_description_flattened(spark):
 
 def test_capitalise_list(spark):
     assert _one(spark, ["health care assistant, hca", None], text.capitalise_list) == ["Health care assistant, Hca", None]
+
+
+def test_page_parameter_is_what_follows_the_last_one(spark):
+    assert _one(spark, ["/search?page=1&page=23", "/search", None], urls.page_param) == ["23", "/search", None]
+
+
+def test_garbled_markers_are_removed_inside_texts(spark):
+    assert _one(spark, ["  Ward \u00acSister ", "\u00c4\u00ec", None], text.clean_text) == ["Ward Sister", "", None]
+
+
+def test_snapshot_dates_come_with_or_without_a_time(spark):
+    values = ["2024-03-05", " 2024-03-05 00:00:00", "2024-03-05T10:30:00", "2024-02-30", "5 March", None]
+    assert _one(spark, values, dates.parse_iso_date) == [dt.date(2024, 3, 5)] * 3 + [None] * 3
