@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from advertlake.operators import (
-    audit, changes, classify, dedup, fetch, history, keys, legacy, lifecycle, market, novelty, readvertised, selection, state, taxonomy, values,
+    audit, changes, classify, dedup, fetch, history, keys, legacy, lifecycle, market, novelty, privacy, readvertised, selection, state, taxonomy, values,
 )
 from advertlake.sources import pages, scans, versions
 from advertlake.plans import daily, masters, reports
@@ -459,3 +459,19 @@ def daily_snapshot_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = _listing(spark, tables_dir)
     _published(spark, "listing_quarantine", audit.without_link(listing))
     return audit.daily_snapshot_audit(listing)
+
+
+ERASED_COLUMNS = [
+    "seq", "feed", "scraped_date", "short_job_link", "erased", "contact_person_position", *privacy.CONTACT_COLUMNS, *privacy.TEXT_COLUMNS,
+]
+
+
+def erase_old_contacts_job(spark: SparkSession, tables_dir: str, keep_from: str = "2024-04-01") -> DataFrame:
+    """Replace the detail master by one without contact persons of adverts no longer listed from a day on.
+
+    Earlier versions of the master keep them until the folders that
+    ``versions.unused_folders`` names are removed.
+    """
+    full = _published(spark, "detail_master_with_texts", masters.detail_master(_detail(spark, tables_dir)), ["scraped_date", "feed"])
+    cleaned = privacy.erase_old_contacts(full, _listing(spark, tables_dir), keep_from)
+    return _published(spark, "detail_master_with_texts", cleaned, ["scraped_date", "feed"]).select(*ERASED_COLUMNS)

@@ -97,16 +97,21 @@ def last_detail_per_day(detail_rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["scraped_date", "short_job_link"], [F.col("seq").desc()])
 
 
-def active_jobs(listing_rows: DataFrame, detail_rows: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Open adverts on ``as_of`` with their latest description, employer and contact details.
+def active_with_details(state_rows: DataFrame, detail_rows: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The open adverts of ``latest_state`` rows with their latest description, employer and contact details.
 
     The detail side is reduced to one row per short link before the join, so
     the left join keeps exactly one row per open advert.
     """
-    state = latest_state(listing_rows, as_of).where(F.col("active_inactive") == "active")
     detail_cols = ["seq", "feed", "scraped_date", "job_url_hit", "job_url", *DETAIL_COLUMNS]
     details = latest_detail(detail_rows.select(*detail_cols), as_of).select("short_job_link", *DETAIL_COLUMNS)
-    return state.join(details, "short_job_link", "left").select(*STATE_COLUMNS, *DETAIL_COLUMNS)
+    active = state_rows.where(F.col("active_inactive") == "active")
+    return active.join(details, "short_job_link", "left").select(*STATE_COLUMNS, *DETAIL_COLUMNS)
+
+
+def active_jobs(listing_rows: DataFrame, detail_rows: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open adverts on ``as_of`` with their latest details."""
+    return active_with_details(latest_state(listing_rows, as_of), detail_rows, as_of)
 
 
 def active_count(listing_rows: DataFrame) -> DataFrame:

@@ -39,6 +39,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(log_entries(spark, path))
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of earlier writes that the table no longer reads; what was replaced is still in them until they are removed."""
+    entries = log_entries(spark, path)
+    return [f"{path}/rows/{folder}" for folder in sorted({e["folder"] for e in entries} - set(_current(entries)))]
+
+
+def _current(entries: list[Row]) -> dict[str, list[dt.date | None]]:
+    """The folders in use, each with the days read from it; no day stands for all that no later folder replaced."""
+    start = max((i for i, e in enumerate(entries) if e["day"] is None), default=0)
+    folders: dict[str, list[dt.date | None]] = {}
+    for day, entry in {e["day"]: e for e in entries[start:]}.items():
+        folders.setdefault(entry["folder"], []).append(day)
+    return folders
+
+
 def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
     """Write rows to a new folder; large days are split over several tasks and small ones share files' tasks."""
     folder = f"write=w{uuid.uuid4().hex}"
@@ -95,16 +110,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not entries:
         raise FileNotFoundError(f"no table was written at {path}")
     schema = StructType.fromJson(json.loads(entries[-1]["columns"]))
-    start = max((i for i, e in enumerate(entries) if e["day"] is None), default=0)
-    newest = {e["day"]: e for e in entries[start:]}
-    folders: dict[str, list[dt.date | None]] = {}
-    for day, entry in newest.items():
-        folders.setdefault(entry["folder"], []).append(day)
+    folders = _current(entries)
+    replaced = [day for days in folders.values() for day in days if day is not None]
     reader = spark.read.schema(schema).option("basePath", f"{path}/rows")
     rows = reader.parquet(*[f"{path}/rows/{folder}" for folder in folders])
     # Without any row in them, the folders name no columns to filter on.
-    if (len(newest) > 1 or None not in newest) and "write" in rows.columns:
-        day, replaced = F.col(entries[-1]["day_column"]), [d for d in newest if d is not None]
+    if replaced and "write" in rows.columns:
+        day = F.col(entries[-1]["day_column"])
         current = F.lit(False)
         for folder, days in folders.items():
             inside = ~F.coalesce(day.isin(replaced), F.lit(False)) if None in days else day.isin(days)

@@ -134,3 +134,17 @@ def test_new_jobs_master_extended_twice_equals_a_rebuild(spark, data_root):
         daily.extend_new_jobs_master(spark, path, rows)
     full = masters.new_jobs_master(listing)
     assert rows_of_spark(versions.read_table(spark, path).select(*full.columns)) == rows_of_spark(full)
+
+
+def test_daily_run_over_two_days_equals_one_from_scratch(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    listing, details, pages, sheets = (table(spark, folder, n) for n in ("listing_rows", "detail_rows", "raw_pages", "taxonomy"))
+    step, fresh = work_dir(spark, "test_run"), work_dir(spark, "test_run_fresh")
+    daily.daily_run(spark, listing, details, pages, sheets, "2024-04-29", step)
+    report = daily.daily_run(spark, listing, details, pages, sheets, "2024-04-30", step)
+    assert rows_of_spark(report) == rows_of_spark(daily.daily_run(spark, listing, details, pages, sheets, "2024-04-30", fresh))
+    for name in ("masters/listing", "masters/new_jobs", "masters/merged", "masters/details", "published/active_jobs"):
+        one, other = versions.read_table(spark, f"{step}/{name}"), versions.read_table(spark, f"{fresh}/{name}")
+        assert rows_of_spark(one) == rows_of_spark(other.select(*one.columns)), name
+    today = versions.read_table(spark, f"{step}/snapshots/merged").where("snapshot_date = '2024-04-30'")
+    assert rows_of_spark(today) == rows_of_spark(daily.novelty.daily_new_adverts(listing, details, "2024-04-30").select(*today.columns))
