@@ -36,6 +36,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 # Elements that end where the next one of their kind begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NAME = re.compile(r"[a-z]+")
+# Words that may stand beside them in a longer name: ``site-nav`` is a menu, ``related-work`` and ``long-form`` are not.
+PLACE_NAMES = frozenset("area bar block bottom box container content inner items left links list main outer page right section site slot top unit user wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Page(NamedTuple):
@@ -45,6 +48,12 @@ class Page(NamedTuple):
     places: list[int]
 
 
+def tells_other_text(names: str) -> bool:
+    """Whether one of an element's names says that it holds no main text; all words of a name must agree."""
+    words = (set(NAME.findall(name)) for name in names.lower().split())
+    return any(own & SKIPPED_NAMES and own <= SKIPPED_NAMES | PLACE_NAMES for own in words)
+
+
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -76,12 +85,13 @@ class _Blocks(HTMLParser):
                 if self.open[depth][0] not in INLINE:
                     break
         skipped, place = self._state()
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in NAME.findall(value.lower())}
+        # Inside an article, an id is a place to link to.
+        names = " ".join(value for key, value in attrs if value and (key in ("class", "role") or (key == "id" and not place)))
         skipped = skipped or tag in SKIPPED or (tag == "header" and not place)
-        if tag not in ("html", "body", "article", "main"):
-            skipped = skipped or bool(names & SKIPPED_NAMES)
+        if tag not in ("html", "body", "article", "main") and tag not in HEADINGS:
+            skipped = skipped or tells_other_text(names)
         elif tag == "article":
-            skipped = skipped or bool(names & {"comment", "comments", "reply"})
+            skipped = skipped or bool(set(NAME.findall(names.lower())) & {"comment", "comments", "reply"})
         place = max(place, {"article": 2, "main": 1}.get(tag, 0))
         self.open.append((tag, skipped, place))
 

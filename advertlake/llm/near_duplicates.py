@@ -42,7 +42,7 @@ class Shingles:
 
     def __init__(self, width: int):
         self.width = width
-        self.hashes = WordMap(xxhash.xxh3_64_intdigest, 1_000_000)
+        self.hashes = WordMap(xxhash.xxh3_64_intdigest, 300_000)
 
     def of(self, text: bytes) -> np.ndarray:
         parts = [np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words)) for words in word_chunks(text.lower())]
@@ -172,6 +172,7 @@ def similar_components(
         rows.select("text").mapInArrow(rarest, columns).repartition("h").sortWithinPartitions("h", "c")
         .mapInArrow(shared, columns).write.parquet(f"{folder}/columns")
     )
+    frequency.unpersist()
     incidence = spark.read.parquet(f"{folder}/columns")
 
     def fits(a: Column, b: Column) -> Column:
@@ -269,4 +270,5 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
     sets = texts.mapInArrow(members, "c long, members binary").dropDuplicates(["c"])
     joined = pairs.join(sets.withColumnsRenamed({"c": "b", "members": "of_b"}), "b").join(sets.withColumnsRenamed({"c": "a", "members": "of_a"}), "a")
     joined.select("a", "b", "of_a", "of_b").mapInArrow(overlap, "a long, b long").write.parquet(f"{folder}/links")
+    shared.unpersist()
     return spark.read.parquet(f"{folder}/links")

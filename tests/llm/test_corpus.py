@@ -212,3 +212,13 @@ def test_words_late_in_a_run_without_spaces_are_decoded(insults, mark):
         run = mark.join(["garden", "music"] * many)
         assert insults.score(f"{run}{mark}1d10t".encode()) > 0.7
         assert insults.score(run.encode()) < 0.7
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article><h2 id="how-to-search">How</h2><p>Look.</p></article>', "How\nLook."),
+    ('<article><div class="long-form"><p>A story.</p></div></article>', "A story."),
+    ('<body><section id="related-work"><p>Earlier work.</p></section><div class="site-nav">Menu</div><div class="cookie-notice">Yes</div></body>', "Earlier work."),
+    ('<article><section id="notice"><p>Notice this.</p></section><div class="share-links">Share</div></article>', "Notice this."),
+])
+def test_names_that_only_mention_a_menu_or_form_keep_their_text(html, text):
+    assert "\n".join(main_text.page_blocks(html).blocks) == text
