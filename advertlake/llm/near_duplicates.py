@@ -42,7 +42,7 @@ class Shingles:
 
     def __init__(self, width: int):
         self.width = width
-        self.hashes = WordMap(xxhash.xxh3_64_intdigest, 300_000)
+        self.hashes = WordMap(xxhash.xxh3_64_intdigest, 100_000)
 
     def of(self, text: bytes) -> np.ndarray:
         parts = [np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words)) for words in word_chunks(text.lower())]
