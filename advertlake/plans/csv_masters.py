@@ -7,29 +7,32 @@ without a time.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from advertlake.functions import dates
 from advertlake.plans import masters
 from advertlake.sources import scans
 
-LISTING_TYPES = StructType.fromDDL(
-    "seq bigint, file_name string, scrap_date date, role string, job_url string, compass string, salary string, closing_date string, "
-    "employment_type string, working_pattern string, page_number int, url_hit string, keyword string"
-)
-DETAIL_TYPES = StructType.fromDDL(
-    "seq bigint, file_name string, feed string, scraped_date date, job_url_hit string, job_url string, job_title string, "
-    "job_reference_number string, band string, employer_name string, job_description string"
-)
+LISTING_TYPES = {
+    "seq": "bigint", "file_name": "string", "scrap_date": "date", "role": "string", "job_url": "string", "compass": "string",
+    "salary": "string", "closing_date": "string", "employment_type": "string", "working_pattern": "string", "page_number": "int",
+    "url_hit": "string", "keyword": "string",
+}
+DETAIL_TYPES = {
+    "seq": "bigint", "file_name": "string", "feed": "string", "scraped_date": "date", "job_url_hit": "string",
+    "job_url": "string", "job_title": "string", "job_reference_number": "string", "band": "string", "employer_name": "string",
+    "job_description": "string",
+}
 MASTER_COLUMNS = [
     "master", "seq", "snapshot_date", "job_url_hit", "short_job_link", "title", "salary", "closing_date", "job_description",
     "job_reference_number",
 ]
 
 
-def typed(rows: DataFrame, columns: StructType) -> DataFrame:
+def typed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Text columns read as the declared types; a column that no file has is NULL, and bad values are NULL."""
 
     def read(name: str, kind: str) -> Column:
@@ -37,7 +40,7 @@ def typed(rows: DataFrame, columns: StructType) -> DataFrame:
             return F.lit(None).cast(kind)
         return dates.parse_iso_date(name) if kind == "date" else F.col(name).try_cast(kind)
 
-    return rows.select(*[read(f.name, f.dataType.simpleString()).alias(f.name) for f in columns])
+    return rows.select(*[read(name, kind).alias(name) for name, kind in columns.items()])
 
 
 def masters_from_csv(spark: SparkSession, listing_folder: str, detail_folder: str, out_dir: str) -> DataFrame:
