@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -106,11 +107,11 @@ def test_loads_open_no_file_of_loaded_days(spark, data_root):
     path, arrivals = work_dir(spark, "test_skip"), work_dir(spark, "test_skip_arrivals")
     versions.replace_table(full.where(F.col("snapshot_date") <= F.lit(MARK)), path, ["snapshot_date"])
     masters.store_listing_snapshots(listing, arrivals)
-    for folder, _, files in os.walk(arrivals):
-        if folder.endswith(f"snapshot_date={MARK - dt.timedelta(days=1)}"):
-            for name in files:  # no valid Parquet file any more
-                os.remove(os.path.join(folder, f".{name}.crc")) if os.path.exists(os.path.join(folder, f".{name}.crc")) else None
-                open(os.path.join(folder, name), "w").close()
+    old = list(pathlib.Path(arrivals).glob(f"rows/*/snapshot_date={MARK - dt.timedelta(days=1)}/*.parquet"))
+    assert old
+    for file in old:
+        file.write_text("no Parquet file any more")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
     arrived = versions.read_table(spark, arrivals)
     assert "snapshot_date" in masters.listing_since(arrived, MARK)._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
     masters.append_new_snapshots(spark, path, arrived)
