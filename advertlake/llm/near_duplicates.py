@@ -35,6 +35,8 @@ CELLS, PARTS = 1 << 20, 16
 MARKS = 1 << 23
 # Longs that hold the parities of a set's n-grams in as many cells as they have bits.
 PARITIES = [f"s{i}" for i in range(16)]
+# Classes of columns; similar sets nearly always share the least column of one of them.
+LEAST = [f"m{i}" for i in range(8)]
 
 
 class Shingles:
@@ -178,15 +180,19 @@ def similar_components(
     def fits(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    # Sets that stand in a shared column, each once, with their parities.
-    sketches = described.where("n > 0").select("c", "n", *PARITIES).join(incidence.select("c").distinct(), "c", "left_semi").dropDuplicates(["c"])
+    # Sets that stand in a shared column, each once, with their parities and the least of their columns in each class.
+    least = [F.min(F.when(F.pmod("h", F.lit(len(LEAST))) == i, F.col("h"))).alias(name) for i, name in enumerate(LEAST)]
+    sketches = described.where("n > 0").select("c", "n", *PARITIES).dropDuplicates(["c"]).join(incidence.groupBy("c").agg(*least), "c")
     sketches.write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
-    # One partner for each row of a column, then whatever pairs its links leave open.
-    first = incidence.groupBy("h").agg(F.min(F.struct("c", "n")).alias("p"))
-    pairs = incidence.join(first, "h").where((F.col("c") != F.col("p.c")) & fits(F.col("n"), F.col("p.n")))
-    pairs = pairs.select(F.col("p.c").alias("a"), F.col("c").alias("b")).distinct()
+    # Two partners for each row of a column, then whatever pairs their links leave open. One partner is the same in
+    # most columns of a group of near copies; the other differs from column to column, so that members which are too
+    # far from the first still meet others.
+    one = F.struct("c", "n")
+    partners = incidence.groupBy("h").agg(F.array(F.min(one), F.min_by(one, F.xxhash64("h", "c"))).alias("p"))
+    pairs = incidence.join(partners, "h").select("c", "n", F.explode(F.array_distinct("p")).alias("p")).where((F.col("c") != F.col("p.c")) & fits(F.col("n"), F.col("p.n")))
+    pairs = pairs.select(F.least("p.c", "c").alias("a"), F.greatest("p.c", "c").alias("b")).distinct()
     pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.c")).join(sketches.alias("y"), F.col("b") == F.col("y.c"))
     links = similar_pairs(rows.select("text"), pairs.where(_may_reach(percent, "x", "y")).select("a", "b"), width, percent, f"{folder}/first")
     parts = connected_components(links)
@@ -197,17 +203,13 @@ def similar_components(
     open_rows = known.join(largest.select("h", F.col("m.k").alias("m")), "h").join(sketches, "c")
     left, right = open_rows.where("k <> m").alias("l"), open_rows.alias("r")
     once = (F.col("r.k") == F.col("r.m")) | (F.col("l.c") < F.col("r.c"))
+    # Of the columns that two sets share, the first class whose least column they share stands for all.
+    here = F.coalesce(*[F.when(F.col(f"l.{name}") == F.col(f"r.{name}"), F.col(f"l.{name}")) for name in LEAST], "l.h") == F.col("l.h")
     rest = left.join(
         right,
-        (F.col("l.h") == F.col("r.h")) & (F.col("l.k") != F.col("r.k")) & once & fits(F.col("l.n"), F.col("r.n")) & _may_reach(percent, "l", "r"),
+        (F.col("l.h") == F.col("r.h")) & (F.col("l.k") != F.col("r.k")) & once & here & fits(F.col("l.n"), F.col("r.n")) & _may_reach(percent, "l", "r"),
     )
-    # Each column a pair shares is one row here. N-grams it shares beyond these columns are among the rest of one
-    # of the sets, all but the rarest, of which there are less than the threshold's part of the larger set.
-    rest = rest.groupBy(F.least("l.c", "r.c").alias("a"), F.greatest("l.c", "r.c").alias("b")).agg(
-        F.count("*").alias("columns"), F.max(F.greatest("l.n", "r.n")).alias("larger"), F.max(F.col("l.n") + F.col("r.n")).alias("both")
-    )
-    beyond = F.ceil(F.col("larger") * percent / 100) - 1
-    rest = rest.where((F.col("columns") + beyond) * (100 + percent) >= F.col("both") * percent).select("a", "b")
+    rest = rest.select(F.least("l.c", "r.c").alias("a"), F.greatest("l.c", "r.c").alias("b")).distinct()
     rest = rest.join(spark.read.parquet(f"{folder}/first/pairs"), ["a", "b"], "left_anti")
     more = similar_pairs(rows.select("text"), rest, width, percent, f"{folder}/rest")
     if not more.isEmpty():
