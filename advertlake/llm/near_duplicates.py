@@ -9,7 +9,7 @@ sizes, their count of shared columns or the parities of their n-grams rule out
 the threshold; the whole overlap of the others is counted. All bounds are exact.
 
 Equal sets are one row of the matrix. In large groups of near copies each
-member is first compared with one other per n-gram; what links then stand
+member is first compared with a few others per n-gram; what links then stand
 between members needs no further comparison, as only components are asked for.
 """
 
@@ -37,6 +37,8 @@ MARKS = 1 << 23
 PARITIES = [f"s{i}" for i in range(16)]
 # Classes of columns; similar sets nearly always share the least column of one of them.
 LEAST = [f"m{i}" for i in range(8)]
+# Members of a column's largest component that each row outside it meets before all open pairs are compared.
+PARTNERS = 8
 
 
 class Shingles:
@@ -68,6 +70,11 @@ def _digest(own: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(own.tobytes()) & (1 << 63) - 1
 
 
+def _text_digest(text: bytes) -> int:
+    """Number of a text, which tells whether its set is needed without building it."""
+    return xxhash.xxh3_64_intdigest(text) & (1 << 63) - 1
+
+
 def _parities(own: np.ndarray) -> np.ndarray:
     """Whether each cell holds an odd number of n-grams; two sets differ in at least as many n-grams as cells."""
     cells = 64 * len(PARITIES)
@@ -101,26 +108,27 @@ def similar_components(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, cells = Shingles(width), np.zeros(CELLS, np.int32)
-        names = ["id", "n", "c", "part", "counts", *PARITIES]
+        names = ["id", "n", "c", "t", "part", "counts", *PARITIES]
         for batch in batches:
             sets = [shingles.of(text) for text in raw_texts(batch.column(1))]
+            texts = [_text_digest(text) for text in raw_texts(batch.column(1))]
             for own in sets:
                 np.add.at(cells, (own % CELLS).astype(np.int64), 1)
             none = pa.nulls(len(batch))
             parities = np.array([_parities(s) for s in sets], np.int64).reshape(len(sets), len(PARITIES))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_digest(s) for s in sets], pa.int64()),
+                    batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_digest(s) for s in sets], pa.int64()), pa.array(texts, pa.int64()),
                     none.cast(pa.int32()), none.cast(pa.binary()), *(pa.array(column) for column in parities.T.copy()),
                 ],
                 names=names,
             )
         none = pa.nulls(PARTS, pa.int64())
         counts = pa.array([c.tobytes() for c in np.split(cells, PARTS)])
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(PARTS), pa.int32()), counts, *[none] * len(PARITIES)], names=names)
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(PARTS), pa.int32()), counts, *[none] * len(PARITIES)], names=names)
 
     parities = "".join(f", {s} long" for s in PARITIES)
-    rows.mapInArrow(describe, f"id long, n long, c long, part int, counts binary{parities}").write.parquet(f"{folder}/documents")
+    rows.mapInArrow(describe, f"id long, n long, c long, t long, part int, counts binary{parities}").write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
 
     def add(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
@@ -182,25 +190,47 @@ def similar_components(
 
     # Sets that stand in a shared column, each once, with their parities and the least of their columns in each class.
     least = [F.min(F.when(F.pmod("h", F.lit(len(LEAST))) == i, F.col("h"))).alias(name) for i, name in enumerate(LEAST)]
-    sketches = described.where("n > 0").select("c", "n", *PARITIES).dropDuplicates(["c"]).join(incidence.groupBy("c").agg(*least), "c")
+    sketches = described.where("n > 0").select("c", "n", "t", *PARITIES).dropDuplicates(["c"]).join(incidence.groupBy("c").agg(*least), "c")
     sketches.write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
-    # Two partners for each row of a column, then whatever pairs their links leave open. One partner is the same in
-    # most columns of a group of near copies; the other differs from column to column, so that members which are too
-    # far from the first still meet others.
+    def compare(pairs: DataFrame, name: str, *before: str) -> DataFrame:
+        """Links among pairs ``a``, ``b``, ``ta``, ``tb`` that earlier turns have not compared."""
+        for turn in before:
+            pairs = pairs.join(spark.read.parquet(f"{folder}/{turn}/pairs"), ["a", "b"], "left_anti")
+        return similar_pairs(rows.select("text"), pairs, width, percent, f"{folder}/{name}")
+
+    def meet(members: DataFrame, partners: DataFrame) -> DataFrame:
+        """Pairs of each row of a column with the column's partners ``p``, where the bounds allow a link."""
+        pairs = members.join(partners, "h").select("c", "n", F.explode(F.array_distinct("p")).alias("p"))
+        pairs = pairs.where((F.col("c") != F.col("p.c")) & fits(F.col("n"), F.col("p.n")))
+        pairs = pairs.select(F.least("p.c", "c").alias("a"), F.greatest("p.c", "c").alias("b")).distinct()
+        pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.c")).join(sketches.alias("y"), F.col("b") == F.col("y.c"))
+        return pairs.where(_may_reach(percent, "x", "y")).select("a", "b", F.col("x.t").alias("ta"), F.col("y.t").alias("tb"))
+
+    def still_open(parts: DataFrame, name: str) -> DataFrame:
+        """Rows of columns that hold several components: their own, ``k``, and the column's largest, ``m``."""
+        known = incidence.join(parts, F.col("c") == F.col("node"), "left").select("h", "c", "n", F.coalesce("component", "c").alias("k"))
+        known.write.parquet(f"{folder}/{name}")
+        known = spark.read.parquet(f"{folder}/{name}")
+        largest = known.groupBy("h", "k").count().groupBy("h").agg(F.max(F.struct("count", "k")).alias("m"), F.count("*").alias("parts"))
+        return known.join(largest.where("parts > 1").select("h", F.col("m.k").alias("m")), "h")
+
+    # Two partners for each row of a column. One is the same in most columns of a group of near copies; the other
+    # differs from column to column, so that members which are too far from the first still meet others.
     one = F.struct("c", "n")
     partners = incidence.groupBy("h").agg(F.array(F.min(one), F.min_by(one, F.xxhash64("h", "c"))).alias("p"))
-    pairs = incidence.join(partners, "h").select("c", "n", F.explode(F.array_distinct("p")).alias("p")).where((F.col("c") != F.col("p.c")) & fits(F.col("n"), F.col("p.n")))
-    pairs = pairs.select(F.least("p.c", "c").alias("a"), F.greatest("p.c", "c").alias("b")).distinct()
-    pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.c")).join(sketches.alias("y"), F.col("b") == F.col("y.c"))
-    links = similar_pairs(rows.select("text"), pairs.where(_may_reach(percent, "x", "y")).select("a", "b"), width, percent, f"{folder}/first")
+    links = compare(meet(incidence, partners), "first")
+
+    # Rows outside a column's largest component meet several of its members.
+    open_rows = still_open(connected_components(links), "after_first")
+    several = [F.min_by(one, F.xxhash64("h", "c", F.lit(i))) for i in range(PARTNERS)]
+    partners = open_rows.where("k = m").groupBy("h").agg(F.array(*several).alias("p"))
+    links = links.union(compare(meet(open_rows.where("k <> m"), partners), "second", "first"))
+
+    # Then whatever pairs these links leave open.
     parts = connected_components(links)
-    known = incidence.join(parts, F.col("c") == F.col("node"), "left").select("h", "c", F.coalesce("component", "c").alias("k"))
-    known.write.parquet(f"{folder}/known")
-    known = spark.read.parquet(f"{folder}/known")
-    largest = known.groupBy("h", "k").count().groupBy("h").agg(F.max(F.struct("count", "k")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
-    open_rows = known.join(largest.select("h", F.col("m.k").alias("m")), "h").join(sketches, "c")
+    open_rows = still_open(parts, "after_second").join(sketches.drop("n"), "c")
     left, right = open_rows.where("k <> m").alias("l"), open_rows.alias("r")
     once = (F.col("r.k") == F.col("r.m")) | (F.col("l.c") < F.col("r.c"))
     # Of the columns that two sets share, the first class whose least column they share stands for all.
@@ -209,9 +239,10 @@ def similar_components(
         right,
         (F.col("l.h") == F.col("r.h")) & (F.col("l.k") != F.col("r.k")) & once & here & fits(F.col("l.n"), F.col("r.n")) & _may_reach(percent, "l", "r"),
     )
-    rest = rest.select(F.least("l.c", "r.c").alias("a"), F.greatest("l.c", "r.c").alias("b")).distinct()
-    rest = rest.join(spark.read.parquet(f"{folder}/first/pairs"), ["a", "b"], "left_anti")
-    more = similar_pairs(rows.select("text"), rest, width, percent, f"{folder}/rest")
+    rest = rest.select(F.col("l.c").alias("a"), F.col("r.c").alias("b"), F.col("l.t").alias("ta"), F.col("r.t").alias("tb"))
+    swap = F.col("a") > F.col("b")
+    rest = rest.select(*[F.when(swap, y).otherwise(F.col(x)).alias(x) for x, y in (("a", F.col("b")), ("b", F.col("a")), ("ta", F.col("tb")), ("tb", F.col("ta")))])
+    more = compare(rest.distinct(), "rest", "first", "second")
     if not more.isEmpty():
         parts = connected_components(links.union(more))
 
@@ -226,7 +257,10 @@ def similar_components(
 
 
 def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
-    """Of pairs ``a``, ``b`` of sets, those whose whole overlap reaches the threshold."""
+    """Of pairs ``a``, ``b`` of sets, those whose whole overlap reaches the threshold.
+
+    ``ta`` and ``tb`` number texts that have these sets; only such texts are cut into n-grams.
+    """
     spark = texts.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -234,7 +268,7 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(MARKS, bool)
         for batch in batches:
-            for column in batch.columns:
+            for column in batch.columns[2:]:
                 marks[column.to_numpy() % MARKS] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marks).tobytes()])], names=["marks"])
 
@@ -242,7 +276,7 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
     for row in pairs.coalesce(8).mapInArrow(mark, "marks binary").toLocalIterator():
         asked |= np.frombuffer(row.marks, np.uint8)
     if not asked.any():
-        return pairs
+        return pairs.select("a", "b")
     shared = spark.sparkContext.broadcast(asked)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,11 +284,11 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
         for batch in batches:
             found = {}
             for text in raw_texts(batch.column(0)):
-                own = shingles.of(text)
-                digest = _digest(own)
+                digest = _text_digest(text)
                 if marks[digest % MARKS] and digest not in seen:
                     seen.add(digest)
-                    found[digest] = own.tobytes()
+                    own = shingles.of(text)
+                    found[_digest(own)] = own.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names=["c", "members"])
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +304,7 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
 
     # Tasks may each send a set that they all hold; one copy is enough.
     sets = texts.mapInArrow(members, "c long, members binary").dropDuplicates(["c"])
-    joined = pairs.join(sets.withColumnsRenamed({"c": "b", "members": "of_b"}), "b").join(sets.withColumnsRenamed({"c": "a", "members": "of_a"}), "a")
+    joined = pairs.select("a", "b").join(sets.withColumnsRenamed({"c": "b", "members": "of_b"}), "b").join(sets.withColumnsRenamed({"c": "a", "members": "of_a"}), "a")
     joined.select("a", "b", "of_a", "of_b").mapInArrow(overlap, "a long, b long").write.parquet(f"{folder}/links")
     shared.unpersist()
     return spark.read.parquet(f"{folder}/links")
