@@ -1,8 +1,8 @@
 """Packing documents into training sequences of a fixed number of tokens.
 
 Pieces are first put where they fit best, longest first. A local search then
-tries to empty the least filled sequences: it moves a piece into another
-sequence's free space, or exchanges one or two pieces for a shorter one there.
+tries to empty the least filled sequences: it moves pieces into another
+sequence's free space, or exchanges one or two of them for shorter ones there.
 Every step raises the sum of squared fills, so the search ends.
 """
 
@@ -47,41 +47,59 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return place
 
 
+def _choices(pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """No piece, one or two of a bin, once for each total length: that length, and the pieces (-1: none)."""
+    pieces = pieces[np.argsort(lengths[pieces], kind="stable")]
+    thrice = lengths[pieces[2:]] == lengths[pieces[:-2]]  # two pieces of a length are enough to choose from
+    pieces = np.concatenate([[-1], pieces[:2], pieces[2:][~thrice]])
+    sizes = np.where(pieces < 0, 0, lengths[pieces])
+    a, b = np.triu_indices(len(pieces), 1)
+    a, b = np.append(0, a), np.append(0, b)
+    total, first = np.unique(sizes[a] + sizes[b], return_index=True)
+    return total, pieces[a[first]], pieces[b[first]]
+
+
 def improve(lengths: np.ndarray, place: np.ndarray, capacity: int) -> np.ndarray:
-    """Empty bins by moves and exchanges while more are used than the total needs."""
+    """Empty bins by moves and exchanges while more are used than the total needs.
+
+    Each step gives up to two pieces of one bin for up to two shorter ones, or
+    none, of another bin with free space, choosing what fills that bin most.
+    """
+    place = place.copy()
     fills = np.bincount(place, weights=lengths).astype(np.int64)
     least = -(-int(lengths.sum()) // capacity)
-    used = int((fills > 0).sum())
-    for source in np.argsort(fills, kind="stable").tolist():
-        if used <= least:
-            break
-        while fills[source]:
-            own = np.flatnonzero(place == source)
-            free = np.where(fills > 0, capacity - fills, 0)
-            free[source] = 0
-            singles = [((int(i),), int(lengths[i])) for i in own[np.argsort(-lengths[own])]]
-            doubles = [((a[0], b[0]), x + y) for k, (a, x) in enumerate(singles[:8]) for b, y in singles[k + 1:8]]
-            for items, length in singles:  # a move
-                target = int(np.argmin(np.where(free >= length, free, capacity + 1)))
-                if free[target] >= length:
-                    place[list(items)] = target
-                    gain = length
-                    break
-            else:
-                room = free[place]
-                for items, length in singles + doubles:  # an exchange for one shorter piece
-                    gains = length - lengths
-                    gains[(gains > room) | (gains <= 0) | (fills[place] < fills[source])] = 0
-                    other = int(np.argmax(gains))
-                    if gains[other] > 0:
-                        target, gain = int(place[other]), int(gains[other])
-                        place[list(items)], place[other] = target, source
-                        break
-                else:
+    if np.count_nonzero(fills) <= least:
+        return place
+    own = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])
+    loose = [b for b in np.argsort(fills, kind="stable").tolist() if 0 < fills[b] < capacity]
+    choices = {b: _choices(own[b], lengths) for b in loose}
+    moved = True
+    while moved:
+        moved = False
+        for source in sorted(choices, key=lambda b: fills[b]):
+            while source in choices and len(choices) > 1:
+                given, *given_pieces = choices[source]
+                others = [b for b in choices if b != source]
+                taken, *taken_pieces = (np.concatenate(c) for c in zip(*(choices[b] for b in others)))
+                target = np.repeat(others, [len(choices[b][0]) for b in others])
+                best = np.searchsorted(given, taken + capacity - fills[target], "right") - 1
+                gains = given[best] - taken
+                gains[fills[target] + gains <= fills[source]] = 0  # squares would not rise
+                at = int(np.argmax(gains))
+                if gains[at] <= 0:
                     break
-            fills[target] += gain
-            fills[source] -= gain
-        used -= not fills[source]
+                moved, other = True, int(target[at])
+                place[[p for c in given_pieces if (p := int(c[best[at]])) >= 0]] = other
+                place[[p for c in taken_pieces if (p := int(c[at])) >= 0]] = source
+                both = np.concatenate([own[source], own[other]])
+                for b, gain in ((source, -gains[at]), (other, gains[at])):
+                    fills[b] += gain
+                    own[b] = both[place[both] == b]
+                    choices.pop(b)
+                    if 0 < fills[b] < capacity:
+                        choices[b] = _choices(own[b], lengths)
+            if np.count_nonzero(fills) <= least:
+                return place
     return place
 
 

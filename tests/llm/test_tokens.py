@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -79,3 +80,35 @@ def test_local_search_empties_a_sequence():
     assert len(set(place.tolist())) == 3
     start = np.array([0, 1, 2, 2, 3, 0, 1, 3])
     assert len(set(packing.improve(lengths, start, 10).tolist())) <= 4
+    for start in ([0, 1, 2, 2, 3, 0, 1, 2], [0, 1, 0, 1, 2, 2, 3, 3], [0, 0, 1, 1, 2, 2, 3, 3]):
+        assert len(set(packing.improve(lengths, np.array(start), 10).tolist())) == 3
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The least number of sequences, from trying every placement."""
+    def fits(left: list[int], spaces: tuple[int, ...]) -> bool:
+        return not left or any(
+            fits(left[1:], tuple(sorted((*spaces[:i], space - left[0], *spaces[i + 1:]))))
+            for i, space in enumerate(spaces) if space >= left[0] and space not in spaces[:i]
+        )
+
+    many = 1
+    while not fits(sorted(lengths, reverse=True), (capacity,) * many):
+        many += 1
+    return many
+
+
+def test_local_search_beats_best_fit():
+    """Made-up lengths, of which best fit alone places some in more sequences than needed."""
+    draw, missed_before, missed = random.Random(1), 0, 0
+    for _ in range(600):
+        capacity = draw.choice([20, 50, 100])
+        lengths = np.array([draw.randrange(1, capacity * 2 // 3) for _ in range(draw.randrange(4, 12))])
+        fewest = fewest_sequences(lengths.tolist(), capacity)
+        place, _ = packing.pack_lengths(lengths, capacity)
+        assert np.bincount(place, lengths).max() <= capacity
+        missed_before += len(set(packing.best_fit(lengths, capacity).tolist())) > fewest
+        missed += len(set(place.tolist())) > fewest
+    assert missed_before >= 5 and missed <= missed_before // 4
+    many_short = np.ones(9000, np.int64)
+    assert len(set(packing.improve(many_short, np.arange(9000) // 3000, 4096).tolist())) == 3
