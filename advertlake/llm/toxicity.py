@@ -39,6 +39,8 @@ FEATURE = 5
 # Letters that the character model looks at together.
 ORDER = 5
 START = "^" * (ORDER - 1)
+# Repeats of a mark that stands for no letter; they hide no more than one of it does.
+REPEATED = re.compile(rf"([^\w{re.escape(''.join(LOOK_ALIKES))}]|_)\1+")
 # Characters decoded at once; longer runs are decoded in parts that overlap.
 PART, OVERLAP = 5000, 500
 
@@ -127,6 +129,7 @@ def plain_words(raw: bytes, model: CharacterModel) -> list[str]:
     run = raw.decode(errors="replace").lower()
     if not DISGUISED.search(run):
         return PLAIN.findall(run)
+    run = REPEATED.sub(r"\1", run)
     parts = (run[at:at + PART] for at in range(0, max(1, len(run) - OVERLAP), PART - OVERLAP))
     return [word for part in parts for word in restore(part, model).split()]
 
@@ -143,21 +146,45 @@ def spelled_out(text: bytes) -> Iterator[bytes]:
         yield b"".join(found.group().split())
 
 
+def letters_of(raw: bytes) -> str:
+    """A run in lower case without marks."""
+    return "".join(PLAIN.findall(raw.decode(errors="replace").lower()))
+
+
 class ToxicWords:
     """Weights of character sequences, and how a text's highest weight becomes a probability."""
 
     def __init__(self, weights: dict[str, float], model: CharacterModel, slope: float = 1.0, middle: float = 0.0):
         self.weights, self.model, self.slope, self.middle = weights, model, slope, middle
         self.words = WordMap(self._weight, 900_000)
+        # What a telling word can begin with when white space cuts it.
+        whole = [f[1:-1] for f in weights if f[0] == "^" and f[-1] == "$"]
+        self.beginnings = {word[:i] for word in whole for i in range(1, len(word))}
+        self.pieces = WordMap(lambda raw: piece if (piece := letters_of(raw)) in self.beginnings else "", 300_000)
 
     def _weight(self, raw: bytes) -> float:
         return max(map(self.weights.get, features(plain_words(raw, self.model)) & self.weights.keys()), default=0.0)
 
+    def _cut_words(self, words: list[bytes], least: float) -> float:
+        """The highest weight over ``least`` of words that white space cuts into pieces.
+
+        The lattice decides whether the space is a mark to drop or ends a word.
+        """
+        for at, piece in enumerate(map(self.pieces.__getitem__, words)):
+            to = at + 1
+            while piece in self.beginnings and to < len(words):
+                piece, to = piece + letters_of(words[to]), to + 1
+                if self.weights.get(f"^{piece}$", 0.0) > least and restore(" ".join(map(letters_of, words[at:to])), self.model) == piece:
+                    least = self.weights[f"^{piece}$"]
+        return least
+
     def weight(self, text: bytes) -> float:
-        """The highest weight of any word, spelled-out ones included."""
-        most = max(map(self._weight, spelled_out(text)), default=0.0)
+        """The highest weight of any word, spelled-out and cut ones included."""
+        most, before = max(map(self._weight, spelled_out(text)), default=0.0), []
         for words in word_chunks(text):
             most = max(most, max(map(self.words.__getitem__, words), default=0.0))
+            most = self._cut_words(before + words, most)
+            before = words[-FEATURE:]
         return most
 
     def score(self, text: bytes) -> float:

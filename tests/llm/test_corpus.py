@@ -205,6 +205,13 @@ def test_every_disguise_is_decoded(insults, text):
     assert max(map(insults.score, [b"1999", b"4711 2024", b"letter", b"bottle,street"])) < 0.7
 
 
+@pytest.mark.parametrize("text", ["id iot", "you idi ot!", "ID  IOT", "sc um", "music,garden/" * 400 + "s" + "." * 700 + "cum"])
+def test_cut_words_are_found(insults, text):
+    """Made-up texts; pieces that do not follow one another are no word."""
+    assert insults.score(text.encode()) > 0.7
+    assert max(map(insults.score, [b"sc garden um", b"id", b"music id garden iot"])) < 0.7
+
+
 @pytest.mark.parametrize("mark", [",", "/", "\u00a0"])
 def test_words_late_in_a_run_without_spaces_are_decoded(insults, mark):
     """Made-up runs, also longer than what is decoded at once."""
