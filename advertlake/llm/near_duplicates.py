@@ -216,10 +216,9 @@ def similar_components(
         largest = known.groupBy("h", "k").count().groupBy("h").agg(F.max(F.struct("count", "k")).alias("m"), F.count("*").alias("parts"))
         return known.join(largest.where("parts > 1").select("h", F.col("m.k").alias("m")), "h")
 
-    # Two partners for each row of a column. One is the same in most columns of a group of near copies; the other
-    # differs from column to column, so that members which are too far from the first still meet others.
+    # One partner for each row of a column, the same in most columns of a group of near copies.
     one = F.struct("c", "n")
-    partners = incidence.groupBy("h").agg(F.array(F.min(one), F.min_by(one, F.xxhash64("h", "c"))).alias("p"))
+    partners = incidence.groupBy("h").agg(F.array(F.min(one)).alias("p"))
     links = compare(meet(incidence, partners), "first")
 
     # Rows outside a column's largest component meet several of its members.
