@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import os
 import tempfile
 
@@ -72,3 +73,12 @@ def test_files_of_any_layout_are_read_by_their_header(spark):
     assert set(found.columns) == {"title", "keyword", "salary"}
     got = {tuple(r) for r in found.select("title", "keyword", "salary").collect()}
     assert got == {(" Porter ", None, '1,5 "net"'), ("Two\nlines\r\nand more", "x", "-"), ("Nurse", None, "2")}
+
+
+def test_gzipped_files_are_read_like_plain_ones(spark):
+    folder = tempfile.mkdtemp(prefix="advertlake-csv-")
+    _write(folder, "a.csv", ["title", "salary"], [("Porter", "1")], end="\n")
+    with gzip.open(os.path.join(folder, "b.csv.gz"), "wt", newline="", encoding="utf-8") as f:
+        f.write('salary,title\n"2","Two\nlines"\n')
+    got = {tuple(r) for r in scans.scan_csv_folder(spark, folder).select("title", "salary").collect()}
+    assert got == {("Porter", "1"), ("Two\nlines", "2")}
