@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertlake.session import ship_package
+from advertlake.session import broadcast_if_small, ship_package
 
 from .words import WordMap, raw_texts, word_chunks
 
@@ -156,11 +157,11 @@ class ToxicWords:
 
     def __init__(self, weights: dict[str, float], model: CharacterModel, slope: float = 1.0, middle: float = 0.0):
         self.weights, self.model, self.slope, self.middle = weights, model, slope, middle
-        self.words = WordMap(self._weight, 900_000)
+        self.words = WordMap(self._weight, 300_000)
         # What a telling word can begin with when white space cuts it.
         whole = [f[1:-1] for f in weights if f[0] == "^" and f[-1] == "$"]
         self.beginnings = {word[:i] for word in whole for i in range(1, len(word))}
-        self.pieces = WordMap(lambda raw: piece if (piece := letters_of(raw)) in self.beginnings else "", 300_000)
+        self.pieces = WordMap(lambda raw: piece if (piece := letters_of(raw)) in self.beginnings else "", 100_000)
 
     def _weight(self, raw: bytes) -> float:
         return max(map(self.weights.get, features(plain_words(raw, self.model)) & self.weights.keys()), default=0.0)
@@ -191,23 +192,21 @@ class ToxicWords:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * (self.weight(text) - self.middle)))))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
-    """About ``most_rows`` texts with their label, chosen by a hash of the id."""
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every text that has a label, with it."""
     known = labels.where("toxic is not null and id is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    total = max(1, known.count())
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(total)) < most_rows)
-    return docs.join(F.broadcast(chosen), "id").select("toxic", "text").repartition(8)
+    return docs.join(broadcast_if_small(known), "id").select("toxic", "text")
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicWords:
-    """Fit on columns ``id``, ``text`` and ``id``, ``toxic`` (0 or 1).
+def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
+    """Fit on columns ``id``, ``text`` and ``id``, ``toxic`` (0 or 1), with all labelled texts.
 
-    At most about ``most_rows`` labelled texts are used, the bound of the
-    broadcast and of what the driver gathers. A sequence's weight is the log
-    ratio of the shares of toxic and other texts that hold it.
+    A sequence's weight is the log ratio of the shares of toxic and other
+    texts that hold it. Only counts reach the driver.
     """
     ship_package(docs.sparkSession)
-    sample = labelled_sample(docs, labels, most_rows).persist()
+    # On disk, as Python workers need the memory.
+    labelled = labelled_texts(docs, labels).persist(StorageLevel.DISK_ONLY)
 
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: Counter = Counter()
@@ -222,7 +221,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicW
                         grams[gram] += n
         yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(grams.values(), pa.int64())], names=["gram", "n"])
 
-    counted = sample.mapInArrow(letters, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 2")
+    counted = labelled.mapInArrow(letters, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 2")
     model = CharacterModel.train(Counter({r.gram: r.n for r in counted.orderBy(F.desc("n"), "gram").limit(100_000).collect()}))
 
     def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,10 +245,10 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicW
         for c in counts:
             c.clear()
 
-    clean, toxic = sample.agg(F.count(F.when(F.col("toxic") == 0, 1)), F.count(F.when(F.col("toxic") != 0, 1))).first()
+    clean, toxic = labelled.agg(F.count(F.when(F.col("toxic") == 0, 1)), F.count(F.when(F.col("toxic") != 0, 1))).first()
     ratio = F.log((F.col("toxic") + 0.25) * (clean + 1) / ((F.col("clean") + 0.25) * (toxic + 1)))
     telling = (
-        sample.mapInArrow(holding, "feature string, clean long, toxic long").groupBy("feature")
+        labelled.mapInArrow(holding, "feature string, clean long, toxic long").groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where((F.col("toxic") > 1) & (ratio > 1))
     )
     found = telling.orderBy(ratio.desc(), "feature").limit(200_000).collect()
@@ -271,23 +270,27 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicW
             most = [sides[bool(y)].weight(t) for y, t in zip(labels, raw_texts(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([pa.array([bool(y) for y in labels]), pa.array(most, pa.float64())], names=["toxic", "weight"])
 
-    fitted = np.array(sample.mapInArrow(highest, "toxic boolean, weight double").collect(), np.float64).reshape(-1, 2)
-    sample.unpersist()
-    return ToxicWords(weights, model, *logistic(fitted[:, 1], fitted[:, 0]))
+    # A row for each different weight, of which there are no more than telling sequences.
+    by_weight = labelled.mapInArrow(highest, "toxic boolean, weight double").groupBy("weight").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    fitted = np.array(by_weight.collect(), np.float64).reshape(-1, 3)
+    labelled.unpersist()
+    return ToxicWords(weights, model, *logistic(*fitted.T))
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def logistic(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
     """Slope and middle of the curve from a weight to a probability of the label.
 
+    ``toxic`` and ``clean`` count the texts of each different weight ``x``.
+
     The middle is the weight that splits the labels best, halfway to the next;
     the slope makes a score of 0.9 at a quarter of the way to the highest.
     """
-    if not len(x) or y.min() == y.max():
+    if not toxic.sum() or not clean.sum():
         return 1.0, 30.0
     order = np.argsort(x)
-    x, y = x[order], y[order]
-    errors = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]])
-    errors[1:-1][x[1:] == x[:-1]] = np.inf
+    x, toxic, clean = x[order], toxic[order], clean[order]
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
     cut = int(np.argmin(errors))
     middle = (x[max(0, cut - 1)] + x[min(cut, len(x) - 1)]) / 2
     return 2.2 / max(0.05, (x[-1] - middle) / 4), float(middle)

@@ -180,6 +180,15 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [r.predicted for r in scored.orderBy("id").collect()] == [1, 1, 1, 1, 0, 0, 0]
 
 
+def test_weights_count_every_labelled_text(spark):
+    """Made-up texts; a mild insult stands for what labels call toxic."""
+    n = 60_000
+    docs = spark.range(n).selectExpr("id", "if(id % 4 = 0, 'garden blockhead', 'garden window') as text", "int(id % 4 = 0) as toxic")
+    model = toxicity.train(docs.select("id", "text"), docs.select("id", "toxic"))
+    toxic, clean = n // 4, n - n // 4
+    assert model.weights["^blockhead$"] == pytest.approx(math.log((toxic + 0.25) * (clean + 1) / (0.25 * (toxic + 1))), abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """A model learnt from made-up texts, in which a mild insult stands for what labels call toxic."""
