@@ -149,3 +149,11 @@ def test_daily_run_over_two_days_equals_one_from_scratch(spark, data_root):
         assert rows_of_spark(one) == rows_of_spark(other.select(*one.columns)), name
     today = versions.read_table(spark, f"{step}/snapshots/merged").where("snapshot_date = '2024-04-30'")
     assert rows_of_spark(today) == rows_of_spark(daily.novelty.daily_new_adverts(listing, details, "2024-04-30").select(*today.columns))
+
+
+def test_listing_master_is_written_by_day_after_one_shuffle(spark, data_root):
+    full = masters.listing_master(_listing(spark, data_root))
+    assert full._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    path = work_dir(spark, "test_one_shuffle")
+    back = masters.write_and_read(spark, full, path, ["snapshot_date"], arranged=True)
+    assert rows_of_spark(back.select(*full.columns)) == rows_of_spark(full)
