@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from advertlake.functions import dates, urls
 from advertlake.operators import state
 from advertlake.plans import daily, masters, reports
-from advertlake.session import table, work_dir
+from advertlake.session import SCAN_SIZE, table, work_dir
 from advertlake.sources import versions
 from tests.conftest import rows_of_spark
 
@@ -157,3 +157,16 @@ def test_listing_master_is_written_by_day_after_one_shuffle(spark, data_root):
     path = work_dir(spark, "test_one_shuffle")
     back = masters.write_and_read(spark, full, path, ["snapshot_date"], arranged=True)
     assert rows_of_spark(back.select(*full.columns)) == rows_of_spark(full)
+
+
+def test_a_task_scans_few_megabytes_unless_the_session_says_otherwise(spark, data_root):
+    kept = spark.conf.get(SCAN_SIZE)
+    try:
+        spark.conf.unset(SCAN_SIZE)
+        _listing(spark, data_root)
+        assert spark.conf.get(SCAN_SIZE) == "16m"
+        spark.conf.set(SCAN_SIZE, "64m")
+        _listing(spark, data_root)
+        assert spark.conf.get(SCAN_SIZE) == "64m"
+    finally:
+        spark.conf.set(SCAN_SIZE, kept)
