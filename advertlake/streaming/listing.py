@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from advertlake.functions import dates, pay
 from advertlake.operators.dedup import first_per_key
 from advertlake.operators.keys import keyed_listing
+from advertlake.operators.state import latest_listing
 from advertlake.sources import versions
 
 MASTER_COLUMNS = ["snapshot_date", "job_url_hit", "seq", "short_job_link", "role", "salary"]
@@ -128,6 +129,12 @@ def stream_new_adverts(
     )
 
 
+def load_state_batch(batch: DataFrame, state_path: str, epoch_id: int, as_of: str | _dt.date) -> None:
+    """Add the last card of each short link in a batch to the streamed state."""
+    rows = keyed_listing(batch.select("seq", "file_name", "scrap_date", "job_url", "role", "salary", "closing_date"))
+    write_batch(_state_columns(latest_listing(rows, as_of), as_of), state_path, epoch_id)
+
+
 def _state_columns(rows: DataFrame, as_of: str | _dt.date) -> DataFrame:
     closing = dates.parse_display_date("closing_date")
     days = dates.days_to_close(closing, as_of)
@@ -135,7 +142,7 @@ def _state_columns(rows: DataFrame, as_of: str | _dt.date) -> DataFrame:
     return rows.select(
         "short_job_link", "role", "salary", closing.alias("closing_date"), F.col("snapshot_date").alias("scrap_date"),
         days.alias("days_to_close"), dates.advert_status(days).alias("active_inactive"),
-        sal["start"].alias("salary_range_start"), sal["end"].alias("salary_range_end"),
+        sal["start"].alias("salary_range_start"), sal["end"].alias("salary_range_end"), "seq",
     )
 
 
@@ -150,21 +157,14 @@ def stream_latest_state(
 ) -> StreamingQuery:
     """Keep each advert's latest state current as listing rows arrive.
 
-    A streaming aggregation holds, per short link, the greatest (day, seq)
-    row seen so far, so a late row from an older day never replaces a newer
-    one. In update mode each batch emits and writes only the changed links;
-    ``read_state`` takes each link's newest. Days after ``as_of`` are ignored.
+    Each batch writes the last card, by (day, seq), of every short link in it,
+    and ``read_state`` takes each link's last one over all batches, so a late
+    row from an older day never replaces a newer one. The stream itself keeps
+    no adverts in memory. Days after ``as_of`` are ignored.
     """
-    keyed = keyed_listing(_source(spark, source_dir, schema, files_per_batch))
-    keyed = keyed.where(F.col("snapshot_date") <= dates.as_date(as_of))
-    latest = keyed.groupBy("short_job_link").agg(
-        F.max(F.struct("snapshot_date", "seq", "role", "salary", "closing_date")).alias("last")
-    )
+    stream = _source(spark, source_dir, schema, files_per_batch)
     return (
-        latest.writeStream.foreachBatch(
-            lambda batch, epoch_id: write_batch(_state_columns(batch.select("short_job_link", "last.*"), as_of), state_path, epoch_id)
-        )
-        .outputMode("update")
+        stream.writeStream.foreachBatch(lambda batch, epoch_id: load_state_batch(batch, state_path, epoch_id, as_of))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -172,11 +172,14 @@ def stream_latest_state(
 
 
 def _newest_states(spark: SparkSession, state_path: str) -> DataFrame:
-    return first_per_key(_all_rows(spark, state_path), ["short_job_link"], [F.col("epoch").desc()])
+    rows = _all_rows(spark, state_path)
+    # Rows written without their number in the listing are told apart by day and batch.
+    order = [F.col(c).desc() for c in ("scrap_date", "seq", "epoch") if c in rows.columns]
+    return first_per_key(rows, ["short_job_link"], order)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The streamed state table: each short link as its newest batch left it."""
+    """The streamed state table: each short link's last card over all batches."""
     return _newest_states(spark, state_path).select(*STATE_COLUMNS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from advertlake.session import table, work_dir
 from advertlake.streaming import listing as streaming
@@ -46,3 +47,16 @@ def test_compacted_batches_read_as_before(spark, data_root):
     whole = work_dir(spark, "test_stream_at_once")
     streaming.load_listing_batch(rows, whole, 0)
     assert rows_of_spark(streaming.read_listing_master(spark, path)) == rows_of_spark(streaming.read_listing_master(spark, whole))
+
+
+def test_a_late_card_of_an_older_day_replaces_no_newer_one(spark):
+    """The cards are made up."""
+    path, arrivals = work_dir(spark, "test_late_card"), work_dir(spark, "test_late_card_files")
+    schema = "seq long, file_name string, scrap_date date, role string, job_url string, salary string, closing_date string"
+    card = lambda seq, day, role: (seq, f"cards_2024-04-{day:02}.csv", None, role, "https://jobs.example.org/candidate/jobadvert/A1?x=1", None, None)
+    for cards in ([card(5, 9, "Porter")], [card(9, 8, "Old"), card(4, 9, "Same day, earlier card")], [card(6, 9, "Head Porter")]):
+        spark.createDataFrame(cards, schema).coalesce(1).write.mode("append").parquet(arrivals)
+        streaming.stream_latest_state(spark, arrivals, spark.read.parquet(arrivals).schema, path, f"{path}-seen", "2024-04-30").awaitTermination()
+        streaming.compact_state(spark, path)
+    assert [(r["role"], r["scrap_date"]) for r in streaming.read_state(spark, path).collect()] == [("Head Porter", dt.date(2024, 4, 9))]
+    assert not os.path.exists(f"{path.removeprefix('file:')}-seen/state"), "the stream holds all adverts in memory"
