@@ -9,15 +9,26 @@ from advertlake.operators import novelty
 from advertlake.operators.dedup import first_per_key
 from advertlake.operators.keys import keyed_listing
 from advertlake.plans import masters
+from advertlake.session import work_dir
 from advertlake.sources import versions
 
 CHANGE_COLUMNS = ["snapshot_date", "row_key", "short_job_link", "role", "salary", "job_title", "band", "employer_name"]
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """Rows written once, as every later step would find them anew."""
+    path = work_dir(rows.sparkSession, "late_snapshot")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _swap(spark: SparkSession, path: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """Replace the days on which the two states of a master differ; returns the rows ``added`` and ``removed``."""
     after = after.select(*before.columns)
-    changed = after.exceptAll(before).withColumn("change", F.lit("added")).unionByName(before.exceptAll(after).withColumn("change", F.lit("removed")))
+    both = after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+    differ = both.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    differ = differ.withColumn("change", F.when(F.col("_n") > 0, "added").otherwise("removed"))
+    changed = _kept(differ.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n")))).drop("_n", "_copy"))
     days = [r[0] for r in changed.select("snapshot_date").distinct().collect()]
     if days:
         versions.replace_days(after, path, "snapshot_date", days)
@@ -33,6 +44,7 @@ def load_late_snapshot(
     Only days whose rows change are written, so loading the same rows again
     changes nothing. Returns each master row ``added`` or ``removed``.
     """
+    late_rows = _kept(late_rows)
     late = keyed_listing(late_rows)
     days = [r[0] for r in late.select("snapshot_date").distinct().collect()]
     listing = versions.read_table(spark, listing_path).where(F.col("snapshot_date").isin(days))
@@ -43,7 +55,7 @@ def load_late_snapshot(
     known, merged = versions.read_table(spark, new_jobs_path), versions.read_table(spark, merged_path)
     before = known.select("advert_key", F.struct("snapshot_date", "seq").alias("_known"))
     earlier = novelty.first_listing(late).join(before, "advert_key", "left")
-    earlier = earlier.where(F.col("_known").isNull() | (F.struct("snapshot_date", "seq") < F.col("_known")))
+    earlier = _kept(earlier.where(F.col("_known").isNull() | (F.struct("snapshot_date", "seq") < F.col("_known"))))
     moved = {r[0] for r in earlier.select(F.explode(F.array("snapshot_date", "_known.snapshot_date"))).distinct().collect()} - {None}
 
     def moved_rows(master: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:

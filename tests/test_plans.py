@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from advertlake.functions import dates, urls
 from advertlake.operators import state
-from advertlake.plans import daily, masters, reports
+from advertlake.plans import daily, late, masters, reports
 from advertlake.session import SCAN_SIZE, table, work_dir
 from advertlake.sources import versions
 from tests.conftest import rows_of_spark
@@ -170,3 +170,14 @@ def test_a_task_scans_few_megabytes_unless_the_session_says_otherwise(spark, dat
         assert spark.conf.get(SCAN_SIZE) == "64m"
     finally:
         spark.conf.set(SCAN_SIZE, kept)
+
+
+def test_changes_of_a_late_snapshot_are_not_computed_again_when_read(spark, data_root):
+    listing, details = _listing(spark, data_root), table(spark, f"{data_root}/sf0.001", "detail_rows")
+    is_late, base = dates.snapshot_date("file_name", "scrap_date") == F.lit(MARK), work_dir(spark, "test_late")
+    known, paths = listing.where(~is_late), [f"{base}/{name}" for name in ("listing", "new", "merged")]
+    for path, rows in zip(paths, (masters.listing_master(known), masters.new_jobs_master(known), masters.merged_master(known, details))):
+        versions.replace_table(rows, path, ["snapshot_date"])
+    changed = late.load_late_snapshot(spark, *paths, listing.where(is_late), details)
+    assert not set(changed.inputFiles()) & {*listing.inputFiles(), *details.inputFiles()}
+    assert rows_of_spark(versions.read_table(spark, paths[1])) == rows_of_spark(masters.new_jobs_master(listing).select(*versions.read_table(spark, paths[1]).columns))
