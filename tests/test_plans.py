@@ -181,3 +181,8 @@ def test_changes_of_a_late_snapshot_are_not_computed_again_when_read(spark, data
     changed = late.load_late_snapshot(spark, *paths, listing.where(is_late), details)
     assert not set(changed.inputFiles()) & {*listing.inputFiles(), *details.inputFiles()}
     assert rows_of_spark(versions.read_table(spark, paths[1])) == rows_of_spark(masters.new_jobs_master(listing).select(*versions.read_table(spark, paths[1]).columns))
+
+
+def test_detail_master_is_written_by_day_after_one_shuffle(spark, data_root):
+    full = masters.detail_master(table(spark, f"{data_root}/sf0.001", "detail_rows"))
+    assert full._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
