@@ -172,6 +172,14 @@ def test_a_task_scans_few_megabytes_unless_the_session_says_otherwise(spark, dat
         spark.conf.set(SCAN_SIZE, kept)
 
 
+def test_rows_in_order_of_days_are_written_as_they_are_read(spark):
+    days = spark.range(0, 4000, 1, 8).withColumn("n", (F.col("id") / 50).cast("int"))
+    ordered = days.withColumn("day", F.date_add(F.lit(MARK).cast("date"), F.col("n")))
+    scattered = days.withColumn("day", F.date_add(F.lit(MARK).cast("date"), (F.col("id") % 80).cast("int")))
+    assert versions.lie_by_day(ordered, "day")
+    assert not versions.lie_by_day(scattered, "day")
+
+
 def test_changes_of_a_late_snapshot_are_not_computed_again_when_read(spark, data_root):
     listing, details = _listing(spark, data_root), table(spark, f"{data_root}/sf0.001", "detail_rows")
     is_late, base = dates.snapshot_date("file_name", "scrap_date") == F.lit(MARK), work_dir(spark, "test_late")
