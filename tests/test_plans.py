@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from advertlake.functions import dates, urls
 from advertlake.operators import state
 from advertlake.plans import daily, late, masters, reports
-from advertlake.session import SCAN_SIZE, table, work_dir
+from advertlake.session import SCAN_SIZE, SHUFFLE_SIZE, table, work_dir
 from advertlake.sources import versions
 from tests.conftest import rows_of_spark
 
@@ -172,6 +172,19 @@ def test_a_task_scans_few_megabytes_unless_the_session_says_otherwise(spark, dat
         spark.conf.set(SCAN_SIZE, kept)
 
 
+def test_a_task_reads_few_megabytes_of_a_shuffle_unless_the_session_says_otherwise(spark, data_root):
+    kept = spark.conf.get(SHUFFLE_SIZE)
+    try:
+        spark.conf.unset(SHUFFLE_SIZE)
+        _listing(spark, data_root)
+        assert spark.conf.get(SHUFFLE_SIZE) == "8m"
+        spark.conf.set(SHUFFLE_SIZE, "32m")
+        _listing(spark, data_root)
+        assert spark.conf.get(SHUFFLE_SIZE) == "32m"
+    finally:
+        spark.conf.set(SHUFFLE_SIZE, kept)
+
+
 def test_rows_in_order_of_days_are_written_as_they_are_read(spark):
     days = spark.range(0, 4000, 1, 8).withColumn("n", (F.col("id") / 50).cast("int"))
     ordered = days.withColumn("day", F.date_add(F.lit(MARK).cast("date"), F.col("n")))
