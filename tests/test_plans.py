@@ -185,6 +185,12 @@ def test_a_task_reads_few_megabytes_of_a_shuffle_unless_the_session_says_otherwi
         spark.conf.set(SHUFFLE_SIZE, kept)
 
 
+def test_listing_master_shuffles_each_url_once(spark, data_root):
+    plan = masters.listing_master(_listing(spark, data_root))._jdf.queryExecution().executedPlan().toString()
+    assert "AS job_url_hit" in plan.split("Exchange ")[0]
+    assert "AS job_url_hit" not in plan.split("Exchange ")[1]
+
+
 def test_rows_in_order_of_days_are_written_as_they_are_read(spark):
     days = spark.range(0, 4000, 1, 8).withColumn("n", (F.col("id") / 50).cast("int"))
     ordered = days.withColumn("day", F.date_add(F.lit(MARK).cast("date"), F.col("n")))
