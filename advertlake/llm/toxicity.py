@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,9 @@ ORDER = 5
 START = "^" * (ORDER - 1)
 # Repeats of a mark that stands for no letter; they hide no more than one of it does.
 REPEATED = re.compile(rf"([^\w{re.escape(''.join(LOOK_ALIKES))}]|_)\1+")
+REPEATED_LETTER = re.compile(r"(.)\1+", re.DOTALL)
+# Words whose bounds a task holds, words bounded at once, and bytes of texts whose words are met together.
+MET, AT_ONCE, GROUP = 200_000, 20_000, 400_000
 # Characters decoded at once; longer runs are decoded in parts that overlap.
 PART, OVERLAP = 5000, 500
 
@@ -51,24 +54,36 @@ class CharacterModel:
 
     def __init__(self, counts: dict[str, int]):
         self.counts = counts
-        self.cache: dict[str, float] = {}
+        self.shares = WordMap(self._share, 100_000)
+        self.logs = WordMap(lambda gram: math.log(self._share(gram)), 200_000)
 
     @staticmethod
-    def grams(word: str) -> list[str]:
-        text = f"{START}{word}$"
-        return [text[i - n:i + 1] for i in range(len(START), len(text)) for n in range(ORDER)]
-
-    def log(self, context: str, letter: str) -> float:
-        """Log probability of a letter after the ones before it."""
-        key = context + letter
-        if key not in self.cache:
-            share = 1e-4
-            for n in range(ORDER):
-                before = context[len(context) - n:]
-                total = self.counts.get("total" if not n else f"after {before}", 0)
-                share = (self.counts.get(before + letter, 0) + 5 * share) / (total + 5)
-            self.cache[key] = math.log(share)
-        return self.cache[key]
+    def grams(words: Counter) -> Counter:
+        """How often each sequence stands in words that are counted; their starts and ends are marked."""
+        found: Counter = Counter()
+        if not words:
+            return found
+        text = "".join(f"{START}{word}$" for word in words)
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        often = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(START) + len(word) + 1 for word in words])
+        ends = np.flatnonzero(letters != ord("^"))
+        codes = np.zeros(len(letters), np.int64)
+        for n in range(1, ORDER + 1):
+            codes[1:] = codes[:-1].copy()
+            encoded = pa.array(codes << 21 | letters).dictionary_encode()
+            codes = encoded.indices.to_numpy().astype(np.int64)
+            counts = np.bincount(codes[ends], often[ends], len(encoded.dictionary)).astype(np.int64)
+            last = np.zeros(len(counts), np.int64)
+            last[codes[ends]] = ends
+            for gram in np.flatnonzero(counts):
+                found[text[last[gram] + 1 - n:last[gram] + 1]] = int(counts[gram])
+        return found
+
+    def _share(self, gram: str) -> float:
+        """Probability of a sequence's last letter after the ones before it."""
+        before = gram[:-1]
+        shorter = self.shares[gram[1:]] if before else 1e-4
+        return (self.counts.get(gram, 0) + 5 * shorter) / (self.counts.get(f"after {before}" if before else "total", 0) + 5)
 
     @classmethod
     def train(cls, grams: Counter) -> CharacterModel:
@@ -95,34 +110,48 @@ def restore(run: str, model: CharacterModel) -> str:
             letters.append(letter)
         settled.extend(reversed(letters))
 
-    paths: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
-    before = ""
-    for char in run:
-        mark = not char.isalnum()
-        if len(paths) == 1:
-            state, (_, link) = paths.popitem()
-            write(link)
-            if not mark and char.isalpha() and char != state[-1]:
-                settled.append(char)
-                paths[state[1:] + char], before = (0.0, None), char
-                continue
-            paths[state] = 0.0, None
-        then: dict[str, tuple[float, tuple | None]] = {}
-        choices = [(c, CHANGED) for c in LOOK_ALIKES.get(char, "")] + ([] if mark else [(char, KEPT)])
-        drop = 0.0 if mark and char == before else DROPPED  # a mark's repeats count once
-        for state, (score, link) in paths.items():
-            options = [(state[1:] + c, score + cost + model.log(state, c), (link, c)) for c, cost in choices]
-            if mark or char in (state[-1], before):
-                options.append((state, score + drop, link))
-            if mark and state != START:
-                options.append((START, score + KEPT + model.log(state, "$"), (link, " ")))
-            for key, value, written in options:
-                if key not in then or value > then[key][0]:
-                    then[key] = value, written
-        paths, before = then, char
-    ends = {state: score + (model.log(state, "$") if state != START else 0.0) for state, (score, _) in paths.items()}
-    write(paths[max(ends, key=ends.get)][1])
-    return "".join(settled)
+    logs, state, at = model.logs, START, 0
+    while True:
+        # On a single path, letters that repeat nothing are kept.
+        start, last = at, state[-1]
+        while at < len(run) and (char := run[at]) != last and char.isalpha():
+            at, last = at + 1, char
+        if at > start:
+            settled.append(run[start:at])
+            state = (state + run[max(start, at - len(START)):at])[-len(START):]
+        if at == len(run):
+            return "".join(settled)
+        before = run[at - 1] if at else ""
+        paths: dict[str, tuple[float, tuple | None]] = {state: (0.0, None)}
+        while at < len(run):
+            char, then = run[at], {}
+            at += 1
+            mark = not char.isalnum()
+            choices = [] if mark else [(char, KEPT)]
+            if char in LOOK_ALIKES:
+                choices = [(c, CHANGED) for c in LOOK_ALIKES[char]] + choices
+            drop = 0.0 if mark and char == before else DROPPED  # a mark's repeats count once
+            for state, (score, link) in paths.items():
+                for c, cost in choices:
+                    gram = state + c
+                    key, value = gram[1:], score + cost + logs[gram]
+                    if key not in then or value > then[key][0]:
+                        then[key] = value, (link, c)
+                if (mark or char == before or char == state[-1]) and (state not in then or score + drop > then[state][0]):
+                    then[state] = score + drop, link
+                if mark and state != START:
+                    value = score + KEPT + logs[state + "$"]
+                    if START not in then or value > then[START][0]:
+                        then[START] = value, (link, " ")
+            paths, before = then, char
+            if len(paths) == 1:
+                break
+        else:
+            ends = {state: score + (logs[state + "$"] if state != START else 0.0) for state, (score, _) in paths.items()}
+            write(paths[max(ends, key=ends.get)][1])
+            return "".join(settled)
+        state, (_, link) = paths.popitem()
+        write(link)
 
 
 def plain_words(raw: bytes, model: CharacterModel) -> list[str]:
@@ -152,44 +181,156 @@ def letters_of(raw: bytes) -> str:
     return "".join(PLAIN.findall(raw.decode(errors="replace").lower()))
 
 
+class Bounds:
+    """Upper bounds of words' weights, for many words at once.
+
+    A word of letters alone is restored by dropping some of its repeats, so without repeats it shares
+    its sequences with every reading. Their highest weights stand in hashed cells; collisions only raise a bound.
+    """
+
+    CELLS = 21
+
+    def __init__(self, weights: dict[str, float]):
+        self.kinds = np.zeros(0x110000, np.uint8)  # of characters met: 4, with 1 for letters and digits and 2 for look-alikes
+        alone = {f: REPEATED_LETTER.sub(r"\1", f) for f in weights}
+        self.repeats = max((weights[f] for f, short in alone.items() if len(short) < 3), default=0.0)
+        self.factors = np.random.default_rng(0).integers(1, 2**63, max([FEATURE, *map(len, alone.values())]) + 1, np.uint64) | np.uint64(1)
+        self.highest = np.zeros(1 << self.CELLS)
+        by_length: dict[int, list[str]] = {}
+        for feature, short in alone.items():
+            by_length.setdefault(len(short), []).append(feature)
+        for length, found in by_length.items():
+            letters = np.frombuffer("".join(alone[f] for f in found).encode("utf-32-le"), np.uint32).reshape(-1, length)
+            hashes = (letters * self.factors[:length]).sum(axis=1, dtype=np.uint64)
+            np.maximum.at(self.highest, self._cells(hashes), [weights[f] for f in found])
+
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.CELLS)).astype(np.int64)
+
+    def of(self, words: list[bytes]) -> tuple[list[float], list[str]]:
+        """Each word's bound, infinite where only the lattice tells, and its letters and digits."""
+        codes = np.frombuffer((b"\n".join(words) + b"\n").decode(errors="replace").lower().encode("utf-32-le"), np.uint32)
+        kinds = self.kinds[codes]
+        if not kinds.all():
+            for code in set(codes[kinds == 0].tolist()):
+                char = chr(code)
+                self.kinds[code] = 4 + bool(PLAIN.match(char)) + 2 * bool(DISGUISED.match(char))
+            kinds = self.kinds[codes]
+        ends = codes == ord("\n")
+        word = np.cumsum(ends) - ends
+        written = kinds & 1 == 1
+        unclear = np.bincount(word[kinds & 2 == 2], minlength=len(words)) > 0
+        at = np.flatnonzero(written)
+        unclear[word[at[1:]][(np.diff(at) > 1) & (word[at[1:]] == word[at[:-1]])]] = True  # marks between letters
+        letters = codes[written | ends]
+        texts = letters.tobytes().decode("utf-32-le").split("\n")[:-1]
+
+        same = np.flatnonzero((letters[1:] == letters[:-1]) & (letters[1:] != ord("\n"))) + 1
+        of_letters = word[written | ends]
+        repeats = np.bincount(of_letters[same], minlength=len(words)) > 0
+        letters, of_letters = np.delete(letters, same), np.delete(of_letters, same)
+        # Each word as ^word$, one after another.
+        sizes = np.bincount(of_letters, minlength=len(words)) + 1
+        starts = np.cumsum(sizes) - sizes
+        marked = np.full(int(sizes.sum()) + FEATURE, ord("^"), np.uint64)
+        inside = np.ones(len(marked), bool)
+        inside[starts] = inside[-FEATURE:] = False
+        marked[inside] = np.where(letters == ord("\n"), ord("$"), letters)
+        size = len(marked) - FEATURE
+        place = np.minimum(np.arange(size) - np.repeat(starts, sizes), len(self.factors) - 1)
+        bounds = self.highest[self._cells(np.add.reduceat(marked[:size] * self.factors[place], starts))]
+        hashes = marked[:size] * self.factors[0]
+        for n in range(1, FEATURE):
+            hashes = hashes + marked[n:size + n] * self.factors[n]
+            if n > 1:
+                bounds = np.maximum(bounds, np.maximum.reduceat(self.highest[self._cells(hashes)], starts))
+        bounds[repeats] = np.maximum(bounds[repeats], self.repeats)
+        bounds[unclear] = np.inf
+        return bounds.tolist(), texts
+
+
 class ToxicWords:
     """Weights of character sequences, and how a text's highest weight becomes a probability."""
 
     def __init__(self, weights: dict[str, float], model: CharacterModel, slope: float = 1.0, middle: float = 0.0):
         self.weights, self.model, self.slope, self.middle = weights, model, slope, middle
-        self.words = WordMap(self._weight, 300_000)
-        # What a telling word can begin with when white space cuts it.
-        whole = [f[1:-1] for f in weights if f[0] == "^" and f[-1] == "$"]
-        self.beginnings = {word[:i] for word in whole for i in range(1, len(word))}
-        self.pieces = WordMap(lambda raw: piece if (piece := letters_of(raw)) in self.beginnings else "", 100_000)
+        self.whole = {f[1:-1]: weight for f, weight in weights.items() if f[0] == "^" and f[-1] == "$"}
+        self.longest = max(map(len, self.whole), default=0)
+        # What a telling word can begin with when white space cuts it, and the highest weight this can lead to.
+        self.beginnings: dict[str, float] = {}
+        for word, weight in self.whole.items():
+            for i in range(1, len(word)):
+                self.beginnings[word[:i]] = max(weight, self.beginnings.get(word[:i], self.whole.get(word[:i], 0.0)))
+        self.bounds = Bounds(weights)
+        self.met: dict[bytes, tuple[float, str]] = {}
+        self.exact = WordMap(self._weight, 50_000)
+        self.joined = WordMap(lambda run: restore(run, model), 20_000)
 
     def _weight(self, raw: bytes) -> float:
         return max(map(self.weights.get, features(plain_words(raw, self.model)) & self.weights.keys()), default=0.0)
 
-    def _cut_words(self, words: list[bytes], least: float) -> float:
+    def _meet(self, words: list[bytes]) -> None:
+        """Hold the bounds and letters of all these words; a space stands for more letters than telling words have."""
+        new = [word for word in set(words) if word not in self.met]
+        if len(self.met) + len(new) > MET:
+            self.met.clear()
+            new = list(set(words))
+        for at in range(0, len(new), AT_ONCE):
+            part = new[at:at + AT_ONCE]
+            bounds, texts = self.bounds.of(part)
+            self.met.update(zip(part, zip(bounds, (text if len(text) <= self.longest else " " for text in texts))))
+
+    def _cut_words(self, pieces: list[str], least: float) -> float:
         """The highest weight over ``least`` of words that white space cuts into pieces.
 
         The lattice decides whether the space is a mark to drop or ends a word.
         """
-        for at, piece in enumerate(map(self.pieces.__getitem__, words)):
+        reach = self.beginnings.get
+        for at, piece in enumerate(pieces):
             to = at + 1
-            while piece in self.beginnings and to < len(words):
-                piece, to = piece + letters_of(words[to]), to + 1
-                if self.weights.get(f"^{piece}$", 0.0) > least and restore(" ".join(map(letters_of, words[at:to])), self.model) == piece:
-                    least = self.weights[f"^{piece}$"]
+            while reach(piece, 0.0) > least and to < len(pieces):
+                piece, to = piece + pieces[to], to + 1
+                if self.whole.get(piece, 0.0) > least and self.joined[" ".join(pieces[at:to])] == piece:
+                    least = self.whole[piece]
         return least
 
     def weight(self, text: bytes) -> float:
         """The highest weight of any word, spelled-out and cut ones included."""
         most, before = max(map(self._weight, spelled_out(text)), default=0.0), []
         for words in word_chunks(text):
-            most = max(most, max(map(self.words.__getitem__, words), default=0.0))
-            most = self._cut_words(before + words, most)
-            before = words[-FEATURE:]
+            self._meet(words)
+            known = [self.met[word] for word in words]
+            likely = {word: bound for word, (bound, _) in zip(words, known) if bound > most}
+            for word in sorted(likely, key=likely.get, reverse=True):
+                if likely[word] <= most:
+                    break
+                most = max(most, self.exact[word])
+            pieces = [letters for _, letters in known]
+            most = self._cut_words(before + pieces, most)
+            before = pieces[-FEATURE:]
         return most
 
+    def all_weights(self, texts: Iterable[bytes]) -> Iterator[float]:
+        """The weight of each text; the words of several texts are met at once."""
+        group: list[bytes] = []
+        size = 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= GROUP:
+                yield from self._group_weights(group)
+                group, size = [], 0
+        yield from self._group_weights(group)
+
+    def _group_weights(self, texts: list[bytes]) -> Iterator[float]:
+        self._meet(b" ".join(text for text in texts if len(text) < GROUP).split())
+        return map(self.weight, texts)
+
+    def scores(self, texts: Iterable[bytes]) -> list[float]:
+        return [1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * (w - self.middle))))) for w in self.all_weights(texts)]
+
     def score(self, text: bytes) -> float:
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * (self.weight(text) - self.middle)))))
+        return self.scores([text])[0]
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -208,17 +349,24 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
     # On disk, as Python workers need the memory.
     labelled = labelled_texts(docs, labels).persist(StorageLevel.DISK_ONLY)
 
+    def plain(seen: Counter) -> Counter:
+        written: Counter = Counter()
+        for raw, n in seen.items():
+            runs = PLAIN.findall(raw.decode(errors="replace").lower())
+            if len(runs) == 1 and (runs[0].isalpha() or runs[0].isdigit()):  # written as it is meant
+                written[runs[0]] += n
+        seen.clear()
+        return CharacterModel.grams(written)
+
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: Counter = Counter()
+        seen: Counter = Counter()
         for batch in batches:
-            seen: Counter = Counter()
             for text in raw_texts(batch.column(1)):
                 seen.update({w for words in word_chunks(text) for w in words})
-            for raw, n in seen.items():
-                runs = PLAIN.findall(raw.decode(errors="replace").lower())
-                if len(runs) == 1 and (runs[0].isalpha() or runs[0].isdigit()):  # written as it is meant
-                    for gram in CharacterModel.grams(runs[0]):
-                        grams[gram] += n
+                if len(seen) > MET:
+                    grams.update(plain(seen))
+        grams.update(plain(seen))
         yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(grams.values(), pa.int64())], names=["gram", "n"])
 
     counted = labelled.mapInArrow(letters, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 2")
@@ -267,7 +415,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
         sides = [ToxicWords(w, model) for w in without]
         for batch in batches:
             labels = batch.column(0).to_pylist()
-            most = [sides[bool(y)].weight(t) for y, t in zip(labels, raw_texts(batch.column(1)))]
+            texts: tuple[list[bytes], list[bytes]] = [], []
+            for y, text in zip(labels, raw_texts(batch.column(1))):
+                texts[bool(y)].append(text)
+            weighed = [side.all_weights(own) for side, own in zip(sides, texts)]
+            most = [next(weighed[bool(y)]) for y in labels]
             yield pa.RecordBatch.from_arrays([pa.array([bool(y) for y in labels]), pa.array(most, pa.float64())], names=["toxic", "weight"])
 
     # A row for each different weight, of which there are no more than telling sequences.
@@ -309,7 +461,7 @@ def score_texts(docs: DataFrame, model: ToxicWords, least: float = 0.7) -> DataF
         weights, counts, slope, middle = shared.value
         own = ToxicWords(weights, CharacterModel(counts), slope, middle)
         for batch in batches:
-            scores = [own.score(text) for text in raw_texts(batch.column(1))]
+            scores = own.scores(raw_texts(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array([int(s >= least) for s in scores], pa.int32())], names=["id", "score", "predicted"]
             )

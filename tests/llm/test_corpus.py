@@ -221,6 +221,18 @@ def test_cut_words_are_found(insults, text):
     assert max(map(insults.score, [b"sc garden um", b"id", b"music id garden iot"])) < 0.7
 
 
+def test_only_words_that_may_be_telling_are_decoded(insults, monkeypatch):
+    """Made-up words with doubled letters, none of which shares a sequence with an insult."""
+    decoded = []
+    restore = toxicity.restore
+    monkeypatch.setattr(toxicity, "restore", lambda run, model: decoded.append(run) or restore(run, model))
+    fresh = toxicity.ToxicWords(insults.weights, insults.model, insults.slope, insults.middle)
+    assert fresh.score(" ".join(f"{a}{b}{b}{a}" for a in "aeu" for b in "fghkln").encode()) < 0.7
+    assert not decoded
+    assert fresh.score(b"iddiott") > 0.7
+    assert decoded == ["iddiott"]
+
+
 @pytest.mark.parametrize("mark", [",", "/", "\u00a0"])
 def test_words_late_in_a_run_without_spaces_are_decoded(insults, mark):
     """Made-up runs, also longer than what is decoded at once."""
