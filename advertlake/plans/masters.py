replay_last_day: write the newest day and all later ones at once

Symptom: The load went through the arrived listing rows four times: the newest day and the later days were two writes, and each write reads its input twice, once to find the ranges it is dealt out by.
Evidence: On tables ten times sf0.1 the query read 27.2 million rows for 3.8 million listing rows; each of the two writes scanned the whole table twice.
Fix: One write takes all days from the newest one on. replace_days can be told of a day to replace even if no row is left for it.
Effect: at 1 GB of input CPU 1363 -> 1294 s, shuffle 3.97 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.66 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5706 -> 5576 s, shuffle 23.79 -> 23.82 GB, spill 0.00 -> 0.00 GB, read 23.46 -> 15.69 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1304 -> 1256 s, shuffle 3.88 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.49 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -178,16 +178,15 @@ def replay_last_day(spark: SparkSession, master_path: str, listing_rows: DataFra
     """Reload the master's newest day as a whole, together with every later day.
 
     A changed file for that day is reflected, also if it has no rows left;
-    earlier days are neither read nor changed. Returns the rows written.
+    earlier days are neither read nor changed. All days are written at once,
+    so the arrived rows are gone through for one load only. Returns the rows
+    written.
     """
     mark = high_watermark(spark, master_path)
     rows = listing_master(listing_since(listing_rows, mark, inclusive=True))
-    if mark is None:
-        versions.replace_days(rows, master_path, "snapshot_date", arranged=True)
-        return versions.read_table(spark, master_path)
-    versions.replace_days(rows, master_path, "snapshot_date", [mark], arranged=True)
-    versions.replace_days(rows.where(F.col("snapshot_date") > F.lit(mark)), master_path, "snapshot_date", arranged=True)
-    return versions.read_table(spark, master_path).where(F.col("snapshot_date") >= F.lit(mark))
+    versions.replace_days(rows, master_path, "snapshot_date", arranged=True, also=[] if mark is None else [mark])
+    written = versions.read_table(spark, master_path)
+    return written if mark is None else written.where(F.col("snapshot_date") >= F.lit(mark))
 
 
 def new_jobs_master(listing_rows: DataFrame) -> DataFrame:

@@ -91,13 +91,14 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), th
 
 def replace_days(
     df: DataFrame, path: str, day_column: str, days: Sequence[dt.date] | None = None, partition_by: Sequence[str] = (),
-    arranged: bool = False,
+    arranged: bool = False, also: Sequence[dt.date] = (),
 ) -> None:
     """Replace the given days of the table at ``path`` by ``df``; other days stay as they are.
 
-    Without ``days``, those that ``df`` holds are replaced. A given day of
-    which ``df`` has no row becomes empty. ``partition_by`` names further
-    columns to partition by; a whole table written before must have the same.
+    Without ``days``, those that ``df`` holds are replaced, and those in
+    ``also``. A given day of which ``df`` has no row becomes empty.
+    ``partition_by`` names further columns to partition by; a whole table
+    written before must have the same.
     ``arranged`` is that of ``replace_table``.
     """
     if days is not None:
@@ -105,7 +106,8 @@ def replace_days(
     folder = _write(df, path, [day_column, *partition_by], arranged)
     if days is None:
         written = df.sparkSession.read.schema(df.schema).parquet(f"{path}/rows/{folder}")
-        days = [r[0] for r in written.select(day_column).where(F.col(day_column).isNotNull()).distinct().collect()]
+        found = written.select(day_column).where(F.col(day_column).isNotNull()).distinct().collect()
+        days = sorted({r[0] for r in found} | set(also))
     _enter(df, path, folder, days, day_column, None)
 
 

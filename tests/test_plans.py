@@ -45,6 +45,28 @@ def test_replay_replaces_the_last_day(spark, data_root):
     assert rows_of_spark(back) == rows_of_spark(full.where(F.col("snapshot_date") <= F.lit(MARK)))
 
 
+def test_replay_writes_the_last_and_later_days_together(spark):
+    def card(seq, day, url, role="Porter"):
+        return (seq, f"listing_{day}.csv", dt.date.fromisoformat(day), role, url)
+
+    def rows(*cards):
+        some = spark.createDataFrame(list(cards), "seq long, file_name string, scrap_date date, role string, job_url string")
+        return some.withColumns({c: F.lit(None).cast("string") for c in ("compass", "salary", "closing_date", "employment_type", "working_pattern", "url_hit")}).withColumn("page_number", F.lit(1))
+
+    path, url = work_dir(spark, "test_replay_once"), "https://jobs.example.org/candidate/jobadvert/{}?language=en"
+    old = card(1, "2024-03-19", url.format("A-1"))
+    versions.replace_table(masters.listing_master(rows(old, card(2, "2024-03-20", url.format("A-1")))), path, ["snapshot_date"])
+    # Made-up cards: one comes twice, one has no link, one no title, and the master's newest day has none left.
+    later = card(3, "2024-03-21", url.format("B-2"), None)
+    arrived = rows(later, later, card(4, "2024-03-21", url.format("B-2")), card(5, "2024-03-21", None), card(6, "2024-03-22", url.format("C-3")))
+    written = masters.replay_last_day(spark, path, arrived.union(rows(old)))
+    assert rows_of_spark(written.select("seq", "role")) == [(3, None), (6, "Porter")]
+    assert rows_of_spark(versions.read_table(spark, path).select("seq")) == [(1,), (3,), (6,)]
+    assert {e["number"] for e in versions.log_entries(spark, path)} == {1, 2}
+    assert masters.replay_last_day(spark, path, rows(old)).isEmpty()
+    assert rows_of_spark(versions.read_table(spark, path).select("seq")) == [(1,), (3,)]
+
+
 def test_daily_snapshots_rerun_is_repeatable(spark, data_root):
     listing = _listing(spark, data_root)
     details = table(spark, f"{data_root}/sf0.001", "detail_rows")
