@@ -56,15 +56,17 @@ def load_late_snapshot(
     before = known.select("advert_key", F.struct("snapshot_date", "seq").alias("_known"))
     earlier = novelty.first_listing(late).join(before, "advert_key", "left")
     earlier = _kept(earlier.where(F.col("_known").isNull() | (F.struct("snapshot_date", "seq") < F.col("_known"))))
-    moved = {r[0] for r in earlier.select(F.explode(F.array("snapshot_date", "_known.snapshot_date"))).distinct().collect()} - {None}
+    moves = earlier.select("snapshot_date", F.col("_known.snapshot_date").alias("_from")).distinct().collect()
+    moved = {day for move in moves for day in move} - {None}
 
     def moved_rows(master: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
         old = master.where(F.col("snapshot_date").isin(list(moved)))
         return old, old.join(earlier.select("advert_key"), "advert_key", "left_anti").select(*old.columns).unionByName(fresh.select(*old.columns))
 
     new_changes = _swap(spark, new_jobs_path, *moved_rows(known, earlier))
-    details = detail_rows.where(F.col("scraped_date").isin(days))
-    merged_changes = _swap(spark, merged_path, *moved_rows(merged, novelty.merged_rows(earlier, details)))
+    # Only the days that adverts moved to need details; without a move none are read.
+    details = detail_rows.where(F.col("scraped_date").isin(list({to for to, _ in moves} - {None})))
+    merged_changes = _swap(spark, merged_path, *moved_rows(merged, _kept(novelty.merged_rows(earlier, details))))
 
     found = None
     for name, key, rows in (("listing", "job_url_hit", listing_changes), ("new", "advert_key", new_changes), ("merged", "advert_key", merged_changes)):

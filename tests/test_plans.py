@@ -232,6 +232,29 @@ def test_changes_of_a_late_snapshot_are_not_computed_again_when_read(spark, data
     assert rows_of_spark(versions.read_table(spark, paths[1])) == rows_of_spark(masters.new_jobs_master(listing).select(*versions.read_table(spark, paths[1]).columns))
 
 
+def test_a_late_snapshot_is_joined_with_details_once(spark, data_root, monkeypatch):
+    listing, details = _listing(spark, data_root), table(spark, f"{data_root}/sf0.001", "detail_rows")
+    is_late, base = dates.snapshot_date("file_name", "scrap_date") == F.lit(MARK), work_dir(spark, "test_late_once")
+    known, paths = listing.where(~is_late), [f"{base}/{name}" for name in ("listing", "new", "merged")]
+    for path, rows in zip(paths, (masters.listing_master(known), masters.new_jobs_master(known), masters.merged_master(known, details))):
+        versions.replace_table(rows, path, ["snapshot_date"])
+    read, swap = [], late._swap
+
+    def watched(spark, path, before, after):
+        read.extend(after.inputFiles())
+        return swap(spark, path, before, after)
+
+    monkeypatch.setattr(late, "_swap", watched)
+    # Cards that come twice, and cards without a link.
+    arrived = listing.where(is_late)
+    odd = arrived.withColumn("job_url", F.lit(None).cast("string")).union(arrived)
+    assert not late.load_late_snapshot(spark, *paths, arrived.union(odd), details).isEmpty()
+    assert read and not set(read) & {*listing.inputFiles(), *details.inputFiles()}
+    full = masters.merged_master(listing, details)
+    assert rows_of_spark(versions.read_table(spark, paths[2]).select(*full.columns)) == rows_of_spark(full)
+    assert late.load_late_snapshot(spark, *paths, arrived, details).isEmpty()
+
+
 def test_detail_master_is_written_by_day_after_one_shuffle(spark, data_root):
     full = masters.detail_master(table(spark, f"{data_root}/sf0.001", "detail_rows"))
     assert full._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
