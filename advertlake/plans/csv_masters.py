@@ -52,7 +52,7 @@ def masters_from_csv(spark: SparkSession, listing_folder: str, detail_folder: st
     listing = masters.listing_master(typed(scans.scan_csv_folder(spark, listing_folder), LISTING_TYPES))
     details = masters.detail_master(typed(scans.scan_csv_folder(spark, detail_folder), DETAIL_TYPES))
     listing = masters.write_and_read(spark, listing, f"{out_dir}/listing", ["snapshot_date"], arranged=True)
-    details = masters.write_and_read(spark, details, f"{out_dir}/details", ["scraped_date", "feed"])
+    details = masters.write_and_read(spark, details, f"{out_dir}/details", ["scraped_date", "feed"], arranged=True)
     details = details.withColumns({"master": F.lit("detail"), "snapshot_date": F.col("scraped_date"), "title": F.col("job_title")})
     both = listing.withColumns({"master": F.lit("listing"), "title": F.col("role")}).unionByName(details, allowMissingColumns=True)
     return both.select(*MASTER_COLUMNS)

@@ -10,7 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from advertlake.sources import scans
+from advertlake.plans import csv_masters
+from advertlake.session import work_dir
+from advertlake.sources import scans, versions
 
 OLDER = StructType([StructField(c, StringType()) for c in ("job_title", "keyword", "job_title_link", "salary")])
 NEWER = StructType([StructField(c, StringType()) for c in ("job_title", "job_title_link", "salary")])
@@ -82,3 +84,25 @@ def test_gzipped_files_are_read_like_plain_ones(spark):
         f.write('salary,title\n"2","Two\nlines"\n')
     got = {tuple(r) for r in scans.scan_csv_folder(spark, folder).select("title", "salary").collect()}
     assert got == {("Porter", "1"), ("Two\nlines", "2")}
+
+
+def test_masters_from_csv_are_written_without_another_shuffle(spark, monkeypatch):
+    listings, details = (tempfile.mkdtemp(prefix="advertlake-csv-") for _ in range(2))
+    url = "https://jobs.example.org/candidate/jobadvert/{}?language=en"
+    # Made-up adverts: rows that come twice, rows without a URL or a title.
+    _write(listings, "listing_2024-03-01.csv", ["seq", "file_name", "scrap_date", "role", "job_url"], [
+        ("1", "listing_2024-03-01.csv", "2024-03-01", "Porter", url.format("A-1")), ("1", "listing_2024-03-01.csv", "2024-03-01", "Porter", url.format("A-1")),
+        ("2", "listing_2024-03-01.csv", "2024-03-01", "", url.format("B-2")), ("3", "listing_2024-03-01.csv", "2024-03-01", "Nurse", ""),
+    ])
+    name = "jd_page_for_new_job_2024-03-01.csv"
+    _write(details, name, ["seq", "file_name", "feed", "scraped_date", "job_url_hit", "job_title", "job_description"], [
+        ("4", name, "first_seen", "2024-03-01", url.format("A-1"), "Porter", "Two\nlines"), ("4", name, "first_seen", "2024-03-01", url.format("A-1"), "Porter", "Two\nlines"),
+        ("5", name, "first_seen", "2024-03-01", "", "Nurse", ""), ("6", name, "first_seen", "2024-03-01", "", "Cook", "Late"),
+    ])
+    hinted, hint = [], type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, name, *columns: hinted.append(name) or hint(df, name, *columns))
+    out = work_dir(spark, "test_csv_masters")
+    found = csv_masters.masters_from_csv(spark, listings, details, out).select("master", "seq", "title", "job_description")
+    assert sorted(map(tuple, found.collect())) == [("detail", 4, "Porter", "Two\nlines"), ("detail", 5, "Nurse", None), ("listing", 1, "Porter", None), ("listing", 2, None, None)]
+    assert versions.read_table(spark, f"{out}/details").count() == 2
+    assert "rebalance" not in hinted
