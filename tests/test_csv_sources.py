@@ -106,3 +106,18 @@ def test_masters_from_csv_are_written_without_another_shuffle(spark, monkeypatch
     assert sorted(map(tuple, found.collect())) == [("detail", 4, "Porter", "Two\nlines"), ("detail", 5, "Nurse", None), ("listing", 1, "Porter", None), ("listing", 2, None, None)]
     assert versions.read_table(spark, f"{out}/details").count() == 2
     assert "rebalance" not in hinted
+
+
+def test_layouts_are_found_without_a_pass_over_the_files(spark):
+    folder = tempfile.mkdtemp(prefix="advertlake-csv-")
+    _write(folder, "a (1).csv", ["title", "salary"], [("Porter", "1")], end="\n")
+    _write(folder, "b.csv", ["\ufeffsalary", "title"], [("2", "Two\nlines")])
+    open(os.path.join(folder, "empty.csv"), "w").close()
+    with gzip.open(os.path.join(folder, "c.csv.gz"), "wt", newline="", encoding="utf-8") as f:
+        f.write("title,salary\n")
+    spark.sparkContext.setJobGroup("layouts", "layouts of CSV files")
+    found = scans.csv_layouts(spark, folder)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("layouts")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    names = {layout: [os.path.basename(f) for f in files] for layout, files in found.items()}
+    assert names == {(("title", "salary"), "\n"): ["a (1).csv", "c.csv.gz"], (("salary", "title"), None): ["b.csv"]}
